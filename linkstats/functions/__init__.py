@@ -12,6 +12,7 @@ from linkstats.functions.columns import (
     parse_integer,
     ratio,
     round_half_up_hundredths,
+    row_count,
     split_fields,
     text_or_empty,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "parse_integer",
     "ratio",
     "round_half_up_hundredths",
+    "row_count",
     "split_fields",
     "text_or_empty",
 ]

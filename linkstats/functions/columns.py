@@ -87,6 +87,17 @@ def ratio(a: Column | str, b: Column | str) -> Column:
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double"))
 
 
+def row_count(weight: str | None = None) -> Column:
+    """Rows in a group; with ``weight``, each row stands for that many copies.
+
+    Weighted rows let one pre-aggregated table (one row per key with its
+    multiplicity) feed several counting queries with unchanged results.
+    """
+    if weight is None:
+        return F.count(F.lit(1))
+    return F.coalesce(F.sum(weight), F.lit(0)).cast("bigint")
+
+
 def text_or_empty(c: Column | str) -> Column:
     """Render a value as text, with null as empty text."""
     return F.coalesce(_col(c).cast("string"), F.lit(""))

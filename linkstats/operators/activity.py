@@ -19,6 +19,7 @@ from linkstats.functions.columns import (
     floored_last_time,
     idle_days,
     round_half_up_hundredths,
+    row_count,
 )
 
 DEFAULT_TOP_K = 8
@@ -79,12 +80,16 @@ GROUP BY p.country_code
 """
 
 
-def page_access_counts(access_log: DataFrame) -> DataFrame:
-    """Accesses per page, every row counted: ``page_id, n_accesses``."""
-    return access_log.groupBy(F.col("what_page").alias("page_id")).agg(F.count(F.lit(1)).alias("n_accesses"))
+def page_access_counts(access_log: DataFrame, weight: str | None = None) -> DataFrame:
+    """Accesses per page, every row counted: ``page_id, n_accesses``.
+
+    ``weight`` names a column of row multiplicities when the log has been
+    pre-aggregated (see :func:`linkstats.functions.row_count`).
+    """
+    return access_log.groupBy(F.col("what_page").alias("page_id")).agg(row_count(weight).alias("n_accesses"))
 
 
-def visit_stats(access_log: DataFrame) -> DataFrame:
+def visit_stats(access_log: DataFrame, weight: str | None = None) -> DataFrame:
     """Per visitor, total accesses and the exact number of distinct pages.
 
     Spark plans the distinct count as two partial aggregates: first per
@@ -92,14 +97,14 @@ def visit_stats(access_log: DataFrame) -> DataFrame:
     together in memory.
     """
     return access_log.groupBy("by_who").agg(
-        F.count(F.lit(1)).alias("n_accesses"),
+        row_count(weight).alias("n_accesses"),
         F.count_distinct("what_page").alias("n_pages"),
     )
 
 
-def repeat_visitors(access_log: DataFrame) -> DataFrame:
+def repeat_visitors(access_log: DataFrame, weight: str | None = None) -> DataFrame:
     """Visitors who opened at least one page more than once (self-visits count)."""
-    return visit_stats(access_log).where(F.col("n_accesses") != F.col("n_pages"))
+    return visit_stats(access_log, weight).where(F.col("n_accesses") != F.col("n_pages"))
 
 
 def approx_visit_stats(access_log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -136,9 +141,9 @@ def inactive_users(access_log: DataFrame, now: int = DEFAULT_NOW, days: int = DE
     return idle_filter(last_access(access_log), now, days)
 
 
-def top_pages(access_log: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+def top_pages(access_log: DataFrame, k: int = DEFAULT_TOP_K, weight: str | None = None) -> DataFrame:
     """The ``k`` most accessed pages; ties go to the lower page ID, never expanded."""
-    return page_access_counts(access_log).orderBy(F.desc("n_accesses"), F.asc("page_id")).limit(k)
+    return page_access_counts(access_log, weight).orderBy(F.desc("n_accesses"), F.asc("page_id")).limit(k)
 
 
 def owners_of(profiles: DataFrame, ids: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -151,19 +156,27 @@ def owners_of(profiles: DataFrame, ids: DataFrame, id_col: str = "page_id") -> D
     return profiles.join(keys, profiles["id"] == keys["_owner_id"], "left_semi")
 
 
-def top_pages_with_profile(access_log: DataFrame, profiles: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+def top_pages_with_profile(
+    access_log: DataFrame, profiles: DataFrame, k: int = DEFAULT_TOP_K, weight: str | None = None
+) -> DataFrame:
     """The top ``k`` pages with their owner's name and nationality; the count is dropped.
 
     The ranking runs first. The few owners are cut out of ``profiles`` with a
     broadcast semi-join and broadcast back into a left join, so a page with no
     profile keeps null fields and ``profiles`` is never shuffled.
     """
-    top = top_pages(access_log, k)
-    owners = F.broadcast(owners_of(profiles, top).select("id", "name", "nationality"))
-    return top.join(owners, top["page_id"] == owners["id"], "left").select("page_id", "name", "nationality")
-
-
-def top_profiles_with_counts(access_log: DataFrame, profiles: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    top = top_pages(access_log, k, weight)
+    owners = F.broadcast(owners_of(profiles, top).select(F.col("id").alias("owner_id"), "name", "nationality"))
+    return top.join(owners, F.col("page_id") == F.col("owner_id"), "left").select("page_id", "name", "nationality")
+
+
+def top_profiles_with_counts(
+    access_log: DataFrame,
+    profiles: DataFrame,
+    k: int = DEFAULT_TOP_K,
+    weight: str | None = None,
+    with_owner_flag: bool = False,
+) -> DataFrame:
     """Top ``k`` IDs by accesses when every accessed page and every profile competes.
 
     Unvisited profiles compete with 0 and rank after every accessed page, by
@@ -173,7 +186,7 @@ def top_profiles_with_counts(access_log: DataFrame, profiles: DataFrame, k: int
     those at most ``3k`` candidates are counted and joined, instead of a full
     outer join of all counts with all profiles.
     """
-    counts = page_access_counts(access_log)
+    counts = page_access_counts(access_log, weight)
     top_visited = counts.orderBy(F.desc("n_accesses"), F.asc("page_id")).limit(k)
     low_ids = profiles.select(F.col("id").alias("page_id")).orderBy("page_id").limit(2 * k)
     low_counts = counts.join(F.broadcast(low_ids), "page_id", "left_semi")
@@ -186,9 +199,10 @@ def top_profiles_with_counts(access_log: DataFrame, profiles: DataFrame, k: int
         .orderBy(F.desc("n_accesses"), F.asc("page_id"))
         .limit(k)
     )
-    owners = F.broadcast(owners_of(profiles, ranked).select("id", "name", "nationality"))
-    return ranked.join(owners, ranked["page_id"] == owners["id"], "left").select(
-        "page_id", "name", "nationality", "n_accesses"
+    owners = F.broadcast(owners_of(profiles, ranked).select(F.col("id").alias("owner_id"), "name", "nationality"))
+    flag = [F.col("owner_id").isNotNull().alias("has_profile")] if with_owner_flag else []
+    return ranked.join(owners, F.col("page_id") == F.col("owner_id"), "left").select(
+        "page_id", "name", "nationality", "n_accesses", *flag
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkstats.functions.columns import ratio
+from linkstats.functions.columns import ratio, row_count
 
 IN_DEGREE_SQL = """
 SELECT friend_id AS id, count(*) AS n_friends FROM friendships GROUP BY friend_id
@@ -91,22 +91,22 @@ GROUP BY person_id
 """
 
 
-def in_degree(friendships: DataFrame) -> DataFrame:
+def in_degree(friendships: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per edge target (times each person is listed): ``id, n_friends``."""
-    return friendships.groupBy(F.col("friend_id").alias("id")).agg(F.count(F.lit(1)).alias("n_friends"))
+    return friendships.groupBy(F.col("friend_id").alias("id")).agg(row_count(weight).alias("n_friends"))
 
 
-def out_degree(friendships: DataFrame) -> DataFrame:
+def out_degree(friendships: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per edge source (friends each person lists): ``id, n_friends``."""
-    return friendships.groupBy(F.col("person_id").alias("id")).agg(F.count(F.lit(1)).alias("n_friends"))
+    return friendships.groupBy(F.col("person_id").alias("id")).agg(row_count(weight).alias("n_friends"))
 
 
-def mean_friend_count(friendships: DataFrame, profiles: DataFrame) -> DataFrame:
+def mean_friend_count(friendships: DataFrame, profiles: DataFrame, weight: str | None = None) -> DataFrame:
     """One row: friendship rows, profile rows and their ratio (null with no profiles).
 
     The divisor is every profile, so this is not the average of out-degrees.
     """
-    n_edges = friendships.agg(F.count(F.lit(1)).alias("n_edges"))
+    n_edges = friendships.agg(row_count(weight).alias("n_edges"))
     n_people = profiles.agg(F.count(F.lit(1)).alias("n_people"))
     return n_edges.select(
         "n_edges",
@@ -114,9 +114,9 @@ def mean_friend_count(friendships: DataFrame, profiles: DataFrame) -> DataFrame:
     ).select("n_edges", "n_people", ratio("n_edges", "n_people").alias("mean_friends"))
 
 
-def _mean_of(friendships: DataFrame, profiles: DataFrame) -> Column:
+def _mean_of(friendships: DataFrame, profiles: DataFrame, weight: str | None = None) -> Column:
     """The mean friend count as a scalar subquery."""
-    return mean_friend_count(friendships, profiles).select("mean_friends").scalar()
+    return mean_friend_count(friendships, profiles, weight).select("mean_friends").scalar()
 
 
 def union_interactions(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
@@ -141,14 +141,14 @@ def pair_visit_flags(friendships: DataFrame, access_log: DataFrame) -> DataFrame
     )
 
 
-def friend_counts(friendships: DataFrame, profiles: DataFrame) -> DataFrame:
+def friend_counts(friendships: DataFrame, profiles: DataFrame, weight: str | None = None) -> DataFrame:
     """In-degree with names for every profile and every listed friend.
 
     A profile nobody lists gets 0; a listed friend without a profile gets a
     null name. The in-degree is aggregated first, so the full outer join is
     one-to-one on unique IDs.
     """
-    degrees = in_degree(friendships)
+    degrees = in_degree(friendships, weight)
     people = profiles.select("id", "name")
     return people.join(degrees, "id", "full").select(
         "id", "name", F.coalesce("n_friends", F.lit(0)).cast("bigint").alias("n_friends")
@@ -180,9 +180,9 @@ def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFram
     return friend_pairs(friendships).join(visited_pairs(access_log), ["person_id", "friend_id"], "left_anti")
 
 
-def above_average_people(friendships: DataFrame, profiles: DataFrame) -> DataFrame:
+def above_average_people(friendships: DataFrame, profiles: DataFrame, weight: str | None = None) -> DataFrame:
     """People with strictly more listed friends than friendship rows per profile."""
-    return out_degree(friendships).where(F.col("n_friends") > _mean_of(friendships, profiles))
+    return out_degree(friendships, weight).where(F.col("n_friends") > _mean_of(friendships, profiles, weight))
 
 
 def _named(people: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -190,21 +190,21 @@ def _named(people: DataFrame, profiles: DataFrame) -> DataFrame:
     return people.join(names, "id", "left").select("id", "name", "n_friends")
 
 
-def above_average_named(friendships: DataFrame, profiles: DataFrame) -> DataFrame:
+def above_average_named(friendships: DataFrame, profiles: DataFrame, weight: str | None = None) -> DataFrame:
     """:func:`above_average_people` with the matching profile's name, or null."""
-    return _named(above_average_people(friendships, profiles), profiles)
+    return _named(above_average_people(friendships, profiles, weight), profiles)
 
 
-def above_reciprocal_named(friendships: DataFrame, profiles: DataFrame) -> DataFrame:
+def above_reciprocal_named(friendships: DataFrame, profiles: DataFrame, weight: str | None = None) -> DataFrame:
     """People with more listed friends than profiles per friendship row, with names.
 
     This is the reciprocal of the mean; when friendship rows outnumber
     profiles every person who lists anyone passes. Kept for compatibility
     with reports produced under that threshold.
     """
-    mean = mean_friend_count(friendships, profiles)
+    mean = mean_friend_count(friendships, profiles, weight)
     threshold = mean.select(ratio("n_people", "n_edges")).scalar()
-    return _named(out_degree(friendships).where(F.col("n_friends") > threshold), profiles)
+    return _named(out_degree(friendships, weight).where(F.col("n_friends") > threshold), profiles)
 
 
 def friend_visit_coverage(friendships: DataFrame, access_log: DataFrame) -> DataFrame:

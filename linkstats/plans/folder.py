@@ -13,10 +13,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkstats.operators import activity, friends, profiles as profile_ops, summary
-from linkstats.sources.tables import ACCESS_LOG_SCHEMA, FRIENDSHIPS_SCHEMA, PROFILES_SCHEMA
-from linkstats.sources.lines import lines_of, ACCESS_SOURCE, FRIENDSHIP_SOURCE, KEY_VALUE_SOURCE, PROFILE_SOURCE
+from linkstats.operators import activity, friends, summary
+from linkstats.operators import profiles as profile_ops
+from linkstats.plans import feed as feed_jobs
+from linkstats.plans import reports
+from linkstats.session import new_folder
 from linkstats.sources import lines as line_scans
+from linkstats.sources.lines import ACCESS_SOURCE, FRIENDSHIP_SOURCE, KEY_VALUE_SOURCE, PROFILE_SOURCE, lines_of
+from linkstats.sources.tables import ACCESS_LOG_SCHEMA, FRIENDSHIPS_SCHEMA, PROFILES_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -190,3 +194,83 @@ def classify_lines_by_int_field(spark: SparkSession, data_dir: str) -> DataFrame
 
 def validate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_scans.line_rejections(read_feed_lines(spark, data_dir)).select("line_id", "source", "reason")
+
+
+def validate_feed_lines_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected feed lines, written with their text to a new quarantine table and read back."""
+    return feed_jobs.quarantine_feed_lines(spark, read_feed_lines(spark, data_dir), new_folder(spark, "quarantine"))
+
+
+def ingest_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_jobs.ingest_feed_lines(spark, read_feed_lines(spark, data_dir), new_folder(spark, "ingest"))
+
+
+def country_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_jobs.country_counts_from_lines(read_feed_lines(spark, data_dir), new_folder(spark, "quarantine"))
+
+
+def inactive_users_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_jobs.inactive_users_from_lines(read_feed_lines(spark, data_dir), new_folder(spark, "quarantine"))
+
+
+def friend_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_jobs.friend_counts_from_lines(spark, read_feed_lines(spark, data_dir), new_folder(spark, "chain"))
+
+
+# Reports: each writes its key<TAB>value lines to a new folder and returns them as written.
+
+
+def table_inputs(data_dir: str) -> dict[str, str]:
+    return {kind: table_path(data_dir, kind) for kind in ("profiles", "friendships", "access_log")}
+
+
+def _report(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+    return reports.run_report(spark, report, new_folder(spark, report), table_inputs(data_dir))
+
+
+def british_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "british_users")
+
+
+def top_pages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "top_pages")
+
+
+def top_profiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "top_profiles")
+
+
+def country_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "country_counts")
+
+
+def friend_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "friend_counts")
+
+
+def repeat_visitors_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "repeat_visitors")
+
+
+def unvisited_friends_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "unvisited_friends")
+
+
+def inactive_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "inactive_users")
+
+
+def above_average_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "above_average")
+
+
+def above_average_named_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "above_average_named")
+
+
+def above_reciprocal_named_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _report(spark, data_dir, "above_reciprocal_named")
+
+
+def all_task_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.all_task_reports(spark, new_folder(spark, "all_tasks"), table_inputs(data_dir))

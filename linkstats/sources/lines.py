@@ -218,3 +218,84 @@ def line_rejections(feed: DataFrame) -> DataFrame:
         .select("line_id", "source", reason.alias("reason"), "line")
         .where(F.col("reason").isNotNull())
     )
+
+
+# Reference SQL (DuckDB, over a ``feed_lines`` view) for the lenient scans and
+# the rejection list. DuckDB lists are 1-based: ``f[1]`` is field 0.
+
+
+def _sql_int(x: str, sql_type: str = "BIGINT") -> str:
+    return f"coalesce(regexp_full_match({x}, ' *[+-]?[0-9]+ *') AND TRY_CAST(trim({x}) AS {sql_type}) IS NOT NULL, false)"
+
+
+def _sql_fields(sources: str, sep: str = "','") -> str:
+    return f"SELECT line_id, source, line, string_split(line, {sep}) AS f FROM feed_lines WHERE source IN ({sources})"
+
+
+SCAN_PROFILE_LINES_SQL = f"""
+SELECT line_id, TRY_CAST(trim(f[1]) AS BIGINT) AS id, f[2] AS name, f[3] AS nationality,
+       TRY_CAST(trim(f[4]) AS INTEGER) AS country_code, f[5] AS hobby
+FROM ({_sql_fields("'myPage.csv'")})
+WHERE len(f) >= 5 AND {_sql_int("f[1]")} AND {_sql_int("f[4]", "INTEGER")}
+"""
+
+SCAN_FRIENDSHIP_LINES_SQL = f"""
+SELECT line_id, f[1] AS rel_id, TRY_CAST(trim(f[2]) AS BIGINT) AS person_id,
+       TRY_CAST(trim(f[3]) AS BIGINT) AS friend_id, f[4] AS detail
+FROM ({_sql_fields("'friends.csv'")})
+WHERE len(f) >= 4 AND {_sql_int("f[2]")} AND {_sql_int("f[3]")}
+"""
+
+SCAN_ACCESS_LINES_SQL = f"""
+SELECT line_id, f[1] AS access_id, TRY_CAST(trim(f[2]) AS BIGINT) AS by_who,
+       TRY_CAST(trim(f[3]) AS BIGINT) AS what_page, f[4] AS access_type,
+       TRY_CAST(trim(f[5]) AS BIGINT) AS access_time
+FROM ({_sql_fields("'accessLog.csv'")})
+WHERE len(f) >= 5 AND {_sql_int("f[2]")} AND {_sql_int("f[3]")} AND {_sql_int("f[5]")}
+"""
+
+SCAN_KEY_VALUE_LINES_SQL = f"""
+SELECT line_id, f[1] AS key, f[2] AS value
+FROM ({_sql_fields("'part-r-00000'", "chr(9)")})
+WHERE len(f) >= 2
+"""
+
+CLASSIFY_LINES_BY_DELIMITER_SQL = """
+SELECT line_id, CASE WHEN contains(line, ',') THEN 'profile' ELSE 'count' END AS kind,
+       f[1] AS key, f[2] AS value
+FROM (SELECT line_id, line,
+             CASE WHEN contains(line, ',') THEN string_split(line, ',')
+                  ELSE string_split(line, chr(9)) END AS f
+      FROM feed_lines WHERE source IN ('myPage.csv', 'part-r-00000'))
+WHERE len(f) >= 2
+"""
+
+CLASSIFY_LINES_BY_INT_FIELD_SQL = f"""
+SELECT line_id,
+       CASE WHEN coalesce(regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL, false)
+            THEN 'access' ELSE 'friendship' END AS kind,
+       f[2] AS key, f[3] AS value
+FROM ({_sql_fields("'friends.csv', 'accessLog.csv'")})
+WHERE len(f) >= 4 AND {_sql_int("f[2]")} AND {_sql_int("f[3]")}
+"""
+
+JUDGED_FEED_LINES_SQL = f"""
+SELECT line_id, source, line, CASE
+  WHEN source = 'myPage.csv' AND len(f) < 5 THEN 'missing_field'
+  WHEN source = 'myPage.csv' AND NOT ({_sql_int("f[1]")} AND {_sql_int("f[4]", "INTEGER")}) THEN 'bad_integer'
+  WHEN source = 'friends.csv' AND len(f) < 4 THEN 'missing_field'
+  WHEN source = 'friends.csv' AND NOT ({_sql_int("f[2]")} AND {_sql_int("f[3]")}) THEN 'bad_integer'
+  WHEN source = 'accessLog.csv' AND len(f) < 5 THEN 'missing_field'
+  WHEN source = 'accessLog.csv' AND NOT ({_sql_int("f[2]")} AND {_sql_int("f[3]")} AND {_sql_int("f[5]")})
+       THEN 'bad_integer'
+  WHEN source = 'part-r-00000' AND len(f) < 2 THEN 'missing_field'
+END AS reason
+FROM (SELECT line_id, source, line,
+             string_split(line, CASE WHEN source = 'part-r-00000' THEN chr(9) ELSE ',' END) AS f
+      FROM feed_lines
+      WHERE source IN ('myPage.csv', 'friends.csv', 'accessLog.csv', 'part-r-00000'))
+"""
+
+VALIDATE_FEED_LINES_SQL = f"""
+SELECT line_id, source, reason FROM ({JUDGED_FEED_LINES_SQL}) WHERE reason IS NOT NULL
+"""

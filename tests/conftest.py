@@ -29,11 +29,14 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="linkstats-ckpt-"))
+        folder = tempfile.mkdtemp(prefix="linkstats-ckpt-")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

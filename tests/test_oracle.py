@@ -6,7 +6,9 @@ import pytest
 
 from conftest import duck_rows, normalize, spark_rows
 from linkstats.operators import activity, friends, profiles, summary
-from linkstats.plans import folder
+from linkstats.plans import feed, folder, reports
+from linkstats.sources import lines
+from linkstats.streaming import counts, upsert
 
 CASES = {
     "profiles_by_nationality": profiles.PROFILES_BY_NATIONALITY_SQL,
@@ -33,6 +35,40 @@ CASES = {
     "above_reciprocal_named": friends.ABOVE_RECIPROCAL_NAMED_SQL,
     "friend_visit_coverage": friends.FRIEND_VISIT_COVERAGE_SQL,
     "person_activity_summary": summary.PERSON_ACTIVITY_SUMMARY_SQL,
+    "scan_profile_lines": lines.SCAN_PROFILE_LINES_SQL,
+    "scan_friendship_lines": lines.SCAN_FRIENDSHIP_LINES_SQL,
+    "scan_access_lines": lines.SCAN_ACCESS_LINES_SQL,
+    "scan_key_value_lines": lines.SCAN_KEY_VALUE_LINES_SQL,
+    "classify_lines_by_delimiter": lines.CLASSIFY_LINES_BY_DELIMITER_SQL,
+    "classify_lines_by_int_field": lines.CLASSIFY_LINES_BY_INT_FIELD_SQL,
+    "validate_feed_lines": lines.VALIDATE_FEED_LINES_SQL,
+    "country_counts_from_lines": feed.COUNTRY_COUNTS_FROM_LINES_SQL,
+    "inactive_users_from_lines": feed.INACTIVE_USERS_FROM_LINES_SQL,
+}
+
+# Jobs that write files or run a stream; compared at one scale to keep the suite quick.
+WRITING_CASES = {
+    "validate_feed_lines_quarantined": lines.VALIDATE_FEED_LINES_SQL,
+    "ingest_feed_lines": feed.INGEST_FEED_LINES_SQL,
+    "british_users_report": reports.BRITISH_USERS_REPORT_SQL,
+    "top_pages_report": reports.TOP_PAGES_REPORT_SQL,
+    "top_profiles_report": reports.TOP_PROFILES_REPORT_SQL,
+    "country_counts_report": reports.COUNTRY_COUNTS_REPORT_SQL,
+    "friend_counts_report": reports.FRIEND_COUNTS_REPORT_SQL,
+    "repeat_visitors_report": reports.REPEAT_VISITORS_REPORT_SQL,
+    "unvisited_friends_report": reports.UNVISITED_FRIENDS_REPORT_SQL,
+    "inactive_users_report": reports.INACTIVE_USERS_REPORT_SQL,
+    "above_average_report": reports.ABOVE_AVERAGE_REPORT_SQL,
+    "above_average_named_report": reports.ABOVE_AVERAGE_NAMED_REPORT_SQL,
+    "above_reciprocal_named_report": reports.ABOVE_RECIPROCAL_NAMED_REPORT_SQL,
+    "all_task_reports": reports.ALL_TASK_REPORTS_SQL,
+}
+
+STREAM_CASES = {
+    "streaming_page_access_counts_job": (counts, activity.PAGE_ACCESS_COUNTS_SQL),
+    "streaming_last_access_job": (counts, activity.LAST_ACCESS_SQL),
+    "streaming_inactive_users_job": (counts, activity.INACTIVE_USERS_SQL),
+    "incremental_in_degree_upsert_job": (upsert, friends.IN_DEGREE_SQL),
 }
 
 
@@ -51,3 +87,21 @@ def test_text_order_is_bytewise(spark, sf001):
     assert got == want
     ids = [str(r[0]) for r in got]
     assert ids == sorted(ids)
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+@pytest.mark.parametrize("scale", ["sf001", "odd_dir"])
+def test_writing_job_matches_sql(spark, request, name, scale):
+    data_dir = request.getfixturevalue(scale)
+    got = spark_rows(getattr(folder, name)(spark, data_dir))
+    want = duck_rows(WRITING_CASES[name], data_dir)
+    assert normalize(got) == normalize(want)
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+@pytest.mark.parametrize("scale", ["sf001", "odd_dir"])
+def test_stream_job_matches_sql(spark, request, name, scale):
+    data_dir = request.getfixturevalue(scale)
+    module, sql = STREAM_CASES[name]
+    got = spark_rows(getattr(module, name)(spark, data_dir))
+    assert normalize(got) == normalize(duck_rows(sql, data_dir))
