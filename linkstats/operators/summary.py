@@ -1,10 +1,9 @@
 """One row per profile combining its friendship and access activity.
 
-Four per-ID aggregates (listed, listed by, own accesses, views received) are
-each reduced with a partial aggregate, so they carry one row per ID into the
-joins. All joins are on ``id``: the aggregates leave the shuffle partitioned
-by their key, and the chain of left joins reuses that partitioning instead of
-re-shuffling the profiles for every join.
+All six metrics come from one aggregate keyed by ID over rows that each
+friendship and each (visitor, page) pair contribute for every ID they
+concern, so each input is scanned once and the profiles meet the metrics in
+a single join, however many metrics there are.
 """
 
 from __future__ import annotations
@@ -37,31 +36,64 @@ def person_activity_summary(profiles: DataFrame, friendships: DataFrame, access_
 
     Counts are 0 when there are none; ``last_time`` (floored at 0) is null for
     a person with no access rows. IDs without a profile get no row.
+
+    Each table is scanned once. The access log is first reduced to one row
+    per (visitor, page) with its row count and latest time, which makes the
+    distinct page count a plain count. Every friendship row and every
+    (visitor, page) row then yields one row per ID it concerns (the person
+    and the friend; the visitor and the page), and a single partial + final
+    aggregate by ID produces all six metrics, which meet the profiles in one
+    join on ``id``.
     """
-    one = F.lit(1)
-    listed = friendships.groupBy(F.col("person_id").alias("id")).agg(F.count(one).alias("n_listed"))
-    listed_by = friendships.groupBy(F.col("friend_id").alias("id")).agg(F.count(one).alias("n_listed_by"))
-    own = access_log.groupBy(F.col("by_who").alias("id")).agg(
-        F.count(one).alias("n_accesses"),
-        F.count_distinct("what_page").alias("n_pages"),
-        floored_last_time(F.max("access_time")).alias("last_time"),
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    no_time = F.lit(None).cast("bigint")
+
+    def role(id_col, listed, listed_by, accesses, pages, views, time):
+        return F.struct(
+            id_col.alias("id"),
+            listed.alias("n_listed"),
+            listed_by.alias("n_listed_by"),
+            accesses.alias("n_accesses"),
+            pages.alias("n_pages"),
+            views.alias("n_views"),
+            time.alias("max_time"),
+        )
+
+    edge_roles = friendships.select(
+        F.inline(
+            F.array(
+                role(F.col("person_id"), one, zero, zero, zero, zero, no_time),
+                role(F.col("friend_id"), zero, one, zero, zero, zero, no_time),
+            )
+        )
+    )
+    pairs = access_log.groupBy("by_who", "what_page").agg(
+        F.count(F.lit(1)).alias("n"), F.max("access_time").alias("t")
+    )
+    visit_roles = pairs.select(
+        F.inline(
+            F.array(
+                role(F.col("by_who"), zero, zero, F.col("n"), one, zero, F.col("t")),
+                role(F.col("what_page"), zero, zero, zero, zero, F.col("n"), no_time),
+            )
+        )
     )
-    views = access_log.groupBy(F.col("what_page").alias("id")).agg(F.count(one).alias("n_views"))
-    joined = (
-        profiles.select("id", "name")
-        .join(listed, "id", "left")
-        .join(listed_by, "id", "left")
-        .join(own, "id", "left")
-        .join(views, "id", "left")
+    metrics = (
+        edge_roles.unionByName(visit_roles)
+        .groupBy("id")
+        .agg(
+            F.sum("n_listed").alias("n_listed"),
+            F.sum("n_listed_by").alias("n_listed_by"),
+            F.sum("n_accesses").alias("n_accesses"),
+            F.sum("n_pages").alias("n_pages"),
+            F.sum("n_views").alias("n_views"),
+            F.max("max_time").alias("max_time"),
+        )
     )
-    zero = F.lit(0).cast("bigint")
+    joined = profiles.select("id", "name").join(metrics, "id", "left")
     return joined.select(
         "id",
         "name",
-        F.coalesce("n_listed", zero).alias("n_listed"),
-        F.coalesce("n_listed_by", zero).alias("n_listed_by"),
-        F.coalesce("n_accesses", zero).alias("n_accesses"),
-        F.coalesce("n_pages", zero).alias("n_pages"),
-        F.coalesce("n_views", zero).alias("n_views"),
-        "last_time",
+        *[F.coalesce(c, zero).alias(c) for c in ("n_listed", "n_listed_by", "n_accesses", "n_pages", "n_views")],
+        F.when(F.col("n_accesses") > 0, floored_last_time(F.col("max_time"))).alias("last_time"),
     )
