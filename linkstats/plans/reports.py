@@ -147,6 +147,15 @@ REPORT_LINES = {
 }
 
 
+def ordered_report(df: DataFrame, key: str, as_text: bool = False) -> DataFrame:
+    """Sort a result by ``key`` before writing it: numerically, or bytewise as text.
+
+    A text-keyed report sorts ``10`` before ``2``. The sort is a range-partitioned
+    global sort, and :func:`write_report` keeps its order across part files.
+    """
+    return df.orderBy(F.col(key).cast("string") if as_text else F.col(key))
+
+
 def report_text(lines: DataFrame) -> DataFrame:
     """One ``value`` column holding ``key<TAB>value`` per row, null parts as empty text."""
     return lines.select(F.concat(text_or_empty("key"), F.lit("\t"), text_or_empty("value")).alias("value"))

@@ -27,6 +27,7 @@ from linkstats.sources.tables import (
     scan_access_log,
     scan_friendships,
     scan_key_value,
+    scan_mixed_records,
     scan_profiles,
 )
 
@@ -54,6 +55,7 @@ __all__ = [
     "scan_friendships",
     "scan_key_value",
     "scan_key_value_lines",
+    "scan_mixed_records",
     "scan_profile_lines",
     "scan_profiles",
 ]

@@ -17,6 +17,8 @@ from linkstats.sources.lines import (
     KEY_VALUE_LINES,
     PROFILE_LINES,
     LineLayout,
+    classify_lines_by_delimiter,
+    classify_lines_by_int_field,
     parse_lines,
     read_lines,
 )
@@ -106,3 +108,21 @@ def scan_key_value(spark: SparkSession, paths: str | list[str], strict: bool = T
 
 def layout_for(kind: str) -> LineLayout:
     return _LAYOUTS[kind]
+
+
+def scan_mixed_records(
+    spark: SparkSession, paths: str | list[str], rule: str = "delimiter", strict: bool = True
+) -> DataFrame:
+    """Read several files as one input and tell each line's kind from its content.
+
+    ``rule="delimiter"``: a line with a comma is a ``profile``, any other a
+    ``count`` (tab-separated). ``rule="int_field"``: field 3 being a bare
+    32-bit integer means ``access``, anything else ``friendship``. Returns
+    ``kind, key, value`` as text.
+    """
+    lines = read_lines(spark, paths)
+    if rule == "delimiter":
+        return classify_lines_by_delimiter(lines, strict)
+    if rule == "int_field":
+        return classify_lines_by_int_field(lines, strict)
+    raise ValueError(f"unknown rule {rule!r}; use delimiter or int_field")

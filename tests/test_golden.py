@@ -222,3 +222,29 @@ def test_weighted_inputs_give_same_counts(golden):
     pairs = log.groupBy("by_who", "what_page").agg(F.count(F.lit(1)).alias("n"), F.max("access_time").alias("access_time"))
     assert rows(activity.page_access_counts(pairs, "n")) == rows(activity.page_access_counts(log))
     assert rows(activity.visit_stats(pairs, "n")) == rows(activity.visit_stats(log))
+
+
+def test_ordered_report_as_text(spark, golden, golden_dir):
+    counts = friends.friend_counts(golden["friendships"], golden["profiles"])
+    extra = spark.createDataFrame([(10, "Ten", 0)], counts.schema)
+    ordered = reports.ordered_report(counts.unionByName(extra), "id", as_text=True)
+    out = os.path.join(golden_dir["root"], "ordered")
+    reports.write_report(ordered.select(F.col("id").alias("key"), F.col("n_friends").alias("value")), out)
+    keys = [line.split("\t")[0] for line in read_written_lines(out)]
+    assert keys == ["1", "10", "2", "3", "4", "5", "6", "9"]
+    numeric = spark_rows(reports.ordered_report(counts.unionByName(extra), "id"))
+    assert [r[0] for r in numeric] == [1, 2, 3, 4, 5, 6, 9, 10]
+
+
+def test_mixed_records_from_files(spark, golden_dir):
+    mixed = tables.scan_mixed_records(spark, [golden_dir["friendships"], golden_dir["access_log"]], rule="int_field")
+    kinds = sorted(r[0] for r in spark_rows(mixed))
+    assert kinds.count("access") == 11 and kinds.count("friendship") == 12
+    folder = os.path.join(golden_dir["root"], "counts-out")
+    degrees = friends.in_degree(tables.scan_friendships(spark, golden_dir["friendships"]))
+    reports.write_report(degrees.select(F.col("id").alias("key"), F.col("n_friends").alias("value")), folder)
+    by_delim = spark_rows(tables.scan_mixed_records(spark, [golden_dir["profiles"], folder], rule="delimiter"))
+    assert sorted(k for k, _, _ in by_delim) == ["count"] * 5 + ["profile"] * 6
+    assert spark_rows(tables.scan_key_value(spark, folder)) and all(
+        v.isdigit() for _, v in spark_rows(tables.scan_key_value(spark, folder))
+    )
