@@ -57,79 +57,146 @@ def _kv(df: DataFrame, key: Column, value: Column) -> DataFrame:
     return df.select(key.cast("string").alias("key"), value.cast("string").alias("value"))
 
 
-def british_users_lines(profiles: DataFrame, nationality: str = DEFAULT_NATIONALITY) -> DataFrame:
-    """``{nationality}<TAB>{name}, {hobby}`` for each profile of one nationality (exact match)."""
-    rows = profile_ops.profiles_by_nationality(profiles, nationality)
+def _has(df: DataFrame, col: str) -> bool:
+    return col in df.columns
+
+
+def render_british_users(rows: DataFrame) -> DataFrame:
+    """``nationality, name, hobby`` rows as ``{nationality}<TAB>{name}, {hobby}``."""
     return _kv(rows, F.col("nationality"), F.concat(text_or_empty("name"), F.lit(", "), text_or_empty("hobby")))
 
 
-def top_pages_lines(access_log: DataFrame, profiles: DataFrame, k: int = activity.DEFAULT_TOP_K, weight=None) -> DataFrame:
-    """``{page_id}<TAB>{name} from {nationality}`` for the top ``k`` pages; count not shown."""
-    rows = activity.top_pages_with_profile(access_log, profiles, k, weight)
+def render_top_pages(rows: DataFrame) -> DataFrame:
+    """``page_id, name, nationality`` rows as ``{page_id}<TAB>{name} from {nationality}``."""
     return _kv(rows, F.col("page_id"), F.concat(text_or_empty("name"), F.lit(" from "), text_or_empty("nationality")))
 
 
-def top_profiles_lines(access_log: DataFrame, profiles: DataFrame, k: int = activity.DEFAULT_TOP_K, weight=None) -> DataFrame:
-    """``{id}<TAB>{name} from {nationality} has {n} accesses``, or `` has {n} accesses`` without a profile."""
-    rows = activity.top_profiles_with_counts(access_log, profiles, k, weight, with_owner_flag=True)
+def render_top_profiles(rows: DataFrame) -> DataFrame:
+    """``page_id, name, nationality, n_accesses`` rows as ``{id}<TAB>{name} from {nationality} has {n} accesses``.
+
+    An ID without a profile renders as ``{id}<TAB> has {n} accesses``. A
+    ``has_profile`` column, when present, tells the two apart; otherwise a
+    row with neither name nor nationality counts as having no profile.
+    """
+    owned = F.col("has_profile") if _has(rows, "has_profile") else (
+        F.col("name").isNotNull() | F.col("nationality").isNotNull()
+    )
     owner = F.concat(text_or_empty("name"), F.lit(" from "), text_or_empty("nationality"))
     count = F.concat(F.lit(" has "), F.col("n_accesses").cast("string"), F.lit(" accesses"))
-    value = F.when(F.col("has_profile"), F.concat(owner, count)).otherwise(count)
-    return _kv(rows, F.col("page_id"), value)
+    return _kv(rows, F.col("page_id"), F.when(owned, F.concat(owner, count)).otherwise(count))
 
 
-def country_counts_lines(profiles: DataFrame) -> DataFrame:
-    """``{country_code}<TAB>{n}`` per code, null code as empty text, in ascending code order."""
-    rows = profile_ops.profiles_per_country(profiles).orderBy(F.asc_nulls_first("country_code"))
+def render_country_counts(rows: DataFrame) -> DataFrame:
+    """``country_code, n_profiles`` rows as ``{code}<TAB>{n}``, the null code as empty text."""
     return _kv(rows, text_or_empty("country_code"), F.col("n_profiles"))
 
 
-def friend_counts_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
-    """``{name}<TAB>has {n} friends`` for every profile and listed friend (incoming edges)."""
-    rows = friends.friend_counts(friendships, profiles, weight)
+def render_friend_counts(rows: DataFrame) -> DataFrame:
+    """``id, name, n_friends`` rows as ``{name}<TAB>has {n} friends``; the ID is not shown."""
     return _kv(rows, text_or_empty("name"), F.concat(F.lit("has "), F.col("n_friends").cast("string"), F.lit(" friends")))
 
 
-def repeat_visitors_lines(access_log: DataFrame, weight=None) -> DataFrame:
-    """``{by_who}<TAB>{total}, {pages}`` for visitors who opened some page more than once."""
-    rows = activity.repeat_visitors(access_log, weight)
+def render_visit_stats(rows: DataFrame) -> DataFrame:
+    """``by_who, n_accesses, n_pages`` rows as ``{by_who}<TAB>{n_accesses}, {n_pages}``."""
     return _kv(rows, F.col("by_who"), F.concat_ws(", ", F.col("n_accesses").cast("string"), F.col("n_pages").cast("string")))
 
 
-def unvisited_friends_lines(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
-    """``{person_id}<TAB>{friend_id}`` for each listed friend whose page was never opened."""
-    rows = friends.unvisited_friends(friendships, access_log)
+def render_pairs(rows: DataFrame) -> DataFrame:
+    """``person_id, friend_id`` rows as ``{person_id}<TAB>{friend_id}``."""
     return _kv(rows, F.col("person_id"), F.col("friend_id"))
 
 
-def inactive_users_lines(access_log: DataFrame, now: int = DEFAULT_NOW, days: int = DEFAULT_IDLE_DAYS) -> DataFrame:
-    """``{by_who}<TAB>{days} days since last access.`` for visitors idle ``days`` or more.
+def render_inactive_users(rows: DataFrame) -> DataFrame:
+    """``by_who, days_since`` rows as ``{by_who}<TAB>{days} days since last access.``.
 
     Days render as the shortest decimal that reads back as the same double,
     with at least one fractional digit (``5.0``, ``5.01``).
     """
-    rows = activity.inactive_users(access_log, now, days)
     return _kv(rows, F.col("by_who"), F.concat(F.col("days_since").cast("string"), F.lit(" days since last access.")))
 
 
-def above_average_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
-    """``{id}<TAB>is famous and happy with {n} friends`` above the mean listed-friend count."""
-    rows = friends.above_average_people(friendships, profiles, weight)
+def render_famous(rows: DataFrame) -> DataFrame:
+    """``id, n_friends`` rows as ``{id}<TAB>is famous and happy with {n} friends``."""
     return _kv(
         rows, F.col("id"), F.concat(F.lit("is famous and happy with "), F.col("n_friends").cast("string"), F.lit(" friends"))
     )
 
 
-def above_average_named_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
-    """``{name}<TAB>{n}`` for people above the mean; no name gives empty text."""
-    rows = friends.above_average_named(friendships, profiles, weight)
+def render_named_counts(rows: DataFrame) -> DataFrame:
+    """``id, name, n_friends`` rows as ``{name}<TAB>{n}``; no name gives empty text."""
     return _kv(rows, text_or_empty("name"), F.col("n_friends"))
 
 
+# Report layouts by name: how each typed result becomes key<TAB>value lines.
+LAYOUTS = {
+    "british_users": render_british_users,
+    "top_pages": render_top_pages,
+    "top_profiles": render_top_profiles,
+    "country_counts": render_country_counts,
+    "friend_counts": render_friend_counts,
+    "repeat_visitors": render_visit_stats,
+    "unvisited_friends": render_pairs,
+    "inactive_users": render_inactive_users,
+    "above_average": render_famous,
+    "above_average_named": render_named_counts,
+    "above_reciprocal_named": render_named_counts,
+}
+
+
+def british_users_lines(profiles: DataFrame, nationality: str = DEFAULT_NATIONALITY) -> DataFrame:
+    """Task a: name and hobby of each profile of one nationality (exact match)."""
+    return render_british_users(profile_ops.profiles_by_nationality(profiles, nationality))
+
+
+def top_pages_lines(access_log: DataFrame, profiles: DataFrame, k: int = activity.DEFAULT_TOP_K, weight=None) -> DataFrame:
+    """Task b, two-step form: the top ``k`` pages with owner; count not shown."""
+    return render_top_pages(activity.top_pages_with_profile(access_log, profiles, k, weight))
+
+
+def top_profiles_lines(access_log: DataFrame, profiles: DataFrame, k: int = activity.DEFAULT_TOP_K, weight=None) -> DataFrame:
+    """Task b, one-step form: top ``k`` pages or profiles with their counts."""
+    return render_top_profiles(activity.top_profiles_with_counts(access_log, profiles, k, weight, with_owner_flag=True))
+
+
+def country_counts_lines(profiles: DataFrame) -> DataFrame:
+    """Task c: profiles per country code, in ascending code order, the null code first."""
+    rows = profile_ops.profiles_per_country(profiles).orderBy(F.asc_nulls_first("country_code"))
+    return render_country_counts(rows)
+
+
+def friend_counts_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
+    """Task d: incoming friendship rows for every profile and listed friend, by name."""
+    return render_friend_counts(friends.friend_counts(friendships, profiles, weight))
+
+
+def repeat_visitors_lines(access_log: DataFrame, weight=None) -> DataFrame:
+    """Task e: visitors who opened some page more than once, with total and distinct counts."""
+    return render_visit_stats(activity.repeat_visitors(access_log, weight))
+
+
+def unvisited_friends_lines(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+    """Task f: each listed friend whose page the person never opened."""
+    return render_pairs(friends.unvisited_friends(friendships, access_log))
+
+
+def inactive_users_lines(access_log: DataFrame, now: int = DEFAULT_NOW, days: int = DEFAULT_IDLE_DAYS) -> DataFrame:
+    """Task g: visitors idle ``days`` or more before ``now``, with idle days."""
+    return render_inactive_users(activity.inactive_users(access_log, now, days))
+
+
+def above_average_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
+    """Task h, two-step form: people above the mean listed-friend count, by ID."""
+    return render_famous(friends.above_average_people(friendships, profiles, weight))
+
+
+def above_average_named_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
+    """Task h, one-step form: people above the mean, by name."""
+    return render_named_counts(friends.above_average_named(friendships, profiles, weight))
+
+
 def above_reciprocal_named_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
-    """``{name}<TAB>{n}`` above profiles per friendship row (the compatibility threshold)."""
-    rows = friends.above_reciprocal_named(friendships, profiles, weight)
-    return _kv(rows, text_or_empty("name"), F.col("n_friends"))
+    """Task h with the profiles-per-friendship threshold, by name."""
+    return render_named_counts(friends.above_reciprocal_named(friendships, profiles, weight))
 
 
 REPORT_LINES = {
@@ -161,11 +228,14 @@ def report_text(lines: DataFrame) -> DataFrame:
     return lines.select(F.concat(text_or_empty("key"), F.lit("\t"), text_or_empty("value")).alias("value"))
 
 
-def write_report(lines: DataFrame, path: str) -> None:
+def write_report(df: DataFrame, path: str, layout: str | None = None) -> None:
     """Write ``key<TAB>value`` text lines into a new folder; fail if ``path`` exists.
 
-    Row order is kept: a sorted report is written in sorted part-file order.
+    ``df`` holds ``key, value`` rows, or with ``layout`` (a name in
+    :data:`LAYOUTS`) the typed result that layout renders. Row order is kept:
+    a sorted report is written in sorted part-file order.
     """
+    lines = LAYOUTS[layout](df) if layout else df
     report_text(lines).write.mode("errorifexists").text(path)
 
 

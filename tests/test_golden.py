@@ -248,3 +248,12 @@ def test_mixed_records_from_files(spark, golden_dir):
     assert spark_rows(tables.scan_key_value(spark, folder)) and all(
         v.isdigit() for _, v in spark_rows(tables.scan_key_value(spark, folder))
     )
+
+
+def test_write_report_renders_a_layout(spark, golden, golden_dir):
+    out = os.path.join(golden_dir["root"], "layout-g")
+    reports.write_report(activity.inactive_users(golden["access_log"]), out, layout="inactive_users")
+    assert sorted(read_written_lines(out)) == sorted(REPORT_LINES["inactive_users"])
+    out = os.path.join(golden_dir["root"], "layout-b")
+    reports.write_report(activity.top_profiles_with_counts(golden["access_log"], golden["profiles"]), out, layout="top_profiles")
+    assert sorted(read_written_lines(out)) == sorted(REPORT_LINES["top_profiles"])
