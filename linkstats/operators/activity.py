@@ -180,22 +180,28 @@ def top_profiles_with_counts(
     """Top ``k`` IDs by accesses when every accessed page and every profile competes.
 
     Unvisited profiles compete with 0 and rank after every accessed page, by
-    ID. The winners therefore lie among the top ``k`` accessed pages and the
-    ``2k`` lowest profile IDs (an unvisited winner has fewer than ``k``
-    accessed pages and fewer than ``k`` unvisited profiles below it). Only
-    those at most ``3k`` candidates are counted and joined, instead of a full
-    outer join of all counts with all profiles.
+    ID, so an unvisited winner has fewer than ``k`` accessed pages and fewer
+    than ``k`` unvisited profiles below it: it is among the ``2k`` lowest
+    profile IDs. Those IDs join the access rows with weight 0, and a single
+    partial + final aggregate counts every accessed page and every such ID
+    with its true count; the top ``k`` of that is the answer. This replaces a
+    full outer join of all counts with all profiles by one extra scan of the
+    profile IDs with a bounded heap.
     """
-    counts = page_access_counts(access_log, weight)
-    top_visited = counts.orderBy(F.desc("n_accesses"), F.asc("page_id")).limit(k)
-    low_ids = profiles.select(F.col("id").alias("page_id")).orderBy("page_id").limit(2 * k)
-    low_counts = counts.join(F.broadcast(low_ids), "page_id", "left_semi")
-    low = low_ids.join(F.broadcast(low_counts), "page_id", "left").select(
-        "page_id", F.coalesce("n_accesses", F.lit(0)).cast("bigint").alias("n_accesses")
+    visits = access_log.select(
+        F.col("what_page").alias("page_id"),
+        (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_w"),
+    )
+    low_ids = (
+        profiles.select(F.col("id").alias("page_id"))
+        .orderBy("page_id")
+        .limit(2 * k)
+        .select("page_id", F.lit(0).cast("bigint").alias("_w"))
     )
     ranked = (
-        top_visited.unionByName(low)
-        .dropDuplicates(["page_id"])
+        visits.unionByName(low_ids)
+        .groupBy("page_id")
+        .agg(F.sum("_w").cast("bigint").alias("n_accesses"))
         .orderBy(F.desc("n_accesses"), F.asc("page_id"))
         .limit(k)
     )
