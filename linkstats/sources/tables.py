@@ -1,7 +1,7 @@
 """Typed inputs: profiles, friendships and the access log.
 
 Each job takes its inputs as a DataFrame, a catalog table, Parquet files or
-the headerless comma-separated files the original tasks read. Whatever the
+headerless comma-separated files with positional fields. Whatever the
 form, the result has the columns and types below, so every operator also runs
 on columnar storage where Parquet pushes filters and prunes columns.
 """
