@@ -107,17 +107,26 @@ def repeat_visitors(access_log: DataFrame, weight: str | None = None) -> DataFra
     return visit_stats(access_log, weight).where(F.col("n_accesses") != F.col("n_pages"))
 
 
-def approx_visit_stats(access_log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per visitor, exact access totals and a HyperLogLog++ distinct-page estimate.
-
-    One shuffle of fixed-size sketches replaces the (visitor, page) shuffle of
-    the exact count. ``rsd`` 0.01 keeps every estimate within 5% (at least 1)
-    of the exact count with a wide margin.
+def approx_visit_stats(access_log: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per visitor, exact access totals and a distinct-page estimate within 5% (at least 1).
+
+    By default the estimate comes from the two-phase distinct count: (visitor,
+    page) pairs are de-duplicated map-side and shuffled on the pair, then
+    counted per visitor. Its shuffle is at most one small row per distinct
+    pair, spreads a heavy visitor over many partitions, and its error is 0.
+
+    With ``rsd`` set, a HyperLogLog++ sketch per visitor is used instead.
+    Spark's sketch has no sparse form: at ``rsd=0.01`` (what the 5% bound
+    needs for every visitor) it is about 13 KB per visitor and map task, so
+    it only pays off when a log has few visitors with many distinct pages
+    each.
     """
-    return access_log.groupBy("by_who").agg(
-        F.count(F.lit(1)).alias("n_accesses"),
-        F.approx_count_distinct("what_page", rsd).alias("n_pages_approx"),
+    pages = (
+        F.approx_count_distinct("what_page", rsd).alias("n_pages_approx")
+        if rsd is not None
+        else F.count_distinct("what_page").alias("n_pages_approx")
     )
+    return access_log.groupBy("by_who").agg(F.count(F.lit(1)).alias("n_accesses"), pages)
 
 
 def last_access(access_log: DataFrame) -> DataFrame:

@@ -105,9 +105,10 @@ def test_same_result_with_any_partition_count(spark, sf001, name):
     assert results[0] == results[1]
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("rsd", [None, 0.01])
+def test_approx_distinct_within_five_percent(spark, sf001, rsd):
     exact = {r[0]: (r[1], r[2]) for r in spark_rows(folder.visit_stats(spark, sf001))}
-    approx = spark_rows(folder.approx_visit_stats(spark, sf001))
+    approx = spark_rows(activity.approx_visit_stats(folder.read_access_log(spark, sf001), rsd))
     assert len(approx) == len(exact)
     for who, n_accesses, estimate in approx:
         total, pages = exact[who]
