@@ -36,19 +36,21 @@ def _applied(spark: SparkSession, root: str) -> DataFrame:
 
 
 def applied_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """The applied-batches log as ``(seq, batch)`` pairs, in application order.
-
-    The log has one row per applied batch, so it stays small.
-    """
+    """The applied-batches log as ``(seq, batch)`` pairs, in application order (for inspection)."""
     return sorted((r["seq"], r["batch"]) for r in _applied(spark, root).collect())
 
 
+def _last_seq(spark: SparkSession, root: str) -> int | None:
+    """The sequence number of the last applied batch, or None; one value reaches the driver."""
+    return _applied(spark, root).agg(F.max("seq")).first()[0]
+
+
 def in_degree_table(spark: SparkSession, root: str) -> DataFrame:
     """The current in-degree table: the snapshot of the last applied batch."""
-    log = applied_batches(spark, root)
-    if not log:
+    seq = _last_seq(spark, root)
+    if seq is None:
         return spark.createDataFrame([], IN_DEGREE_SCHEMA)
-    return spark.read.schema(IN_DEGREE_SCHEMA).parquet(f"{root}/snapshots/seq={log[-1][0]}")
+    return spark.read.schema(IN_DEGREE_SCHEMA).parquet(f"{root}/snapshots/seq={seq}")
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_key: str, root: str) -> bool:
@@ -56,10 +58,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_key: str, root: str
 
     Returns False, changing nothing, when ``batch_key`` was applied before.
     """
-    log = applied_batches(spark, root)
-    if any(b == batch_key for _, b in log):
+    if _applied(spark, root).where(F.col("batch") == batch_key).limit(1).count() > 0:
         return False
-    seq = log[-1][0] + 1 if log else 0
+    last = _last_seq(spark, root)
+    seq = 0 if last is None else last + 1
     current = in_degree_table(spark, root)
     counts = batch.groupBy(F.col("friend_id").alias("id")).agg(F.count(F.lit(1)).alias("_new"))
     merged = current.join(counts, "id", "full").select(
