@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from linkstats.session import new_folder
+from linkstats.streaming.counts import table_stream_source
 from linkstats.sources.tables import FRIENDSHIPS_SCHEMA
 
 IN_DEGREE_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("n_friends", T.LongType())])
@@ -102,6 +103,7 @@ def start_in_degree_upsert(
 def incremental_in_degree_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the folder's friendships into a new in-degree table and return the table."""
     root = new_folder(spark, "in_degree")
-    stream = read_friendship_stream(spark, data_dir, file_glob="friendships.parquet")
+    folder, file_glob = table_stream_source(data_dir, "friendships")
+    stream = read_friendship_stream(spark, folder, file_glob=file_glob)
     start_in_degree_upsert(stream, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return in_degree_table(spark, f"{root}/table")

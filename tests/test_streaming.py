@@ -112,3 +112,11 @@ def test_upsert_from_stream_restart(spark, tmp_path):
     want = normalize(spark_rows(friends.in_degree(every_row(spark, EDGES, FRIENDSHIPS_SCHEMA))))
     assert normalize(spark_rows(upsert.in_degree_table(spark, root))) == want
     assert [b for _, b in upsert.applied_batches(spark, root)] == ["stream-0", "stream-1"]
+
+
+def test_folder_job_streams_a_table_folder(spark, tmp_path):
+    data_dir = str(tmp_path / "data")
+    write_batch(spark, f"{data_dir}/access_log.parquet", FIRST)
+    write_batch(spark, f"{data_dir}/access_log.parquet", SECOND)
+    got = normalize(spark_rows(counts.streaming_page_access_counts_job(spark, data_dir)))
+    assert got == normalize(spark_rows(activity.page_access_counts(every_row(spark, FIRST + SECOND))))
