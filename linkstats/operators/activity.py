@@ -89,22 +89,21 @@ def page_access_counts(access_log: DataFrame, weight: str | None = None) -> Data
     return access_log.groupBy(F.col("what_page").alias("page_id")).agg(row_count(weight).alias("n_accesses"))
 
 
-def visit_stats(access_log: DataFrame, weight: str | None = None) -> DataFrame:
+def visit_stats(access_log: DataFrame, weight: str | None = None, unique_pairs: bool = False) -> DataFrame:
     """Per visitor, total accesses and the exact number of distinct pages.
 
     Spark plans the distinct count as two partial aggregates: first per
     (visitor, page), then per visitor, so no visitor's pages are ever held
-    together in memory.
+    together in memory. ``unique_pairs`` declares that each (visitor, page)
+    occurs once (a pre-aggregated log), so pages are simply counted.
     """
-    return access_log.groupBy("by_who").agg(
-        row_count(weight).alias("n_accesses"),
-        F.count_distinct("what_page").alias("n_pages"),
-    )
+    pages = F.count(F.lit(1)) if unique_pairs else F.count_distinct("what_page")
+    return access_log.groupBy("by_who").agg(row_count(weight).alias("n_accesses"), pages.alias("n_pages"))
 
 
-def repeat_visitors(access_log: DataFrame, weight: str | None = None) -> DataFrame:
+def repeat_visitors(access_log: DataFrame, weight: str | None = None, unique_pairs: bool = False) -> DataFrame:
     """Visitors who opened at least one page more than once (self-visits count)."""
-    return visit_stats(access_log, weight).where(F.col("n_accesses") != F.col("n_pages"))
+    return visit_stats(access_log, weight, unique_pairs).where(F.col("n_accesses") != F.col("n_pages"))
 
 
 def approx_visit_stats(access_log: DataFrame, rsd: float | None = None) -> DataFrame:

@@ -160,24 +160,30 @@ def friend_counts_text_order(friendships: DataFrame, profiles: DataFrame) -> Dat
     return friend_counts(friendships, profiles).orderBy(F.col("id").cast("string"))
 
 
-def visited_pairs(access_log: DataFrame) -> DataFrame:
+def visited_pairs(access_log: DataFrame, unique_pairs: bool = False) -> DataFrame:
     """Distinct (person, page) pairs with at least one access, named like friendship pairs."""
-    return access_log.select(F.col("by_who").alias("person_id"), F.col("what_page").alias("friend_id")).distinct()
+    pairs = access_log.select(F.col("by_who").alias("person_id"), F.col("what_page").alias("friend_id"))
+    return pairs if unique_pairs else pairs.distinct()
 
 
-def friend_pairs(friendships: DataFrame) -> DataFrame:
+def friend_pairs(friendships: DataFrame, unique_pairs: bool = False) -> DataFrame:
     """Distinct directed (person, friend) pairs."""
-    return friendships.select("person_id", "friend_id").distinct()
+    pairs = friendships.select("person_id", "friend_id")
+    return pairs if unique_pairs else pairs.distinct()
 
 
-def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+def unvisited_friends(friendships: DataFrame, access_log: DataFrame, unique_pairs: bool = False) -> DataFrame:
     """Distinct directed friendships whose friend's page the person never opened.
 
     Both sides become distinct pairs, hash-partitioned on the pair, and the
     anti-join reuses that partitioning: a hot person or page spreads over many
-    pairs instead of forming one heavy key.
+    pairs instead of forming one heavy key. ``unique_pairs`` declares both
+    inputs already hold each pair once (pre-aggregated), which skips the
+    de-duplication.
     """
-    return friend_pairs(friendships).join(visited_pairs(access_log), ["person_id", "friend_id"], "left_anti")
+    return friend_pairs(friendships, unique_pairs).join(
+        visited_pairs(access_log, unique_pairs), ["person_id", "friend_id"], "left_anti"
+    )
 
 
 def above_average_people(friendships: DataFrame, profiles: DataFrame, weight: str | None = None) -> DataFrame:

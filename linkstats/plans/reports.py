@@ -169,14 +169,14 @@ def friend_counts_lines(friendships: DataFrame, profiles: DataFrame, weight=None
     return render_friend_counts(friends.friend_counts(friendships, profiles, weight))
 
 
-def repeat_visitors_lines(access_log: DataFrame, weight=None) -> DataFrame:
+def repeat_visitors_lines(access_log: DataFrame, weight=None, unique_pairs: bool = False) -> DataFrame:
     """Task e: visitors who opened some page more than once, with total and distinct counts."""
-    return render_visit_stats(activity.repeat_visitors(access_log, weight))
+    return render_visit_stats(activity.repeat_visitors(access_log, weight, unique_pairs))
 
 
-def unvisited_friends_lines(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+def unvisited_friends_lines(friendships: DataFrame, access_log: DataFrame, unique_pairs: bool = False) -> DataFrame:
     """Task f: each listed friend whose page the person never opened."""
-    return render_pairs(friends.unvisited_friends(friendships, access_log))
+    return render_pairs(friends.unvisited_friends(friendships, access_log, unique_pairs))
 
 
 def inactive_users_lines(access_log: DataFrame, now: int = DEFAULT_NOW, days: int = DEFAULT_IDLE_DAYS) -> DataFrame:
@@ -289,8 +289,8 @@ def task_report_lines(people: DataFrame, edges: DataFrame, visits: DataFrame) ->
         "b": top_pages_lines(visits, people, weight="n"),
         "c": country_counts_lines(people),
         "d": friend_counts_lines(edges, people, weight="n"),
-        "e": repeat_visitors_lines(visits, weight="n"),
-        "f": unvisited_friends_lines(edges, visits),
+        "e": repeat_visitors_lines(visits, weight="n", unique_pairs=True),
+        "f": unvisited_friends_lines(edges, visits, unique_pairs=True),
         "g": inactive_users_lines(visits),
         "h": above_average_lines(edges, people, weight="n"),
     }
