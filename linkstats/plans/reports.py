@@ -13,6 +13,8 @@ The counting reports accept an optional ``weight`` column so that
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,150 +55,121 @@ TASK_REPORTS = {
 }
 
 
-def _kv(df: DataFrame, key: Column, value: Column) -> DataFrame:
-    return df.select(key.cast("string").alias("key"), value.cast("string").alias("value"))
-
-
-def _has(df: DataFrame, col: str) -> bool:
-    return col in df.columns
-
-
-def render_british_users(rows: DataFrame) -> DataFrame:
-    """``nationality, name, hobby`` rows as ``{nationality}<TAB>{name}, {hobby}``."""
-    return _kv(rows, F.col("nationality"), F.concat(text_or_empty("name"), F.lit(", "), text_or_empty("hobby")))
-
-
-def render_top_pages(rows: DataFrame) -> DataFrame:
-    """``page_id, name, nationality`` rows as ``{page_id}<TAB>{name} from {nationality}``."""
-    return _kv(rows, F.col("page_id"), F.concat(text_or_empty("name"), F.lit(" from "), text_or_empty("nationality")))
-
-
-def render_top_profiles(rows: DataFrame) -> DataFrame:
-    """``page_id, name, nationality, n_accesses`` rows as ``{id}<TAB>{name} from {nationality} has {n} accesses``.
-
-    An ID without a profile renders as ``{id}<TAB> has {n} accesses``. A
-    ``has_profile`` column, when present, tells the two apart; otherwise a
-    row with neither name nor nationality counts as having no profile.
-    """
-    owned = F.col("has_profile") if _has(rows, "has_profile") else (
-        F.col("name").isNotNull() | F.col("nationality").isNotNull()
-    )
-    owner = F.concat(text_or_empty("name"), F.lit(" from "), text_or_empty("nationality"))
-    count = F.concat(F.lit(" has "), F.col("n_accesses").cast("string"), F.lit(" accesses"))
-    return _kv(rows, F.col("page_id"), F.when(owned, F.concat(owner, count)).otherwise(count))
-
-
-def render_country_counts(rows: DataFrame) -> DataFrame:
-    """``country_code, n_profiles`` rows as ``{code}<TAB>{n}``, the null code as empty text."""
-    return _kv(rows, text_or_empty("country_code"), F.col("n_profiles"))
-
+# Report line formats, one per layout: the key, a tab, then the value. Each
+# {column} is filled with that column as text, null as empty text.
+LINE_FORMATS = {
+    "british_users": "{nationality}\t{name}, {hobby}",
+    "top_pages": "{page_id}\t{name} from {nationality}",
+    "top_profiles": "{page_id}\t{name} from {nationality} has {n_accesses} accesses",
+    "top_profiles_without_owner": "{page_id}\t has {n_accesses} accesses",
+    "country_counts": "{country_code}\t{n_profiles}",
+    "friend_counts": "{name}\thas {n_friends} friends",
+    "repeat_visitors": "{by_who}\t{n_accesses}, {n_pages}",
+    "unvisited_friends": "{person_id}\t{friend_id}",
+    "inactive_users": "{by_who}\t{days_since} days since last access.",
+    "above_average": "{id}\tis famous and happy with {n_friends} friends",
+    "above_average_named": "{name}\t{n_friends}",
+    "above_reciprocal_named": "{name}\t{n_friends}",
+}
 
-def render_friend_counts(rows: DataFrame) -> DataFrame:
-    """``id, name, n_friends`` rows as ``{name}<TAB>has {n} friends``; the ID is not shown."""
-    return _kv(rows, text_or_empty("name"), F.concat(F.lit("has "), F.col("n_friends").cast("string"), F.lit(" friends")))
+_FIELD = re.compile(r"\{(\w+)\}")
 
 
-def render_visit_stats(rows: DataFrame) -> DataFrame:
-    """``by_who, n_accesses, n_pages`` rows as ``{by_who}<TAB>{n_accesses}, {n_pages}``."""
-    return _kv(rows, F.col("by_who"), F.concat_ws(", ", F.col("n_accesses").cast("string"), F.col("n_pages").cast("string")))
+def _filled(template: str) -> Column:
+    """A text column spelling ``template`` with each ``{column}`` filled in."""
+    parts, pos = [], 0
+    for m in _FIELD.finditer(template):
+        if m.start() > pos:
+            parts.append(F.lit(template[pos : m.start()]))
+        parts.append(text_or_empty(m.group(1)))
+        pos = m.end()
+    if pos < len(template):
+        parts.append(F.lit(template[pos:]))
+    return F.concat(*parts) if parts else F.lit("")
 
 
-def render_pairs(rows: DataFrame) -> DataFrame:
-    """``person_id, friend_id`` rows as ``{person_id}<TAB>{friend_id}``."""
-    return _kv(rows, F.col("person_id"), F.col("friend_id"))
+def _key_value(layout: str) -> tuple[Column, Column]:
+    key, value = LINE_FORMATS[layout].split("\t", 1)
+    return _filled(key), _filled(value)
 
 
-def render_inactive_users(rows: DataFrame) -> DataFrame:
-    """``by_who, days_since`` rows as ``{by_who}<TAB>{days} days since last access.``.
+def render(rows: DataFrame, layout: str) -> DataFrame:
+    """Typed result rows as ``key, value`` text in the named layout.
 
-    Days render as the shortest decimal that reads back as the same double,
-    with at least one fractional digit (``5.0``, ``5.01``).
+    Doubles render as the shortest decimal that reads back as the same
+    double, with at least one fractional digit (``5.0``, ``5.01``). For
+    ``top_profiles``, a row without an owner uses the ``without_owner``
+    format; a ``has_profile`` column, when present, says which rows have one,
+    otherwise a row with neither name nor nationality has none.
     """
-    return _kv(rows, F.col("by_who"), F.concat(F.col("days_since").cast("string"), F.lit(" days since last access.")))
-
+    key, value = _key_value(layout)
+    if layout == "top_profiles":
+        owned = F.col("has_profile") if "has_profile" in rows.columns else (
+            F.col("name").isNotNull() | F.col("nationality").isNotNull()
+        )
+        _, bare = _key_value("top_profiles_without_owner")
+        value = F.when(owned, value).otherwise(bare)
+    return rows.select(key.alias("key"), value.alias("value"))
 
-def render_famous(rows: DataFrame) -> DataFrame:
-    """``id, n_friends`` rows as ``{id}<TAB>is famous and happy with {n} friends``."""
-    return _kv(
-        rows, F.col("id"), F.concat(F.lit("is famous and happy with "), F.col("n_friends").cast("string"), F.lit(" friends"))
-    )
 
-
-def render_named_counts(rows: DataFrame) -> DataFrame:
-    """``id, name, n_friends`` rows as ``{name}<TAB>{n}``; no name gives empty text."""
-    return _kv(rows, text_or_empty("name"), F.col("n_friends"))
-
-
-# Report layouts by name: how each typed result becomes key<TAB>value lines.
-LAYOUTS = {
-    "british_users": render_british_users,
-    "top_pages": render_top_pages,
-    "top_profiles": render_top_profiles,
-    "country_counts": render_country_counts,
-    "friend_counts": render_friend_counts,
-    "repeat_visitors": render_visit_stats,
-    "unvisited_friends": render_pairs,
-    "inactive_users": render_inactive_users,
-    "above_average": render_famous,
-    "above_average_named": render_named_counts,
-    "above_reciprocal_named": render_named_counts,
-}
+LAYOUTS = tuple(name for name in LINE_FORMATS if name != "top_profiles_without_owner")
 
 
 def british_users_lines(profiles: DataFrame, nationality: str = DEFAULT_NATIONALITY) -> DataFrame:
     """Task a: name and hobby of each profile of one nationality (exact match)."""
-    return render_british_users(profile_ops.profiles_by_nationality(profiles, nationality))
+    return render(profile_ops.profiles_by_nationality(profiles, nationality), "british_users")
 
 
 def top_pages_lines(access_log: DataFrame, profiles: DataFrame, k: int = activity.DEFAULT_TOP_K, weight=None) -> DataFrame:
     """Task b, two-step form: the top ``k`` pages with owner; count not shown."""
-    return render_top_pages(activity.top_pages_with_profile(access_log, profiles, k, weight))
+    return render(activity.top_pages_with_profile(access_log, profiles, k, weight), "top_pages")
 
 
 def top_profiles_lines(access_log: DataFrame, profiles: DataFrame, k: int = activity.DEFAULT_TOP_K, weight=None) -> DataFrame:
     """Task b, one-step form: top ``k`` pages or profiles with their counts."""
-    return render_top_profiles(activity.top_profiles_with_counts(access_log, profiles, k, weight, with_owner_flag=True))
+    rows = activity.top_profiles_with_counts(access_log, profiles, k, weight, with_owner_flag=True)
+    return render(rows, "top_profiles")
 
 
 def country_counts_lines(profiles: DataFrame) -> DataFrame:
     """Task c: profiles per country code, in ascending code order, the null code first."""
     rows = profile_ops.profiles_per_country(profiles).orderBy(F.asc_nulls_first("country_code"))
-    return render_country_counts(rows)
+    return render(rows, "country_counts")
 
 
 def friend_counts_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
     """Task d: incoming friendship rows for every profile and listed friend, by name."""
-    return render_friend_counts(friends.friend_counts(friendships, profiles, weight))
+    return render(friends.friend_counts(friendships, profiles, weight), "friend_counts")
 
 
 def repeat_visitors_lines(access_log: DataFrame, weight=None, unique_pairs: bool = False) -> DataFrame:
     """Task e: visitors who opened some page more than once, with total and distinct counts."""
-    return render_visit_stats(activity.repeat_visitors(access_log, weight, unique_pairs))
+    return render(activity.repeat_visitors(access_log, weight, unique_pairs), "repeat_visitors")
 
 
 def unvisited_friends_lines(friendships: DataFrame, access_log: DataFrame, unique_pairs: bool = False) -> DataFrame:
     """Task f: each listed friend whose page the person never opened."""
-    return render_pairs(friends.unvisited_friends(friendships, access_log, unique_pairs))
+    return render(friends.unvisited_friends(friendships, access_log, unique_pairs), "unvisited_friends")
 
 
 def inactive_users_lines(access_log: DataFrame, now: int = DEFAULT_NOW, days: int = DEFAULT_IDLE_DAYS) -> DataFrame:
     """Task g: visitors idle ``days`` or more before ``now``, with idle days."""
-    return render_inactive_users(activity.inactive_users(access_log, now, days))
+    return render(activity.inactive_users(access_log, now, days), "inactive_users")
 
 
 def above_average_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
     """Task h, two-step form: people above the mean listed-friend count, by ID."""
-    return render_famous(friends.above_average_people(friendships, profiles, weight))
+    return render(friends.above_average_people(friendships, profiles, weight), "above_average")
 
 
 def above_average_named_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
     """Task h, one-step form: people above the mean, by name."""
-    return render_named_counts(friends.above_average_named(friendships, profiles, weight))
+    return render(friends.above_average_named(friendships, profiles, weight), "above_average_named")
 
 
 def above_reciprocal_named_lines(friendships: DataFrame, profiles: DataFrame, weight=None) -> DataFrame:
     """Task h with the profiles-per-friendship threshold, by name."""
-    return render_named_counts(friends.above_reciprocal_named(friendships, profiles, weight))
+    return render(friends.above_reciprocal_named(friendships, profiles, weight), "above_reciprocal_named")
 
 
 REPORT_LINES = {
@@ -232,10 +205,10 @@ def write_report(df: DataFrame, path: str, layout: str | None = None) -> None:
     """Write ``key<TAB>value`` text lines into a new folder; fail if ``path`` exists.
 
     ``df`` holds ``key, value`` rows, or with ``layout`` (a name in
-    :data:`LAYOUTS`) the typed result that layout renders. Row order is kept:
+    :data:`LINE_FORMATS`) the typed result that layout renders. Row order is kept:
     a sorted report is written in sorted part-file order.
     """
-    lines = LAYOUTS[layout](df) if layout else df
+    lines = render(df, layout) if layout else df
     report_text(lines).write.mode("errorifexists").text(path)
 
 

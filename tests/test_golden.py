@@ -257,3 +257,13 @@ def test_write_report_renders_a_layout(spark, golden, golden_dir):
     out = os.path.join(golden_dir["root"], "layout-b")
     reports.write_report(activity.top_profiles_with_counts(golden["access_log"], golden["profiles"]), out, layout="top_profiles")
     assert sorted(read_written_lines(out)) == sorted(REPORT_LINES["top_profiles"])
+
+
+def test_command_line_report(spark, golden_dir):
+    from linkstats.__main__ import main
+
+    out = os.path.join(golden_dir["root"], "cli-g")
+    main(["report", "inactive_users", "--access-log", golden_dir["access_log"], "--format", "csv", "--out", out])
+    assert sorted(read_written_lines(out)) == sorted(REPORT_LINES["inactive_users"])
+    with pytest.raises(SystemExit):
+        main(["report", "top_pages", "--access-log", golden_dir["access_log"], "--format", "csv", "--out", out + "x"])
