@@ -8,6 +8,7 @@ from linkstats.operators.activity import (
     page_accesses_per_country,
     repeat_visitors,
     top_pages,
+    top_pages_per_country,
     top_pages_with_profile,
     top_profiles_with_counts,
     visit_stats,
@@ -21,6 +22,7 @@ from linkstats.operators.friends import (
     friend_visit_coverage,
     in_degree,
     mean_friend_count,
+    mutual_friendships,
     out_degree,
     pair_visit_flags,
     union_interactions,
@@ -45,6 +47,7 @@ __all__ = [
     "inactive_users",
     "last_access",
     "mean_friend_count",
+    "mutual_friendships",
     "out_degree",
     "page_access_counts",
     "page_accesses_per_country",
@@ -55,6 +58,7 @@ __all__ = [
     "profiles_per_country",
     "repeat_visitors",
     "top_pages",
+    "top_pages_per_country",
     "top_pages_with_profile",
     "top_profiles_with_counts",
     "union_interactions",

@@ -9,7 +9,7 @@ tables through broadcasts of at most a few times k rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkstats.functions.columns import (
@@ -233,3 +233,44 @@ def page_accesses_per_country(access_log: DataFrame, profiles: DataFrame) -> Dat
         .groupBy("country_code")
         .agg(F.count(F.lit(1)).alias("n_pages"), F.sum("n_accesses").cast("bigint").alias("n_accesses"))
     )
+
+
+TOP_PAGES_PER_COUNTRY_SQL = """
+SELECT country_code, page_id, n_accesses, rank FROM (
+  SELECT p.country_code, c.page_id, c.n_accesses,
+         row_number() OVER (PARTITION BY p.country_code ORDER BY c.n_accesses DESC, c.page_id) AS rank
+  FROM (SELECT what_page AS page_id, count(*) AS n_accesses FROM access_log GROUP BY what_page) c
+  JOIN profiles p ON p.id = c.page_id)
+WHERE rank <= 3
+"""
+
+
+def top_pages_per_country(access_log: DataFrame, profiles: DataFrame, k: int = 3, salt_buckets: int = 64) -> DataFrame:
+    """The ``k`` most accessed pages within each owner's country code, with their rank.
+
+    Pages without a profile have no country and are left out; a null code is
+    its own group. Ties go to the lower page ID. Page counts are aggregated
+    first, then ranked in two steps so that a country owning a large share of
+    all pages never becomes one window partition: pages are spread over
+    ``salt_buckets`` buckets by a hash of the page ID, the top ``k`` of each
+    (country, bucket) is kept, and the final ranking per country sees at most
+    ``k * salt_buckets`` rows. The result is the same as one ranking per
+    country.
+    """
+    counts = page_access_counts(access_log).join(
+        profiles.select(F.col("id").alias("page_id"), "country_code"), "page_id", "inner"
+    )
+    order = [F.desc("n_accesses"), F.asc("page_id")]
+    bucket = F.pmod(F.xxhash64("page_id"), F.lit(salt_buckets))
+    local = Window.partitionBy("country_code", "_bucket").orderBy(*order)
+    short_list = (
+        counts.withColumn("_bucket", bucket)
+        .withColumn("_local_rank", F.row_number().over(local))
+        .where(F.col("_local_rank") <= k)
+    )
+    overall = Window.partitionBy("country_code").orderBy(*order)
+    return (
+        short_list.withColumn("rank", F.row_number().over(overall))
+        .where(F.col("rank") <= k)
+        .select("country_code", "page_id", "n_accesses", F.col("rank").cast("bigint").alias("rank"))
+    )

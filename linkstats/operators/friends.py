@@ -234,3 +234,33 @@ def friend_visit_coverage(friendships: DataFrame, access_log: DataFrame) -> Data
         (F.col("n_friends") - F.col("n_visited")).alias("n_unvisited"),
         (F.col("n_visited").cast("double") / F.col("n_friends").cast("double")).alias("share_visited"),
     )
+
+
+MUTUAL_FRIENDSHIPS_SQL = """
+SELECT least(person_id, friend_id) AS person_a, greatest(person_id, friend_id) AS person_b,
+       count(*) FILTER (WHERE person_id < friend_id) AS n_a_lists_b,
+       count(*) FILTER (WHERE person_id > friend_id) AS n_b_lists_a
+FROM friendships WHERE person_id <> friend_id
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE person_id < friend_id) > 0 AND count(*) FILTER (WHERE person_id > friend_id) > 0
+"""
+
+
+def mutual_friendships(friendships: DataFrame) -> DataFrame:
+    """Reciprocated friendships: unordered pairs where each person lists the other.
+
+    One row per pair ``person_a < person_b`` with the rows in each direction
+    (repeats count). Self-friendships are not pairs. Each row is keyed by its
+    unordered pair and counted in one partial + final aggregate, so there is
+    no self-join and a much-listed person spreads over all their pairs.
+    """
+    a = F.least("person_id", "friend_id")
+    b = F.greatest("person_id", "friend_id")
+    forward = (F.col("person_id") < F.col("friend_id")).cast("bigint")
+    counted = (
+        friendships.where(F.col("person_id") != F.col("friend_id"))
+        .select(a.alias("person_a"), b.alias("person_b"), forward.alias("_forward"))
+        .groupBy("person_a", "person_b")
+        .agg(F.sum("_forward").alias("n_a_lists_b"), (F.count(F.lit(1)) - F.sum("_forward")).alias("n_b_lists_a"))
+    )
+    return counted.where((F.col("n_a_lists_b") > 0) & (F.col("n_b_lists_a") > 0))

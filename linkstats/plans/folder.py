@@ -97,6 +97,10 @@ def top_profiles_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.top_profiles_with_counts(read_access_log(spark, data_dir), read_profiles(spark, data_dir))
 
 
+def top_pages_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_pages_per_country(read_access_log(spark, data_dir), read_profiles(spark, data_dir))
+
+
 def page_accesses_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.page_accesses_per_country(read_access_log(spark, data_dir), read_profiles(spark, data_dir))
 
@@ -116,6 +120,10 @@ def mean_friend_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return friends.mean_friend_count(read_friendships(spark, data_dir), read_profiles(spark, data_dir))
 
 
+def mutual_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
+    return friends.mutual_friendships(read_friendships(spark, data_dir))
+
+
 def union_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return friends.union_interactions(read_friendships(spark, data_dir), read_access_log(spark, data_dir))
 

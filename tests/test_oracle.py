@@ -35,6 +35,8 @@ CASES = {
     "above_reciprocal_named": friends.ABOVE_RECIPROCAL_NAMED_SQL,
     "friend_visit_coverage": friends.FRIEND_VISIT_COVERAGE_SQL,
     "person_activity_summary": summary.PERSON_ACTIVITY_SUMMARY_SQL,
+    "mutual_friendships": friends.MUTUAL_FRIENDSHIPS_SQL,
+    "top_pages_per_country": activity.TOP_PAGES_PER_COUNTRY_SQL,
     "scan_profile_lines": lines.SCAN_PROFILE_LINES_SQL,
     "scan_friendship_lines": lines.SCAN_FRIENDSHIP_LINES_SQL,
     "scan_access_lines": lines.SCAN_ACCESS_LINES_SQL,

@@ -114,3 +114,26 @@ def test_approx_distinct_within_five_percent(spark, sf001, rsd):
         total, pages = exact[who]
         allowed = max(1, -(-pages * 5 // 100))
         assert n_accesses == total and estimate >= 1 and abs(estimate - pages) <= allowed
+
+
+def test_salted_ranking_equals_plain_ranking(spark, sf001):
+    log, people = folder.read_access_log(spark, sf001), folder.read_profiles(spark, sf001)
+    plain = spark_rows(activity.top_pages_per_country(log, people, k=5, salt_buckets=1))
+    salted = spark_rows(activity.top_pages_per_country(log, people, k=5, salt_buckets=64))
+    assert normalize(plain) == normalize(salted)
+
+
+def test_one_country_owning_most_pages(spark):
+    from linkstats.sources.tables import ACCESS_LOG_SCHEMA, PROFILES_SCHEMA
+
+    # Made-up skewed input: country 44 owns 200 of 203 pages.
+    people = spark.createDataFrame(
+        [(i, f"p{i}", "X", 44 if i < 200 else 1, "h") for i in range(203)], PROFILES_SCHEMA
+    )
+    log = spark.createDataFrame(
+        [(str(n), 0, page, "1", 0) for n, page in enumerate(p for p in range(203) for _ in range(p % 7 + 1))],
+        ACCESS_LOG_SCHEMA,
+    )
+    got = {(c, r): (p, n) for c, p, n, r in spark_rows(activity.top_pages_per_country(log, people, k=3))}
+    assert got[(44, 1)] == (6, 7) and got[(44, 2)] == (13, 7) and got[(44, 3)] == (20, 7)
+    assert got[(1, 1)] == (202, 7) and got[(1, 2)] == (201, 6)
