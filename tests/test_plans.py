@@ -137,3 +137,48 @@ def test_one_country_owning_most_pages(spark):
     got = {(c, r): (p, n) for c, p, n, r in spark_rows(activity.top_pages_per_country(log, people, k=3))}
     assert got[(44, 1)] == (6, 7) and got[(44, 2)] == (13, 7) and got[(44, 3)] == (20, 7)
     assert got[(1, 1)] == (202, 7) and got[(1, 2)] == (201, 6)
+
+
+@pytest.fixture
+def large_table_planning(spark):
+    """Plan as for inputs too large to broadcast: only explicit, bounded broadcasts remain."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def scans_of(plan: str, table: str) -> int:
+    return sum(1 for line in plan.splitlines() if "FileScan parquet" in line and f"{table}.parquet" in line)
+
+
+def simple_plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_large_plans_scan_each_table_once(spark, sf0001, capsys, large_table_planning):
+    plan = simple_plan(folder.person_activity_summary(spark, sf0001), capsys)
+    assert scans_of(plan, "friendships") == 1 and scans_of(plan, "access_log") == 1
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_large_plans_keep_pair_partitioning(spark, sf0001, capsys, large_table_planning):
+    plan = simple_plan(folder.unvisited_friends(spark, sf0001), capsys)
+    assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" in plan
+    plan = simple_plan(folder.friend_counts(spark, sf0001), capsys)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_large_plans_rank_without_big_joins(spark, sf0001, capsys, large_table_planning):
+    import re
+
+    for name in ("top_pages_with_profile", "top_profiles_with_counts"):
+        df = getattr(folder, name)(spark, sf0001)
+        df.collect()
+        final = simple_plan(df, capsys).split("== Initial Plan ==")[0]
+        assert "SortMergeJoin" not in final and "FullOuter" not in final, name
+        # The page counts are shuffled once; the owner lookup reuses that shuffle.
+        assert len(re.findall(r"[-:] Exchange hashpartitioning", final)) == 1, name
+        assert scans_of(final, "access_log") == 1, name
