@@ -8,7 +8,7 @@ from conftest import duck_rows, normalize, spark_rows
 from linkstats.operators import activity, friends, profiles, summary
 from linkstats.plans import feed, folder, reports
 from linkstats.sources import lines
-from linkstats.streaming import counts, upsert
+from linkstats.streaming import counts, unvisited, upsert
 
 CASES = {
     "profiles_by_nationality": profiles.PROFILES_BY_NATIONALITY_SQL,
@@ -71,6 +71,7 @@ STREAM_CASES = {
     "streaming_last_access_job": (counts, activity.LAST_ACCESS_SQL),
     "streaming_inactive_users_job": (counts, activity.INACTIVE_USERS_SQL),
     "incremental_in_degree_upsert_job": (upsert, friends.IN_DEGREE_SQL),
+    "streaming_unvisited_friends_job": (unvisited, friends.UNVISITED_FRIENDS_SQL),
 }
 
 

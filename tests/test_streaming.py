@@ -120,3 +120,22 @@ def test_folder_job_streams_a_table_folder(spark, tmp_path):
     write_batch(spark, f"{data_dir}/access_log.parquet", SECOND)
     got = normalize(spark_rows(counts.streaming_page_access_counts_job(spark, data_dir)))
     assert got == normalize(spark_rows(activity.page_access_counts(every_row(spark, FIRST + SECOND))))
+
+
+def test_unvisited_friends_shrink_as_accesses_arrive(spark, tmp_path):
+    from linkstats.streaming import unvisited
+
+    source, root = str(tmp_path / "source"), str(tmp_path / "state")
+    edges = every_row(spark, [("1", 1, 10, "x"), ("2", 1, 10, "x"), ("3", 2, 12, "x"), ("4", 3, 11, "x")], FRIENDSHIPS_SCHEMA)
+
+    def run():
+        stream = counts.read_access_stream(spark, source, max_files_per_trigger=1)
+        unvisited.start_visited_pairs(stream, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+        return normalize(spark_rows(unvisited.unvisited_friends_now(spark, edges, f"{root}/table")))
+
+    assert normalize(spark_rows(unvisited.unvisited_friends_now(spark, edges, f"{root}/table"))) == [(1, 10), (2, 12), (3, 11)]
+    write_batch(spark, source, FIRST)
+    assert run() == [(2, 12)]
+    write_batch(spark, source, SECOND + THIRD)
+    assert run() == [(2, 12)]
+    assert run() == normalize(spark_rows(friends.unvisited_friends(edges, every_row(spark, FIRST + SECOND + THIRD))))
