@@ -9,9 +9,13 @@ a load and is never silently lost.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from linkstats.operators import activity, friends
 from linkstats.operators.profiles import profiles_per_country
@@ -36,9 +40,13 @@ TABLE_OF_SOURCE = {
 QUARANTINE = "quarantine"
 
 
+LOADS = "loads"
+LOADS_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("load_id", T.StringType())])
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Write rejected lines (``line_id, source, reason, line``) as a Parquet table, replacing it."""
-    rejected.select("line_id", "source", "reason", "line").write.mode("overwrite").parquet(path)
+    """Write rejected lines (``line_id, source, reason, line``) as a new Parquet table; fail if ``path`` exists."""
+    rejected.select("line_id", "source", "reason", "line").write.mode("errorifexists").parquet(path)
 
 
 def quarantine_feed_lines(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
@@ -47,29 +55,57 @@ def quarantine_feed_lines(spark: SparkSession, feed: DataFrame, path: str) -> Da
     return spark.read.parquet(path).select("line_id", "source", "reason")
 
 
+def _loads(spark: SparkSession, out_root: str) -> DataFrame:
+    try:
+        return spark.read.schema(LOADS_SCHEMA).parquet(f"{out_root}/{LOADS}")
+    except AnalysisException:
+        return spark.createDataFrame([], LOADS_SCHEMA)
+
+
+def latest_load(spark: SparkSession, out_root: str) -> str | None:
+    """The ID of the last committed load under ``out_root``; one value reaches the driver."""
+    return _loads(spark, out_root).agg(F.max_by("load_id", "seq")).first()[0]
+
+
+def ingested_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
+    """A table of the last committed load: ``profiles``, ``friendships``, ``access_log``,
+    ``key_value`` or ``quarantine``."""
+    load_id = latest_load(spark, out_root)
+    if load_id is None:
+        raise ValueError(f"no committed load under {out_root}")
+    return spark.read.parquet(f"{out_root}/{table}/load={load_id}")
+
+
 def ingest_feed_lines(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
     """Load every feed line into its typed table or the quarantine, and count per source.
 
-    Writes ``out_root/<table>`` for each source (profiles, friendships,
-    access_log, key_value) and ``out_root/quarantine``. Each table is
-    replaced, so a rerun after a stop never duplicates rows. The judged feed
-    is persisted while the tables are written, so the feed is read once.
-    Returns ``source, n_lines, n_loaded, n_rejected`` counted from the
-    written tables.
+    Each run writes ``out_root/<table>/load=<id>`` for every source's table
+    (profiles, friendships, access_log, key_value) and for the quarantine,
+    all in new folders, then commits the load ID to ``out_root/loads``.
+    :func:`ingested_table` reads the last committed load, so a rerun after a
+    stop replaces the tables readers see and never duplicates their rows; a
+    stopped run's folders are never committed, and nothing is deleted. The
+    judged feed is persisted while the tables are written, so the feed is
+    read once. Returns ``source, n_lines, n_loaded, n_rejected`` counted from
+    the written tables.
     """
+    load_id = uuid.uuid4().hex
     judged = feed.where(F.col("source").isin(*LAYOUT_BY_SOURCE)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for source, layout in LAYOUT_BY_SOURCE.items():
             typed = line_scans.parse_lines(lines_of(judged, source), layout, strict=False)
-            typed.write.mode("overwrite").parquet(f"{out_root}/{TABLE_OF_SOURCE[source]}")
-        write_quarantine(line_scans.line_rejections(judged), f"{out_root}/{QUARANTINE}")
+            typed.write.mode("errorifexists").parquet(f"{out_root}/{TABLE_OF_SOURCE[source]}/load={load_id}")
+        write_quarantine(line_scans.line_rejections(judged), f"{out_root}/{QUARANTINE}/load={load_id}")
     finally:
         judged.unpersist()
+    last = _loads(spark, out_root).agg(F.max("seq")).first()[0]
+    commit = spark.createDataFrame([(0 if last is None else last + 1, load_id)], LOADS_SCHEMA)
+    commit.write.mode("append").parquet(f"{out_root}/{LOADS}")
     loaded = [
-        spark.read.parquet(f"{out_root}/{table}").select(F.lit(source).alias("source"), F.lit(1).alias("ok"))
+        spark.read.parquet(f"{out_root}/{table}/load={load_id}").select(F.lit(source).alias("source"), F.lit(1).alias("ok"))
         for source, table in TABLE_OF_SOURCE.items()
     ]
-    rejected = spark.read.parquet(f"{out_root}/{QUARANTINE}").select("source", F.lit(0).alias("ok"))
+    rejected = spark.read.parquet(f"{out_root}/{QUARANTINE}/load={load_id}").select("source", F.lit(0).alias("ok"))
     every = loaded[0]
     for df in loaded[1:] + [rejected]:
         every = every.unionByName(df)

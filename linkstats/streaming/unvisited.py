@@ -3,8 +3,9 @@
 The access stream is reduced to each (visitor, page) pair the first time it
 appears, with Structured Streaming's stateful ``dropDuplicates`` (no
 watermark, so a late access still counts). Each micro-batch's new pairs are
-written as partition ``batch_id=<n>`` of a visited-pairs table with dynamic
-partition overwrite, so a replayed batch rewrites its own partition. A
+appended as partition ``batch_id=<n>`` of a visited-pairs table; a batch
+replayed after a crash can only append pairs already stored, which the
+anti-join ignores. A
 friendship leaves the result as soon as its first access has been stored:
 the current result is the distinct friendship pairs anti-joined with the
 visited pairs, both partitioned on the pair.
@@ -32,13 +33,7 @@ def start_visited_pairs(accesses: DataFrame, table: str, checkpoint: str, trigge
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(table)
-        )
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(table)
 
     writer = pairs.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger_once else writer

@@ -3,11 +3,12 @@
 Batches may come in any size and order. Each batch is reduced to counts per
 ``friend_id`` (a partial aggregate, so a hot friend is one row per map
 task), merged with the current table by a full outer join on ``id`` that adds
-the counts, and written as a new snapshot folder. The batch is then recorded
-in an applied-batches log; a batch already in the log is skipped, so
-re-applying a batch after a stop never changes the table. A crash between the
-snapshot write and the log entry leaves the batch unrecorded, and the rerun
-rewrites the same snapshot.
+the counts, and written as a new, uniquely named snapshot folder. The batch
+and its snapshot are then recorded in an applied-batches log; a batch already
+in the log is skipped, so re-applying a batch after a stop never changes the
+table. A crash between the snapshot write and the log entry leaves the batch
+unrecorded and its snapshot unreferenced; the rerun writes a fresh snapshot.
+Nothing written is ever deleted or overwritten.
 
 :func:`start_in_degree_upsert` drives this from a stream of friendship files,
 with the streaming batch ID as the batch identity.
@@ -15,6 +16,8 @@ with the streaming batch ID as the batch identity.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +29,13 @@ from linkstats.streaming.counts import table_stream_source
 from linkstats.sources.tables import FRIENDSHIPS_SCHEMA
 
 IN_DEGREE_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("n_friends", T.LongType())])
-APPLIED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("batch", T.StringType())])
+APPLIED_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("batch", T.StringType()),
+        T.StructField("snapshot", T.StringType()),
+    ]
+)
 
 
 def _applied(spark: SparkSession, root: str) -> DataFrame:
@@ -38,20 +47,21 @@ def _applied(spark: SparkSession, root: str) -> DataFrame:
 
 def applied_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """The applied-batches log as ``(seq, batch)`` pairs, in application order (for inspection)."""
-    return sorted((r["seq"], r["batch"]) for r in _applied(spark, root).collect())
+    return sorted((r["seq"], r["batch"]) for r in _applied(spark, root).select("seq", "batch").collect())
 
 
-def _last_seq(spark: SparkSession, root: str) -> int | None:
-    """The sequence number of the last applied batch, or None; one value reaches the driver."""
-    return _applied(spark, root).agg(F.max("seq")).first()[0]
+def _last_applied(spark: SparkSession, root: str) -> tuple[int | None, str | None]:
+    """Sequence number and snapshot folder of the last applied batch; one row reaches the driver."""
+    last = _applied(spark, root).agg(F.max_by(F.struct("seq", "snapshot"), "seq").alias("last")).first()["last"]
+    return (None, None) if last is None else (last["seq"], last["snapshot"])
 
 
 def in_degree_table(spark: SparkSession, root: str) -> DataFrame:
     """The current in-degree table: the snapshot of the last applied batch."""
-    seq = _last_seq(spark, root)
-    if seq is None:
+    _, snapshot = _last_applied(spark, root)
+    if snapshot is None:
         return spark.createDataFrame([], IN_DEGREE_SCHEMA)
-    return spark.read.schema(IN_DEGREE_SCHEMA).parquet(f"{root}/snapshots/seq={seq}")
+    return spark.read.schema(IN_DEGREE_SCHEMA).parquet(f"{root}/snapshots/{snapshot}")
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_key: str, root: str) -> bool:
@@ -61,15 +71,16 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_key: str, root: str
     """
     if _applied(spark, root).where(F.col("batch") == batch_key).limit(1).count() > 0:
         return False
-    last = _last_seq(spark, root)
+    last, _ = _last_applied(spark, root)
     seq = 0 if last is None else last + 1
+    snapshot = f"seq={seq}-{uuid.uuid4().hex}"
     current = in_degree_table(spark, root)
     counts = batch.groupBy(F.col("friend_id").alias("id")).agg(F.count(F.lit(1)).alias("_new"))
     merged = current.join(counts, "id", "full").select(
         "id", (F.coalesce("n_friends", F.lit(0)) + F.coalesce("_new", F.lit(0))).cast("bigint").alias("n_friends")
     )
-    merged.write.mode("overwrite").parquet(f"{root}/snapshots/seq={seq}")
-    entry = spark.createDataFrame([(seq, batch_key)], APPLIED_SCHEMA)
+    merged.write.mode("errorifexists").parquet(f"{root}/snapshots/{snapshot}")
+    entry = spark.createDataFrame([(seq, batch_key, snapshot)], APPLIED_SCHEMA)
     entry.write.mode("append").parquet(f"{root}/applied")
     return True
 

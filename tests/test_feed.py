@@ -20,10 +20,11 @@ def test_ingest_counts_and_rerun(spark, sf001, tmp_path):
     for source, n_lines, n_loaded, n_rejected in first:
         assert n_lines == n_loaded + n_rejected
         assert n_lines == raw.where(F.col("source") == source).count()
-    loaded = spark.read.parquet(f"{out}/profiles")
+    assert spark.read.parquet(f"{out}/loads").count() == 2
+    loaded = feed_jobs.ingested_table(spark, out, "profiles")
     expected = scans.scan_profile_lines(scans.lines_of(raw, scans.PROFILE_SOURCE), strict=False)
     assert normalize(spark_rows(loaded)) == normalize(spark_rows(expected))
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = feed_jobs.ingested_table(spark, out, "quarantine")
     assert quarantine.columns == ["line_id", "source", "reason", "line"]
     text = {r[0]: r[1] for r in spark_rows(raw.select("line_id", "line"))}
     assert all(text[i] == line for i, line in spark_rows(quarantine.select("line_id", "line")))

@@ -74,7 +74,6 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     once = normalize(spark_rows(counts.page_access_counts_table(spark, table)))
     write(changes, 0)
     assert normalize(spark_rows(counts.page_access_counts_table(spark, table))) == once
-    assert len(spark_rows(spark.read.parquet(table))) == len(once)
 
 
 EDGES = [
