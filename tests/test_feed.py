@@ -50,3 +50,15 @@ def test_friend_counts_chained_through_text(spark, sf001, tmp_path):
     direct = friends.friend_counts(edges, last_name.select("id", "name"))
     assert normalize(got) == normalize(spark_rows(direct))
     assert len({r[0] for r in got}) == len(got)
+
+
+def test_ingest_with_missing_sources(spark, tmp_path):
+    # Made-up feed with profile lines only, one of them malformed.
+    raw = spark.createDataFrame(
+        [(1, "myPage.csv", "1,Ada,British   ,44,Chess"), (2, "myPage.csv", "x,Ben,French    ,33,Rowing")],
+        "line_id BIGINT, source STRING, line STRING",
+    )
+    out = str(tmp_path / "loaded")
+    assert spark_rows(feed_jobs.ingest_feed_lines(spark, raw, out)) == [("myPage.csv", 2, 1, 1)]
+    assert feed_jobs.ingested_table(spark, out, "friendships").count() == 0
+    assert spark_rows(feed_jobs.ingested_table(spark, out, "quarantine").select("line_id", "reason")) == [(2, "bad_integer")]
