@@ -1,7 +1,9 @@
 """The eight task reports as ``key, value`` text, and the jobs that write them.
 
-Each ``*_lines`` function turns typed inputs into the report's rows; each
-row becomes one ``key<TAB>value`` line. :func:`write_report` writes the lines
+:data:`LINE_FORMATS` states every report's line format as text;
+:func:`render` fills one in from a typed result, and each ``*_lines``
+function runs an analysis and renders it. Each row becomes one
+``key<TAB>value`` line. :func:`write_report` writes the lines
 with Spark's text writer (the CSV writer would trim padding and escape
 quotes) and refuses an existing output folder. :func:`run_report` is the
 end-to-end job: inputs given as DataFrames, tables, Parquet or headerless
@@ -25,8 +27,6 @@ from linkstats.operators import profiles as profile_ops
 from linkstats.operators.profiles import DEFAULT_NATIONALITY
 from linkstats.sources.tables import Input, load_input
 
-TASKS = ("a", "b", "c", "d", "e", "f", "g", "h")
-
 # Which inputs each report reads.
 REPORT_INPUTS = {
     "british_users": ("profiles",),
