@@ -281,13 +281,16 @@ def all_task_reports(
 
     Each input is read once: its reduction (see :func:`reduce_inputs`) is
     persisted and shared by every task that needs it, and one write with
-    ``partitionBy("task")`` produces all eight folders. Fails before writing
-    if ``out_root`` exists. Returns ``task, key, value`` as written.
+    ``partitionBy("task")`` produces all eight folders. The reductions can be
+    nearly as large as the inputs, so they are kept on executor disk, not in
+    execution memory; a lost block is recomputed from its lineage. Fails
+    before writing if ``out_root`` exists. Returns ``task, key, value`` as
+    written.
     """
     profiles = load_input(spark, "profiles", inputs["profiles"], fmt)
     friendships = load_input(spark, "friendships", inputs["friendships"], fmt)
     access_log = load_input(spark, "access_log", inputs["access_log"], fmt)
-    reduced = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in reduce_inputs(profiles, friendships, access_log)]
+    reduced = [df.persist(StorageLevel.DISK_ONLY) for df in reduce_inputs(profiles, friendships, access_log)]
     try:
         lines = task_report_lines(*reduced)
         text = lines.select("task", F.concat(text_or_empty("key"), F.lit("\t"), text_or_empty("value")).alias("value"))
