@@ -128,19 +128,36 @@ def union_interactions(friendships: DataFrame, access_log: DataFrame) -> DataFra
     return edges.unionByName(visits)
 
 
-def pair_visit_flags(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
-    """Each (person, other) pair seen in either table, with whether any access exists.
-
-    Both sides reduce to their distinct pairs in the partial aggregate, so
-    repeated rows collapse map-side before the shuffle on the pair.
+def pair_flags(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+    """Each (person, other) pair seen in either table: is it a listed friendship, was it accessed.
+
+    Friendship rows and access rows are tagged and unioned, then reduced by
+    one partial + final aggregate on the pair: repeats collapse map-side,
+    the only shuffle is on the pair (a hot person or page spreads over all
+    their pairs), and no join is needed. Columns ``person_id, other_id,
+    listed, visited``.
     """
+    edges = friendships.select(
+        "person_id", F.col("friend_id").alias("other_id"), F.lit(True).alias("_listed"), F.lit(False).alias("_visited")
+    )
+    visits = access_log.select(
+        F.col("by_who").alias("person_id"),
+        F.col("what_page").alias("other_id"),
+        F.lit(False).alias("_listed"),
+        F.lit(True).alias("_visited"),
+    )
     return (
-        union_interactions(friendships, access_log)
+        edges.unionByName(visits)
         .groupBy("person_id", "other_id")
-        .agg(F.bool_or(F.col("kind") == F.lit("access")).alias("visited"))
+        .agg(F.bool_or("_listed").alias("listed"), F.bool_or("_visited").alias("visited"))
     )
 
 
+def pair_visit_flags(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+    """Each (person, other) pair seen in either table, with whether any access exists."""
+    return pair_flags(friendships, access_log).select("person_id", "other_id", "visited")
+
+
 def friend_counts(friendships: DataFrame, profiles: DataFrame, weight: str | None = None) -> DataFrame:
     """In-degree with names for every profile and every listed friend.
 
@@ -172,18 +189,14 @@ def friend_pairs(friendships: DataFrame, unique_pairs: bool = False) -> DataFram
     return pairs if unique_pairs else pairs.distinct()
 
 
-def unvisited_friends(friendships: DataFrame, access_log: DataFrame, unique_pairs: bool = False) -> DataFrame:
+def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """Distinct directed friendships whose friend's page the person never opened.
 
-    Both sides become distinct pairs, hash-partitioned on the pair, and the
-    anti-join reuses that partitioning: a hot person or page spreads over many
-    pairs instead of forming one heavy key. ``unique_pairs`` declares both
-    inputs already hold each pair once (pre-aggregated), which skips the
-    de-duplication.
+    The listed pairs of :func:`pair_flags` without any access: one aggregate
+    on the pair instead of two de-duplications and an anti-join.
     """
-    return friend_pairs(friendships, unique_pairs).join(
-        visited_pairs(access_log, unique_pairs), ["person_id", "friend_id"], "left_anti"
-    )
+    flags = pair_flags(friendships, access_log)
+    return flags.where(F.col("listed") & ~F.col("visited")).select("person_id", F.col("other_id").alias("friend_id"))
 
 
 def above_average_people(friendships: DataFrame, profiles: DataFrame, weight: str | None = None) -> DataFrame:
@@ -216,16 +229,13 @@ def above_reciprocal_named(friendships: DataFrame, profiles: DataFrame, weight:
 def friend_visit_coverage(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """Per person: distinct listed friends, how many of their pages were opened, and the share.
 
-    Distinct friendship pairs are left-joined to distinct visited pairs on
-    the pair (both sides already partitioned on it), then counted per person
-    with a partial aggregate.
+    The listed pairs of :func:`pair_flags`, counted per person with a partial
+    aggregate: two shuffles in all, on the pair and then on the person.
     """
-    flagged = friend_pairs(friendships).join(
-        visited_pairs(access_log).withColumn("_visited", F.lit(1)), ["person_id", "friend_id"], "left"
-    )
-    counts = flagged.groupBy("person_id").agg(
+    listed = pair_flags(friendships, access_log).where(F.col("listed"))
+    counts = listed.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("n_friends"),
-        F.count("_visited").alias("n_visited"),
+        F.count(F.when(F.col("visited"), F.lit(1))).alias("n_visited"),
     )
     return counts.select(
         "person_id",

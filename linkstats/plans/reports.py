@@ -147,9 +147,9 @@ def repeat_visitors_lines(access_log: DataFrame, weight=None, unique_pairs: bool
     return render(activity.repeat_visitors(access_log, weight, unique_pairs), "repeat_visitors")
 
 
-def unvisited_friends_lines(friendships: DataFrame, access_log: DataFrame, unique_pairs: bool = False) -> DataFrame:
+def unvisited_friends_lines(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """Task f: each listed friend whose page the person never opened."""
-    return render(friends.unvisited_friends(friendships, access_log, unique_pairs), "unvisited_friends")
+    return render(friends.unvisited_friends(friendships, access_log), "unvisited_friends")
 
 
 def inactive_users_lines(access_log: DataFrame, now: int = DEFAULT_NOW, days: int = DEFAULT_IDLE_DAYS) -> DataFrame:
@@ -263,7 +263,7 @@ def task_report_lines(people: DataFrame, edges: DataFrame, visits: DataFrame) ->
         "c": country_counts_lines(people),
         "d": friend_counts_lines(edges, people, weight="n"),
         "e": repeat_visitors_lines(visits, weight="n", unique_pairs=True),
-        "f": unvisited_friends_lines(edges, visits, unique_pairs=True),
+        "f": unvisited_friends_lines(edges, visits),
         "g": inactive_users_lines(visits),
         "h": above_average_lines(edges, people, weight="n"),
     }

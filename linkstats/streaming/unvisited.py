@@ -7,8 +7,8 @@ appended as partition ``batch_id=<n>`` of a visited-pairs table; a batch
 replayed after a crash can only append pairs already stored, which the
 anti-join ignores. A
 friendship leaves the result as soon as its first access has been stored:
-the current result is the distinct friendship pairs anti-joined with the
-visited pairs, both partitioned on the pair.
+the current result is :func:`linkstats.operators.friends.unvisited_friends`
+over the friendships and the stored pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from linkstats.operators.friends import friend_pairs
+from linkstats.operators.friends import unvisited_friends
 from linkstats.plans.folder import read_friendships
 from linkstats.session import new_folder
 from linkstats.streaming.counts import BATCH, read_access_stream, table_stream_source
@@ -46,10 +46,11 @@ def unvisited_friends_now(spark: SparkSession, friendships: DataFrame, table: st
     Before the first micro-batch has stored anything, every pair is unvisited.
     """
     try:
-        visited = spark.read.parquet(table).select(*PAIR)
+        visited = spark.read.parquet(table)
     except AnalysisException:
-        return friend_pairs(friendships)
-    return friend_pairs(friendships).join(visited, PAIR, "left_anti")
+        visited = friendships.limit(0)
+    accesses = visited.select(F.col("person_id").alias("by_who"), F.col("friend_id").alias("what_page"))
+    return unvisited_friends(friendships, accesses)
 
 
 def streaming_unvisited_friends_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,7 +166,9 @@ def test_large_plans_scan_each_table_once(spark, sf0001, capsys, large_table_pla
 
 def test_large_plans_keep_pair_partitioning(spark, sf0001, capsys, large_table_planning):
     plan = simple_plan(folder.unvisited_friends(spark, sf0001), capsys)
-    assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    plan = simple_plan(folder.friend_visit_coverage(spark, sf0001), capsys)
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
     plan = simple_plan(folder.friend_counts(spark, sf0001), capsys)
     assert plan.count("Exchange hashpartitioning") == 2
 
