@@ -267,3 +267,18 @@ def test_command_line_report(spark, golden_dir):
     assert sorted(read_written_lines(out)) == sorted(REPORT_LINES["inactive_users"])
     with pytest.raises(SystemExit):
         main(["report", "top_pages", "--access-log", golden_dir["access_log"], "--format", "csv", "--out", out + "x"])
+
+
+def test_command_line_all_tasks_and_ingest(spark, golden_dir, sf0001):
+    from linkstats.__main__ import main
+    from linkstats.plans import feed
+
+    out = os.path.join(golden_dir["root"], "cli-all")
+    args = ["all-tasks", "--format", "csv", "--out", out]
+    for kind in ("profiles", "friendships", "access_log"):
+        args += [f"--{kind.replace('_', '-')}", golden_dir[kind]]
+    main(args)
+    assert sorted(read_written_lines(os.path.join(out, "task=g"))) == sorted(REPORT_LINES["inactive_users"])
+    loaded = os.path.join(golden_dir["root"], "cli-ingest")
+    main(["ingest", "--feed", os.path.join(sf0001, "feed_lines.parquet"), "--out", loaded])
+    assert feed.ingested_table(spark, loaded, "profiles").count() > 0
