@@ -138,3 +138,10 @@ def test_unvisited_friends_shrink_as_accesses_arrive(spark, tmp_path):
     write_batch(spark, source, SECOND + THIRD)
     assert run() == [(2, 12)]
     assert run() == normalize(spark_rows(friends.unvisited_friends(edges, every_row(spark, FIRST + SECOND + THIRD))))
+
+
+def test_tables_before_any_batch_are_empty(spark, tmp_path):
+    missing = str(tmp_path / "never-written")
+    assert counts.page_access_counts_table(spark, missing).columns == ["page_id", "n_accesses"]
+    assert counts.last_access_table(spark, missing).count() == 0
+    assert counts.inactive_users_table(spark, missing).count() == 0
