@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from linkstats.operators import activity, friends
 from linkstats.operators.profiles import profiles_per_country
@@ -29,6 +28,7 @@ from linkstats.sources.lines import (
     PROFILE_SOURCE,
     lines_of,
 )
+from linkstats.sources.tables import read_written_table
 
 # Folder name of the typed table loaded from each source.
 TABLE_OF_SOURCE = {
@@ -56,10 +56,7 @@ def quarantine_feed_lines(spark: SparkSession, feed: DataFrame, path: str) -> Da
 
 
 def _loads(spark: SparkSession, out_root: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOADS_SCHEMA).parquet(f"{out_root}/{LOADS}")
-    except AnalysisException:
-        return spark.createDataFrame([], LOADS_SCHEMA)
+    return read_written_table(spark, f"{out_root}/{LOADS}", LOADS_SCHEMA)
 
 
 def latest_load(spark: SparkSession, out_root: str) -> str | None:

@@ -24,6 +24,7 @@ from linkstats.sources.tables import (
     load_friendships,
     load_input,
     load_profiles,
+    read_written_table,
     scan_access_log,
     scan_friendships,
     scan_key_value,
@@ -49,6 +50,7 @@ __all__ = [
     "load_profiles",
     "parse_lines",
     "read_lines",
+    "read_written_table",
     "scan_access_lines",
     "scan_access_log",
     "scan_friendship_lines",

@@ -8,6 +8,7 @@ on columnar storage where Parquet pushes filters and prunes columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -126,3 +127,27 @@ def scan_mixed_records(
     if rule == "int_field":
         return classify_lines_by_int_field(lines, strict)
     raise ValueError(f"unknown rule {rule!r}; use delimiter or int_field")
+
+
+# Read errors meaning nothing has been written at a path yet: the folder is
+# missing, or it exists but holds no data files.
+NOT_WRITTEN_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_written_table(
+    spark: SparkSession, path: str, schema: T.StructType | str, apply_schema: bool = True
+) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table of ``schema`` if nothing is written there yet.
+
+    With ``apply_schema`` the files are read with ``schema``; otherwise with
+    the schema they carry (for tables holding more columns than ``schema``
+    names). Any other read error is raised.
+    """
+    try:
+        if apply_schema:
+            return spark.read.schema(schema).parquet(path)
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in NOT_WRITTEN_YET:
+            raise
+        return spark.createDataFrame([], schema)

@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from linkstats.operators.friends import unvisited_friends
 from linkstats.plans.folder import read_friendships
 from linkstats.session import new_folder
+from linkstats.sources.tables import read_written_table
 from linkstats.streaming.counts import BATCH, read_access_stream, table_stream_source
 
 PAIR = ["person_id", "friend_id"]
@@ -45,10 +45,7 @@ def unvisited_friends_now(spark: SparkSession, friendships: DataFrame, table: st
 
     Before the first micro-batch has stored anything, every pair is unvisited.
     """
-    try:
-        visited = spark.read.parquet(table)
-    except AnalysisException:
-        visited = friendships.limit(0)
+    visited = read_written_table(spark, table, friendships.select(*PAIR).schema, apply_schema=False)
     accesses = visited.select(F.col("person_id").alias("by_who"), F.col("friend_id").alias("what_page"))
     return unvisited_friends(friendships, accesses)
 

@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from linkstats.session import new_folder
 from linkstats.streaming.counts import table_stream_source
-from linkstats.sources.tables import FRIENDSHIPS_SCHEMA
+from linkstats.sources.tables import FRIENDSHIPS_SCHEMA, read_written_table
 
 IN_DEGREE_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("n_friends", T.LongType())])
 APPLIED_SCHEMA = T.StructType(
@@ -39,10 +38,7 @@ APPLIED_SCHEMA = T.StructType(
 
 
 def _applied(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(APPLIED_SCHEMA).parquet(f"{root}/applied")
-    except AnalysisException:
-        return spark.createDataFrame([], APPLIED_SCHEMA)
+    return read_written_table(spark, f"{root}/applied", APPLIED_SCHEMA)
 
 
 def applied_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from conftest import normalize, spark_rows
 from linkstats.operators import activity, friends
-from linkstats.sources.tables import ACCESS_LOG_SCHEMA, FRIENDSHIPS_SCHEMA
+from linkstats.sources.tables import ACCESS_LOG_SCHEMA, FRIENDSHIPS_SCHEMA, read_written_table
 from linkstats.streaming import counts, upsert
 
 # Made-up accesses in arrival order: a duplicate delivery, a late row with an
@@ -145,3 +147,18 @@ def test_tables_before_any_batch_are_empty(spark, tmp_path):
     assert counts.page_access_counts_table(spark, missing).columns == ["page_id", "n_accesses"]
     assert counts.last_access_table(spark, missing).count() == 0
     assert counts.inactive_users_table(spark, missing).count() == 0
+    empty_folder = tmp_path / "empty"
+    empty_folder.mkdir()
+    assert counts.page_access_counts_table(spark, str(empty_folder)).count() == 0
+
+
+def test_unreadable_table_is_an_error(spark, tmp_path):
+    # Made up for the test: a file that is not Parquet where a table is expected.
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "part-0.parquet").write_text("not parquet")
+    with pytest.raises(Exception):
+        read_written_table(spark, str(bad), "page_id BIGINT, n_accesses BIGINT", apply_schema=False).count()
+    written = tmp_path / "written"
+    spark.createDataFrame([(1, 2)], "page_id BIGINT, n_accesses BIGINT").write.parquet(str(written))
+    assert spark_rows(read_written_table(spark, str(written), "page_id BIGINT, n_accesses BIGINT")) == [(1, 2)]
