@@ -78,6 +78,59 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert normalize(spark_rows(counts.page_access_counts_table(spark, table))) == once
 
 
+def test_compaction_keeps_current_rows(spark, tmp_path):
+    source = str(tmp_path / "source")
+    root = str(tmp_path / "state")
+    jobs = {
+        "pages": (counts.start_page_access_counts, counts.page_access_counts_table, counts.compact_page_access_counts,
+                  activity.page_access_counts),
+        "idle": (counts.start_inactive_users, counts.inactive_users_table, counts.compact_inactive_users,
+                 activity.inactive_users),
+    }
+
+    def run_all():
+        for name, (start, _, _, _) in jobs.items():
+            stream = counts.read_access_stream(spark, source, max_files_per_trigger=1)
+            start(stream, f"{root}/{name}/table", f"{root}/{name}/checkpoint").awaitTermination()
+
+    write_batch(spark, source, FIRST)
+    write_batch(spark, source, SECOND)
+    run_all()
+    for name, (_, read, compact, batch_op) in jobs.items():
+        table = f"{root}/{name}/table"
+        before = normalize(spark_rows(read(spark, table)))
+        assert compact(spark, table) == 1
+        assert compact(spark, table) == 1
+        assert spark.read.parquet(f"{table}/{counts.COMPACTED}/log").count() == 1
+        assert normalize(spark_rows(read(spark, table))) == before, name
+    write_batch(spark, source, THIRD)
+    run_all()
+    everything = every_row(spark, FIRST + SECOND + THIRD)
+    for name, (_, read, compact, batch_op) in jobs.items():
+        table = f"{root}/{name}/table"
+        expected = normalize(spark_rows(batch_op(everything)))
+        assert normalize(spark_rows(read(spark, table))) == expected, name
+        plan = read(spark, table)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id#" in plan, name
+        assert compact(spark, table) == 2
+        assert normalize(spark_rows(read(spark, table))) == expected, name
+    # Visitor 3 left the idle set in the batch after the first snapshot.
+    assert 3 not in dict(spark_rows(counts.inactive_users_table(spark, f"{root}/idle/table")))
+
+
+def test_replay_after_compaction_changes_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write = counts._change_writer(table)
+    first = counts.page_count_changes(every_row(spark, FIRST))
+    write(first, 0)
+    counts.compact_page_access_counts(spark, table)
+    write(counts.page_count_changes(every_row(spark, FIRST + SECOND)), 1)
+    once = normalize(spark_rows(counts.page_access_counts_table(spark, table)))
+    write(first, 0)
+    assert normalize(spark_rows(counts.page_access_counts_table(spark, table))) == once
+    assert once == normalize(spark_rows(activity.page_access_counts(every_row(spark, FIRST + SECOND))))
+
+
 EDGES = [
     ("1", 1, 2, "school"),
     ("2", 1, 3, "work"),
