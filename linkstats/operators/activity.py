@@ -157,8 +157,9 @@ def top_pages(access_log: DataFrame, k: int = DEFAULT_TOP_K, weight: str | None
 def owners_of(profiles: DataFrame, ids: DataFrame, id_col: str = "page_id") -> DataFrame:
     """The profiles whose ``id`` is among a small ``ids`` table, via a broadcast semi-join.
 
-    ``ids`` must be bounded (a top-k result); profile IDs are unique, so the
-    output has at most as many rows as ``ids``.
+    ``ids`` must be bounded (a top-k result); only its IDs are broadcast. The
+    output keeps every matching profile row, so it has at most as many rows
+    as ``ids`` when profile IDs are unique, and more when an ID repeats.
     """
     keys = F.broadcast(ids.select(F.col(id_col).alias("_owner_id")))
     return profiles.join(keys, profiles["id"] == keys["_owner_id"], "left_semi")
@@ -169,12 +170,15 @@ def top_pages_with_profile(
 ) -> DataFrame:
     """The top ``k`` pages with their owner's name and nationality; the count is dropped.
 
-    The ranking runs first. The few owners are cut out of ``profiles`` with a
-    broadcast semi-join and broadcast back into a left join, so a page with no
-    profile keeps null fields and ``profiles`` is never shuffled.
+    The ranking runs first. The owners are cut out of ``profiles`` with a
+    broadcast semi-join against the ``k`` page IDs, so only matching rows
+    leave the scan, and meet the pages in a left join, so a page with no
+    profile keeps null fields. Adaptive execution broadcasts the owners when
+    their measured size allows (at most ``k`` rows with unique profile IDs);
+    a profile ID repeated very often makes it a shuffle join of those rows.
     """
     top = top_pages(access_log, k, weight)
-    owners = F.broadcast(owners_of(profiles, top).select(F.col("id").alias("owner_id"), "name", "nationality"))
+    owners = owners_of(profiles, top).select(F.col("id").alias("owner_id"), "name", "nationality")
     return top.join(owners, F.col("page_id") == F.col("owner_id"), "left").select("page_id", "name", "nationality")
 
 
@@ -213,7 +217,7 @@ def top_profiles_with_counts(
         .orderBy(F.desc("n_accesses"), F.asc("page_id"))
         .limit(k)
     )
-    owners = F.broadcast(owners_of(profiles, ranked).select(F.col("id").alias("owner_id"), "name", "nationality"))
+    owners = owners_of(profiles, ranked).select(F.col("id").alias("owner_id"), "name", "nationality")
     flag = [F.col("owner_id").isNotNull().alias("has_profile")] if with_owner_flag else []
     return ranked.join(owners, F.col("page_id") == F.col("owner_id"), "left").select(
         "page_id", "name", "nationality", "n_accesses", *flag

@@ -180,7 +180,43 @@ def test_large_plans_rank_without_big_joins(spark, sf0001, capsys, large_table_p
         df = getattr(folder, name)(spark, sf0001)
         df.collect()
         final = simple_plan(df, capsys).split("== Initial Plan ==")[0]
-        assert "SortMergeJoin" not in final and "FullOuter" not in final, name
-        # The page counts are shuffled once; the owner lookup reuses that shuffle.
-        assert len(re.findall(r"[-:] Exchange hashpartitioning", final)) == 1, name
-        assert scans_of(final, "access_log") == 1, name
+        assert "FullOuter" not in final, name
+        # The page counts are shuffled once and the ranked IDs reuse that shuffle.
+        assert "ReusedExchange" in final and scans_of(final, "access_log") == 1, name
+        # The only broadcast holds the k ranked IDs; it cuts the profiles down in
+        # the scan's task, so the owner lookup shuffles only matching rows.
+        assert final.count("BroadcastExchange") == 1 and "LeftSemi" in final, name
+        assert len(re.findall(r"[-:] Exchange hashpartitioning", final)) == 3, name
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10485760", "-1"])
+def test_repeated_owner_id_keeps_every_profile_row(spark, broadcast_limit):
+    # Made-up tables: profile 7 appears 40 times, page 99 has no profile.
+    profiles = spark.createDataFrame(
+        [(7, f"name{i}", "French    ", 1, "chess") for i in range(40)]
+        + [(i, f"p{i}", "Irish     ", 2, "golf") for i in range(1, 6)],
+        "id BIGINT, name STRING, nationality STRING, country_code INT, hobby STRING",
+    )
+    pages = [7] * 10 + [99] * 3 + [1] * 3 + [2] * 2 + [3]
+    access_log = spark.createDataFrame(
+        [(str(i), 1000 + i, page, "1", i) for i, page in enumerate(pages)],
+        "access_id STRING, by_who BIGINT, what_page BIGINT, access_type STRING, access_time BIGINT",
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        got = spark_rows(activity.top_pages_with_profile(access_log, profiles, k=3))
+        counted = spark_rows(activity.top_profiles_with_counts(access_log, profiles, k=3))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Brute force: top 3 pages by count, ties to the lower ID, then every matching profile row.
+    counts = {page: pages.count(page) for page in set(pages)}
+    top = sorted(counts, key=lambda page: (-counts[page], page))[:3]
+    rows = [tuple(r) for r in profiles.collect()]
+    expected = []
+    for page in top:
+        owners = [(r[1], r[2]) for r in rows if r[0] == page] or [(None, None)]
+        expected += [(page, name, nationality) for name, nationality in owners]
+    assert normalize(got) == normalize(expected)
+    assert len(got) == 40 + 1 + 1
+    assert normalize([r[:3] for r in counted]) == normalize(expected)
