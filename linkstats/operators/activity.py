@@ -3,8 +3,8 @@
 Every aggregate here is a partial + final hash aggregate, so a hot page or a
 crawler that makes a large share of all accesses becomes one partial row per
 map task before the shuffle, never a skewed reduce group. Top-k queries keep
-a bounded heap per partition (``TakeOrderedAndProject``) and only meet other
-tables through broadcasts of at most a few times k rows.
+a bounded heap per partition (``TakeOrderedAndProject``); only their k IDs
+are broadcast to meet other tables.
 """
 
 from __future__ import annotations
