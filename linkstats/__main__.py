@@ -1,4 +1,4 @@
-"""Command line: run a report, all eight tasks, or a feed ingest on Spark.
+"""Command line: run a report, all eight tasks, a feed ingest, or a streaming-table compaction on Spark.
 
 Examples::
 
@@ -7,6 +7,7 @@ Examples::
     python -m linkstats all-tasks --profiles p.parquet --friendships f.parquet \\
         --access-log a.parquet --out out/tasks
     python -m linkstats ingest --feed feed_lines.parquet --out loaded/
+    python -m linkstats compact page_counts --table state/page_counts/table
 
 The output folder must not exist (reports and all-tasks) so that an earlier
 result is never overwritten.
@@ -19,6 +20,14 @@ import argparse
 from pyspark.sql import SparkSession
 
 from linkstats.plans import feed, reports
+from linkstats.streaming import counts
+
+# Compaction of each streaming change table, by the name used on the command line.
+COMPACTIONS = {
+    "page_counts": counts.compact_page_access_counts,
+    "last_access": counts.compact_last_access,
+    "inactive_users": counts.compact_inactive_users,
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -40,12 +49,18 @@ def _parser() -> argparse.ArgumentParser:
     i = sub.add_parser("ingest", help="load raw feed lines into typed tables and a quarantine")
     i.add_argument("--feed", required=True, help="Parquet table of line_id, source, line")
     i.add_argument("--out", required=True)
+    c = sub.add_parser("compact", help="snapshot a streaming change table so reads skip the batches it covers")
+    c.add_argument("kind", choices=sorted(COMPACTIONS))
+    c.add_argument("--table", required=True, help="the change table a streaming job writes")
     return p
 
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"linkstats-{args.command}").getOrCreate()
+    if args.command == "compact":
+        print(f"compacted up to batch {COMPACTIONS[args.kind](spark, args.table)}")
+        return
     if args.command == "ingest":
         feed.ingest_feed_lines(spark, spark.read.parquet(args.feed), args.out).show(truncate=False)
         return

@@ -131,6 +131,20 @@ def test_replay_after_compaction_changes_nothing(spark, tmp_path):
     assert once == normalize(spark_rows(activity.page_access_counts(every_row(spark, FIRST + SECOND))))
 
 
+def test_command_line_compacts_a_change_table(spark, tmp_path, capsys):
+    from linkstats.__main__ import main
+
+    table = str(tmp_path / "table")
+    write = counts._change_writer(table)
+    write(counts.last_access_changes(every_row(spark, FIRST)), 0)
+    write(counts.last_access_changes(every_row(spark, FIRST + SECOND)), 1)
+    before = normalize(spark_rows(counts.last_access_table(spark, table)))
+    main(["compact", "last_access", "--table", table])
+    assert "compacted up to batch 1" in capsys.readouterr().out
+    assert normalize(spark_rows(counts.last_access_table(spark, table))) == before
+    assert before == normalize(spark_rows(activity.last_access(every_row(spark, FIRST + SECOND))))
+
+
 EDGES = [
     ("1", 1, 2, "school"),
     ("2", 1, 3, "work"),
