@@ -37,6 +37,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def in_remainder(doc_id: str, modulus: int, remainder: int):
     """Whether crc32 of the document's id, as text, leaves ``remainder``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % modulus == remainder
@@ -54,6 +61,12 @@ def pieces(batches: Iterator[pa.RecordBatch], column: int, most: int = PIECE_BYT
             start = stop
 
 
+def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut an array of texts as :func:`pieces` does."""
+    for piece in pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"):
+        yield piece.column(0)
+
+
 def text_offsets(texts: pa.Array) -> np.ndarray:
     """Where each text begins and the last one ends, counted in the array's own bytes."""
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)

@@ -9,16 +9,15 @@ words and bytes of the original text.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm.corpus import PLAIN, each_text, pieces, plain_words, read_table
+from linkstats.llm.corpus import PLAIN, each_text, plain_words, read_table, text_pieces
 
 MOST_BENCHMARK_BYTES = 64 << 20
 
@@ -77,25 +76,35 @@ def benchmark_windows(benchmark: DataFrame, window: int = 10, most_bytes: int =
     return Windows([(row.item_id, bytes(row.text)) for row in items.collect()], window)
 
 
+def benchmark_hits(benchmark: DataFrame, window: int = 10) -> Column:
+    """Per ``text``: its words, the words inside a benchmark window, the items found, and the hits' byte ranges."""
+    windows = benchmark.sparkSession.sparkContext.broadcast(benchmark_windows(benchmark, window))
+    ranges = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
+
+    @F.arrow_udf("struct<n_words:long,n_hit:long,items:array<string>,spans:array<struct<first:long,end:long>>>")
+    def find(texts: pa.Array) -> pa.Array:
+        found = [windows.value.find(text) for piece in text_pieces(texts) for text in each_text(piece)]
+        n_words, n_hit, items, spans = zip(*found)
+        spans = [[{"first": a, "end": b} for a, b in own] for own in spans]
+        columns = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string())), pa.array(spans, ranges)]
+        return pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "items", "spans"])
+
+    return find(F.coalesce("text", F.lit("")))
+
+
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """For every document its words, the words inside a benchmark window, the items found, and the hits' byte ranges.
+    """``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``spans`` of every document, as :func:`benchmark_hits` finds them.
 
     An item of fewer than ``window`` words is one window of its own; an item or
     document that is null or has no words matches nothing. Further columns are
     ignored, and repeated documents are judged each on its own.
     """
-    windows = documents.sparkSession.sparkContext.broadcast(benchmark_windows(benchmark, window))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = windows.value.find
-        for piece in pieces(batches, "text"):
-            n_words, n_hit, items, spans = zip(*map(find, each_text(piece.column(1))))
-            spans = pa.array([[{"first": a, "end": b} for a, b in own] for own in spans], pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string())), spans], ["doc_id", "n_words", "n_hit", "items", "spans"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, f"doc_id {kind}, n_words long, n_hit long, items array<string>, spans array<struct<first:long,end:long>>")
+    return documents.select("doc_id", benchmark_hits(benchmark, window).alias("found")).select("doc_id", "found.*")
+
+
+def without_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The documents, all columns kept, that hold no benchmark text."""
+    return documents.where(benchmark_hits(benchmark, window).n_hit == 0)
 
 
 def benchmark_text_of_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm.corpus import in_remainder, pieces, read_table, text_bytes
+from linkstats.llm.corpus import in_remainder, pieces, read_table, text_bytes, text_pieces
 
 UNDETERMINED = "und"
 #: Symbols: 0 for ASCII that is no letter, 1 to 26 for letters in either case, then all bytes of non-ASCII characters.
@@ -114,47 +114,53 @@ def learn(documents: DataFrame) -> ByteContexts:
     return ByteContexts({language: (rows["code"].to_numpy(), rows["n"].to_numpy()) for language, rows in found.groupby("lang")})
 
 
-def identify(documents: DataFrame, model: ByteContexts) -> DataFrame:
-    """``lang_pred`` and its ``score``, the share of the winner when each language weighs 2 to the power of minus its bits.
+def language(model: ByteContexts, spark: SparkSession) -> Column:
+    """Per ``text``: ``lang_pred`` and its ``score``, the share of the winner when each language weighs 2 to the power of minus its bits.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when no language was learned. Of languages with equal codes the first
     by name wins.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for piece in pieces(batches, "text"):
-            texts = piece.column(1)
-            bits = model.lengths(texts) if model.languages else np.zeros((len(texts), 1))
-            best = bits.argmin(1)
+    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    def identify(texts: pa.Array) -> pa.Array:
+        model, found = shared.value, []
+        for piece in text_pieces(texts):
+            bits = model.lengths(piece) if model.languages else np.zeros((len(piece), 1))
             score = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
-            letters = np.zeros(len(texts), bool)
-            data, bounds = text_bytes(texts)
-            plain = np.concatenate([[0], np.flatnonzero((SYMBOL[data] > 0) & (SYMBOL[data] < 27))])
-            letters = np.diff(np.searchsorted(plain[1:], bounds)) > 0
+            data, bounds = text_bytes(piece)
+            plain = np.flatnonzero((SYMBOL[data] > 0) & (SYMBOL[data] < 27))
+            letters = np.diff(np.searchsorted(plain, bounds)) > 0
             for i in np.flatnonzero(~letters):
-                letters[i] = any(map(str.isalpha, texts[i].as_py()))
+                letters[i] = any(map(str.isalpha, piece[i].as_py()))
             known = letters & bool(model.languages)
-            names = [model.languages[k] if ok else UNDETERMINED for k, ok in zip(best, known)]
-            yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))], ["doc_id", "lang_pred", "score"])
+            names = [model.languages[k] if ok else UNDETERMINED for k, ok in zip(bits.argmin(1), known)]
+            found.append(pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))], ["lang_pred", "score"]))
+        return pa.concat_arrays(found)
+
+    return identify(F.coalesce("text", F.lit("")))
+
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+def training_documents(documents: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
+    """Those outside the held-out fold; a document's fold is crc32 of its ``doc_id`` as text, modulo ``folds``."""
+    return documents.where(~in_remainder("doc_id", folds, held_out))
 
 
 def predicted_languages(documents: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
-    """The language of every document, learned from those outside the held-out fold (crc32 of ``doc_id`` as text, modulo ``folds``)."""
-    found = identify(documents, learn(documents.where(~in_remainder("doc_id", folds, held_out))))
-    return found.select("doc_id", in_remainder("doc_id", folds, held_out).alias("held_out"), "lang_pred", "score")
+    """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` of every document, learned from those outside the held-out fold.
+
+    Columns other than ``doc_id``, ``text`` and ``lang`` are ignored, and
+    repeated documents are judged each on its own.
+    """
+    model = learn(training_documents(documents, folds, held_out))
+    found = language(model, documents.sparkSession).alias("found")
+    return documents.select("doc_id", in_remainder("doc_id", folds, held_out).alias("held_out"), found).select("doc_id", "held_out", "found.*")
 
 
 def in_a_language(documents: DataFrame) -> DataFrame:
-    """The documents whose text is in a language at all; those without one go."""
-    known = predicted_languages(documents).where(F.col("lang_pred") != UNDETERMINED)
-    return documents.join(known.select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents, all columns kept, whose text is in a language at all; those without a letter go."""
+    return documents.where(language(learn(training_documents(documents)), documents.sparkSession).lang_pred != UNDETERMINED)
 
 
 def languages_of_folder(spark: SparkSession, folder: str) -> DataFrame:

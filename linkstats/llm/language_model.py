@@ -19,11 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkstats.llm.corpus import in_remainder, pieces, read_table, text_bytes
+from linkstats.llm.hash_tables import HashTables, dealt, store, summed, unpacked
 from linkstats.llm.words import find_words, hash_words, mixed
 from linkstats.session import new_folder
 
@@ -68,62 +68,6 @@ def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mixed(mixed(before) + token)
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Equal ranges of the 64-bit keys, numbered upwards, so that sorted keys lie in sorted buckets."""
-    return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-
-
-def summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, with the sums of their columns."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in columns)
-
-
-def packed(column: np.ndarray, size: int) -> bytes:
-    """The low ``size`` bytes of each number, first all lowest bytes, then all next ones: sorted keys and small counts then compress well."""
-    return np.ascontiguousarray(column.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
-
-
-def unpacked(data: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(size, -1)
-    whole = np.zeros((planes.shape[1], 8), np.uint8)
-    whole[:, :size] = planes.T
-    return whole.view("<u8").ravel()
-
-
-def dealt(sort_keys: np.ndarray, buckets: int, columns: list[tuple[np.ndarray, int]]) -> Iterator[pa.RecordBatch]:
-    """A row for each bucket with the packed columns of its keys; ``sort_keys`` are in order."""
-    cuts = np.searchsorted(bucket_of(sort_keys, buckets), np.arange(buckets + 1))
-    for bucket in np.flatnonzero(np.diff(cuts)):
-        part = slice(cuts[bucket], cuts[bucket + 1])
-        yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "columns": [[packed(c[part], size) for c, size in columns]]})
-
-
-def store(folder: str, name: str, columns: dict[str, np.ndarray]) -> None:
-    """Write arrays as plain files. A repeated task writes the same files again, each under its final name only when whole."""
-    system, root = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder.removeprefix('file:')}")
-    system.create_dir(root, recursive=True)
-    for column, values in columns.items():
-        part = f"{root}/.{name}.{column}.{np.random.default_rng().integers(1 << 62)}"
-        with system.open_output_stream(part) as out:
-            out.write(np.ascontiguousarray(values).data)
-        system.move(part, f"{root}/{name}.{column}")
-
-
-def opened(folder: str, name: str, kind: str) -> np.ndarray:
-    """A stored array: mapped into memory where the folder is mounted, else read from the store."""
-    system, root = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder.removeprefix('file:')}")
-    path = f"{root}/{name}"
-    if not system.get_file_info(path).size:
-        return np.zeros(0, kind)
-    if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, kind, "r")
-    with system.open_input_file(path) as source:
-        return np.frombuffer(source.read(), kind)
-
-
 def discounts(once: int, twice: int, thrice: int, four: int) -> tuple[float, ...]:
     """What is taken from counts of 0, 1, 2 and more, by how many keys have each count.
 
@@ -171,7 +115,7 @@ def train(documents: DataFrame) -> Model:
         order = np.argsort(keys)
         first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
         before, token, counts = before[order][first], token[order][first], np.add.reduceat(counts[order], first)
-        store(folder, f"pairs-{group['bucket'][0].as_py()}", {"keys": keys[order][first], "counts": counts.astype("<u4")})
+        store(folder, f"pairs-{group['bucket'][0].as_py()}", {"keys": keys[order][first], "values": counts.astype("<u4")})
         none = np.zeros(len(token), np.uint64)
         one = none + np.uint64(1)
         as_token = (token, counts, one, none, none, none, none)
@@ -187,7 +131,7 @@ def train(documents: DataFrame) -> Model:
         rows = group["columns"].to_pylist()
         words, *sums = summed(*(np.concatenate([unpacked(row[i], 6) for row in rows]) for i in range(1 + len(WORD_COUNTS))))
         order = np.argsort(mixed(words))
-        store(folder, f"words-{group['bucket'][0].as_py()}", {"keys": mixed(words)[order], "counts": np.stack(sums, axis=1)[order].astype("<i8")})
+        store(folder, f"words-{group['bucket'][0].as_py()}", {"keys": mixed(words)[order], "values": np.stack(sums, axis=1)[order].astype("<i8")})
         tokens, befores = sums[0], sums[1]
         classes = np.bincount(np.minimum(befores, 5).astype(np.int64), minlength=6)[1:5]
         return pa.table({"found": pa.array([[int(tokens.sum()), int((tokens > 0).sum()), *map(int, classes), int((befores > 2).sum())]], pa.list_(pa.int64()))})
@@ -205,42 +149,18 @@ def train(documents: DataFrame) -> Model:
     return Model(folder, buckets, tokens, words, n_pairs, discounts(*pair_classes), discounts(once, twice, thrice, four), (once, twice, more))
 
 
-class Lookup:
-    """The stored tables of a model, opened as they are needed."""
-
-    def __init__(self, model: Model):
-        self.model, self.files = model, {}
-
-    def rows(self, table: str, keys: np.ndarray, kind: str, width: int = 1) -> np.ndarray:
-        """The counts stored for each key, zeros for keys that the corpus lacks."""
-        distinct, back = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(distinct), width), kind)
-        cuts = np.searchsorted(bucket_of(distinct, self.model.buckets), np.arange(self.model.buckets + 1))
-        for bucket in np.flatnonzero(np.diff(cuts)):
-            name = f"{table}-{bucket}"
-            if name not in self.files:
-                self.files[name] = opened(self.model.folder, f"{name}.keys", "<u8"), opened(self.model.folder, f"{name}.counts", kind).reshape(-1, width)
-            stored, counts = self.files[name]
-            part = slice(cuts[bucket], cuts[bucket + 1])
-            at = np.minimum(np.searchsorted(stored, distinct[part]), len(stored) - 1)
-            if len(stored):
-                found[part] = counts[at] * (stored[at] == distinct[part])[:, None]
-        return found[back]
-
-
-def token_scores(lookup: Lookup, token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def token_scores(model: Model, tables: HashTables, token: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each token occurs in the corpus, and the model's probability of it after the one before.
 
     Words that the corpus lacks share the probability of one further word.
     """
-    model = lookup.model
-    count, befores = lookup.rows("words", mixed(token), "<i8", len(WORD_COUNTS))[:, :2].T
+    count, befores = tables.rows("words", mixed(token), "<i8", len(WORD_COUNTS))[:, :2].T
     spread = sum(d * n for d, n in zip(model.word_discounts[1:], model.word_classes))
     taken = np.array(model.word_discounts)[np.minimum(befores, 3)]
     after_any = (befores - taken + spread / (model.words + 1)) / max(1, model.pairs) if model.pairs else np.ones(len(token))
-    context = lookup.rows("words", mixed(before), "<i8", len(WORD_COUNTS))
+    context = tables.rows("words", mixed(before), "<i8", len(WORD_COUNTS))
     total = context[:, 2]
-    pair = lookup.rows("pairs", pair_keys(before, token), "<u4")[:, 0].astype(np.int64)
+    pair = tables.rows("pairs", pair_keys(before, token), "<u4")[:, 0].astype(np.int64)
     taken = np.array(model.pair_discounts)[np.minimum(pair, 3)]
     left = context[:, 3:] @ np.array(model.pair_discounts[1:])
     return count, np.where(total > 0, (pair - taken + left * after_any) / np.maximum(total, 1), after_any)
@@ -253,10 +173,10 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = Lookup(model)
+        tables = HashTables(model.folder, model.buckets)
         for piece in pieces(batches, "text"):
             token, before, owner = tokens_of(piece.column(1))
-            count, chance = token_scores(lookup, token, before)
+            count, chance = token_scores(model, tables, token, before)
             total = lambda x: np.bincount(owner, x, piece.num_rows)
             base = np.log10((count + 1) / (model.tokens + model.words + 1))
             columns = [piece.column(0), *map(pa.array, (total(None), total(count > 0).astype(np.int64), total(base), total(np.log10(chance))))]

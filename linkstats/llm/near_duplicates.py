@@ -97,9 +97,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
 
 
 def first_of_each_group(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents without near copies of an earlier one: from each group the smallest ``doc_id`` stays."""
+    """The documents, all columns kept, without near copies of an earlier one: from each group the smallest ``doc_id`` stays.
+
+    Rows that repeat an id count as one document and stay or go together;
+    documents with a null id stay.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    return documents.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return documents.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
 
 
 def near_duplicates_of_folder(spark: SparkSession, folder: str) -> DataFrame:
