@@ -42,7 +42,10 @@ WINDOW = 100
 PART = 32
 PARTS = WINDOW - PART + 1
 LONGEST = 64
-MANY_STRETCHES = 50_000
+#: Minima of neighbours this far apart, one after another, give those of PARTS neighbours.
+STEPS = (1, 2, 4, 8, 16, 32, PARTS - 64)
+MANY_STRETCHES = 10_000
+SORTED_BYTES = 256 << 10
 BYTE = mixed(np.arange(1, 257))
 FACTORS = mixed(np.arange(300, 310)) | np.uint64(1)
 
@@ -78,8 +81,9 @@ class Windows:
             inside[ends[(ends >= 0) & (ends < len(inside))]] = False
         starts = bounds[:-1][np.diff(bounds) >= WINDOW]
         smallest = self.part
-        for step in (1, 2, 4, 8, 16, 32, PARTS - 64):
+        for step in STEPS:
             smallest = np.minimum(smallest[:-step], smallest[step:])
+        self.smallest = smallest
         change = np.ones(len(inside), bool)
         change[1:-1] = smallest[1:] != smallest[:-1]
         change[1:] |= inside[1:] != inside[:-1]
@@ -109,15 +113,22 @@ class Windows:
         return Stretches(*(np.concatenate([getattr(x, name) for x in (few, single)]) for name in ("first", "windows", "key", "content")))
 
     def anchors(self, some: Stretches) -> tuple[np.ndarray, np.ndarray]:
-        """Where in each stretch the part with its key begins, and whether it occurs there again."""
-        offset, found = np.zeros(len(some.first), np.int64), np.zeros(len(some.first), np.int64)
-        key = some.key if not len(some.first) else np.minimum.reduce([self.part[some.first + k] for k in range(PARTS)])
-        for k in range(PARTS + LONGEST - 1):
-            at = np.minimum(some.first + k, len(self.part) - 1)
-            hit = (self.part[at] == key) & (k < some.windows + PARTS - 1)
-            offset[hit & (found == 0)] = k
-            found += hit
-        return offset, found > 1
+        """Where in each stretch the part with its key begins, and whether it occurs there again.
+
+        Only parts that are the smallest of some window come into question: those
+        that no window around them falls short of.
+        """
+        size = len(self.smallest)
+        highest = np.concatenate([np.zeros(PARTS - 1, np.uint64), self.smallest, np.zeros(PARTS - 1, np.uint64)])
+        for step in STEPS:
+            highest = np.maximum(highest[:-step], highest[step:])
+        places = np.flatnonzero(self.part[: size + PARTS - 1] == highest[: size + PARTS - 1])
+        keys, number = np.unique(self.part[places], return_inverse=True)
+        entries = np.sort((number << 32) + places)
+        wanted = np.searchsorted(keys, some.key) << 32
+        at = np.searchsorted(entries, wanted + some.first)
+        following = np.append(entries, np.iinfo(np.int64).max)[at + 1]
+        return entries[at] - wanted - some.first, following <= wanted + some.first + some.windows + PARTS - 2
 
 
 def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Windows | None]]:
@@ -165,7 +176,11 @@ def equal_windows(texts: list[bytes]) -> np.ndarray:
 
 
 def earlier_windows(key: np.ndarray, again: np.ndarray, windows: np.ndarray, anchor: np.ndarray, texts: list[bytes], doc: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """For each of some differing stretches, as bits, which of its windows occur earlier in one of them."""
+    """For each of some differing stretches, as bits, which of its windows occur earlier in one of them.
+
+    Windows of different keys are never equal, so the suffix array is built over
+    blocks of whole keys.
+    """
     left = common_lengths(key, [text[:a][::-1] for text, a in zip(texts, anchor.tolist())])
     right = common_lengths(key, [text[a:] for text, a in zip(texts, anchor.tolist())])
     low = np.where(again, 0, np.maximum(0, anchor - left))
@@ -174,10 +189,21 @@ def earlier_windows(key: np.ndarray, again: np.ndarray, windows: np.ndarray, anc
     some = np.flatnonzero(high > low)
     if not len(some):
         return marks
+    some = some[np.argsort(key[some], kind="stable")]
     shared: dict[bytes, int] = {}
-    own = np.array([shared.setdefault(texts[i][low[i] : high[i] + WINDOW - 1], len(shared)) for i in some])
-    number = equal_windows(list(shared))
-    starts = np.cumsum([0, *(len(text) + 1 for text in shared)])[own]
+    blocks, last = [0], None
+    own = np.empty(len(some), np.int64)
+    held = 0
+    for n, i in enumerate(some.tolist()):
+        if key[i] != last and held > SORTED_BYTES:
+            blocks.append(len(shared))
+            held = 0
+        last, text = key[i], texts[i][low[i] : high[i] + WINDOW - 1]
+        own[n] = shared.setdefault(text, len(shared))
+        held += len(text) * (own[n] == len(shared) - 1)
+    distinct = list(shared)
+    number = np.concatenate([equal_windows(distinct[a:b]) + (a << 32) for a, b in zip(blocks, [*blocks[1:], len(distinct)]) if b > a])
+    starts = np.cumsum([0, *(len(text) + 1 for text in distinct)])[own]
     each = (high - low)[some]
     offset = np.arange(int(each.sum())) - np.repeat(np.cumsum(each) - each, each)
     owner, bit = np.repeat(some, each), np.repeat(low[some], each) + offset
@@ -209,11 +235,13 @@ def find_repeats(documents: DataFrame, many: int = MANY_STRETCHES) -> Repeats:
                 own = found.stretches
                 _, again = found.anchors(own)
                 keys, counts = summed(own.key, 1 + again.astype(np.uint64))
-                yield from dealt(keys, buckets, [(keys, 8), (counts, 4)])
+                distinct = own.key[np.unique(own.content, return_index=True)[1]]
+                _, kinds = summed(distinct, np.ones(len(distinct), np.uint64))
+                yield from dealt(keys, buckets, [(keys, 8), (counts, 4), (kinds, 4)])
 
     def store_keys(group: pa.Table) -> pa.Table:
-        keys, counts = summed(*(np.concatenate([unpacked(row[i], size) for row in group["columns"].to_pylist()]) for i, size in enumerate((8, 4))))
-        store(folder, f"keys-{group['bucket'][0].as_py()}", {"keys": keys[counts > 1], "values": counts[counts > 1].astype("<u4")})
+        keys, counts, kinds = summed(*(np.concatenate([unpacked(row[i], size) for row in group["columns"].to_pylist()]) for i, size in enumerate((8, 4, 4))))
+        store(folder, f"keys-{group['bucket'][0].as_py()}", {"keys": keys[counts > 1], "values": kinds[counts > 1].astype("<u4")})
         return pa.table({"rows": [len(keys)]})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +255,9 @@ def find_repeats(documents: DataFrame, many: int = MANY_STRETCHES) -> Repeats:
             same = (own.content[order][1:] == own.content[order][:-1]) & (own.key[order][1:] == own.key[order][:-1])
             order = order[np.append(True, ~same)]
             own = own.where(order)
-            anchor, again = found.anchors(own)
+            anchor, again = np.zeros(len(order), np.int64), np.zeros(len(order), bool)
+            shared = own.key != found.window[own.first]
+            anchor[shared], again[shared] = found.anchors(own.where(shared))
             lengths = own.windows + WINDOW - 1
             ends = np.cumsum(lengths)
             letters = data[np.arange(ends[-1]) + np.repeat(own.first - ends + lengths, lengths)]
