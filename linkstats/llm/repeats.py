@@ -4,7 +4,7 @@ A byte is removed if a string of 100 bytes around it also starts earlier: in a
 document with a smaller id, or before it in its own. Strings never cross
 documents.
 
-Each string ("window") is assigned to the smallest hash among its 32-byte parts.
+Each string ("window") is assigned to the smallest hash among its 37-byte parts.
 Equal windows have equal parts, so they share this key wherever they stand, and
 neighbouring windows mostly share theirs too: a document becomes a row of short
 *stretches* of text, each with a key.
@@ -39,11 +39,11 @@ from linkstats.llm.words import mixed
 from linkstats.session import new_folder
 
 WINDOW = 100
-PART = 32
+PART = 37
+#: Parts of a window, and so the most neighbouring windows that one part serves, unless the text repeats itself at once.
 PARTS = WINDOW - PART + 1
-LONGEST = 64
 #: Minima of neighbours this far apart, one after another, give those of PARTS neighbours.
-STEPS = (1, 2, 4, 8, 16, 32, PARTS - 64)
+STEPS = (1, 2, 4, 8, 16, 32)
 MANY_STRETCHES = 10_000
 SORTED_BYTES = 256 << 10
 BYTE = mixed(np.arange(1, 257))
@@ -68,12 +68,12 @@ class Windows:
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
         self.data = data
-        parts = BYTE[data]
+        short = BYTE[data]
         for k in range(5):
-            parts = parts[: -(1 << k)] * FACTORS[k] + parts[1 << k :]
-        longer = parts[:-32] * FACTORS[5] + parts[32:]
+            short = short[: -(1 << k)] * FACTORS[k] + short[1 << k :]
+        longer = short[:-32] * FACTORS[5] + short[32:]
         self.window = mixed(longer[:-36] * FACTORS[6] + longer[36:])
-        self.part = mixed(parts)
+        self.part = mixed(short[: 32 - PART] * FACTORS[9] + short[PART - 32 :])
         inside = np.ones(len(self.window) + 1, bool)
         inside[-1] = False
         for back in range(1, WINDOW):
@@ -91,9 +91,9 @@ class Windows:
         first = np.flatnonzero(change)
         windows = np.diff(np.append(first, len(inside)))
         first, windows = first[inside[first]], windows[inside[first]]
-        times = -(-windows // LONGEST)
+        times = -(-windows // PARTS)
         part = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
-        first, windows = np.repeat(first, times) + part * LONGEST, np.minimum(LONGEST, np.repeat(windows, times) - part * LONGEST)
+        first, windows = np.repeat(first, times) + part * PARTS, np.minimum(PARTS, np.repeat(windows, times) - part * PARTS)
         self.stretches = Stretches(first, windows, smallest[first], self._content(first, windows))
 
     def _content(self, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -307,7 +307,7 @@ def repeated_bytes(tables: HashTables, many: int, doc: np.ndarray, bounds: np.nd
     np.add.at(change, whole.first, 1)
     np.add.at(change, whole.first + whole.windows + WINDOW - 1, -1)
     partly, marks = own.where(earliest & (marks != 0)), marks[earliest & (marks != 0)].view(np.uint64)
-    for bit in range(LONGEST):
+    for bit in range(PARTS):
         at = partly.first[(marks >> np.uint64(bit)) & np.uint64(1) > 0] + bit
         np.add.at(change, at, 1)
         np.add.at(change, at + WINDOW, -1)
