@@ -52,7 +52,10 @@ FACTORS = mixed(np.arange(300, 310)) | np.uint64(1)
 
 @dataclass
 class Stretches:
-    """Runs of windows with one key: first byte, number of windows, key, and a hash of the text they span."""
+    """Runs of windows with one key: first byte, number of windows, key, and a hash of the text they span.
+
+    Keys are hashed once more, since smallest hashes crowd at the low end.
+    """
 
     first: np.ndarray
     windows: np.ndarray
@@ -94,7 +97,7 @@ class Windows:
         times = -(-windows // PARTS)
         part = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
         first, windows = np.repeat(first, times) + part * PARTS, np.minimum(PARTS, np.repeat(windows, times) - part * PARTS)
-        self.stretches = Stretches(first, windows, smallest[first], self._content(first, windows))
+        self.stretches = Stretches(first, windows, mixed(smallest[first]), self._content(first, windows))
 
     def _content(self, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
         return mixed(self.window[first] * FACTORS[7] + self.window[first + windows - 1] * FACTORS[8] + windows.astype(np.uint64))
@@ -123,7 +126,7 @@ class Windows:
         for step in STEPS:
             highest = np.maximum(highest[:-step], highest[step:])
         places = np.flatnonzero(self.part[: size + PARTS - 1] == highest[: size + PARTS - 1])
-        keys, number = np.unique(self.part[places], return_inverse=True)
+        keys, number = np.unique(mixed(self.part[places]), return_inverse=True)
         entries = np.sort((number << 32) + places)
         wanted = np.searchsorted(keys, some.key) << 32
         at = np.searchsorted(entries, wanted + some.first)
