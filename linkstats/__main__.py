@@ -16,17 +16,20 @@ result is never overwritten.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
 from linkstats.plans import feed, reports
-from linkstats.streaming import counts
+from linkstats.streaming import counts, unvisited, upsert
 
 # Compaction of each streaming change table, by the name used on the command line.
 COMPACTIONS = {
     "page_counts": counts.compact_page_access_counts,
     "last_access": counts.compact_last_access,
     "inactive_users": counts.compact_inactive_users,
+    "visited_pairs": unvisited.compact_visited_pairs,
+    "in_degree": upsert.compact_in_degree,
 }
 
 
@@ -44,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("report", help="write one task report as key<TAB>value lines")
     r.add_argument("name", choices=sorted(reports.REPORT_LINES))
     inputs(r)
+    r.add_argument("--nationality", help="british_users: the nationality, exactly as stored")
+    r.add_argument("--k", type=int, help="top_pages, top_profiles: how many")
+    r.add_argument("--now", type=int, help="inactive_users: the clock, in seconds")
+    r.add_argument("--days", type=int, help="inactive_users: idle for at least so many days")
     a = sub.add_parser("all-tasks", help="write tasks a to h under one output folder")
     inputs(a)
     i = sub.add_parser("ingest", help="load raw feed lines into typed tables and a quarantine")
@@ -65,11 +72,16 @@ def main(argv: list[str] | None = None) -> None:
         feed.ingest_feed_lines(spark, spark.read.parquet(args.feed), args.out).show(truncate=False)
         return
     given = {k: getattr(args, k) for k in ("profiles", "friendships", "access_log") if getattr(args, k)}
+    needed = reports.REPORT_INPUTS[args.name] if args.command == "report" else ("profiles", "friendships", "access_log")
+    missing = [k for k in needed if k not in given]
+    if missing:
+        raise SystemExit(f"{args.command} needs --{' --'.join(m.replace('_', '-') for m in missing)}")
     if args.command == "report":
-        missing = [k for k in reports.REPORT_INPUTS[args.name] if k not in given]
-        if missing:
-            raise SystemExit(f"report {args.name} needs --{' --'.join(m.replace('_', '-') for m in missing)}")
-        reports.run_report(spark, args.name, args.out, given, args.format)
+        options = {k: v for k in ("nationality", "k", "now", "days") if (v := getattr(args, k)) is not None}
+        unknown = options.keys() - inspect.signature(reports.REPORT_LINES[args.name]).parameters.keys()
+        if unknown:
+            raise SystemExit(f"report {args.name} has no --{' --'.join(sorted(unknown))}")
+        reports.run_report(spark, args.name, args.out, given, args.format, **options)
     else:
         reports.all_task_reports(spark, args.out, given, args.format)
 

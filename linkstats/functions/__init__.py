@@ -1,7 +1,7 @@
 """Column expressions: field splitting, integer checks, idle days and rounding.
 
 * ``split_fields(line, sep)`` and ``field(fields, i)``: positional fields, empty ones kept.
-* ``is_integer_text(s, bits)`` / ``parse_integer(s, bits)``: an integer field (sign, digits,
+* ``is_integer_text(s, bits)``: an integer field (sign, digits,
   optional surrounding spaces, in range); scans fail or reject lines where it is not one.
 * ``is_bare_int32(s)``: a sign and digits only, within 32 bits (tells access lines apart).
 * ``idle_days(now, t)`` and ``round_half_up_hundredths(x)``: idle time in days, rounded after scaling.
@@ -20,7 +20,6 @@ from linkstats.functions.columns import (
     idle_days,
     is_bare_int32,
     is_integer_text,
-    parse_integer,
     ratio,
     round_half_up_hundredths,
     row_count,
@@ -37,7 +36,6 @@ __all__ = [
     "idle_days",
     "is_bare_int32",
     "is_integer_text",
-    "parse_integer",
     "ratio",
     "round_half_up_hundredths",
     "row_count",

@@ -16,9 +16,9 @@ DEFAULT_NOW = 1_000_000
 DEFAULT_IDLE_DAYS = 5
 
 # An integer field: optional spaces, an optional sign, decimal digits, optional spaces.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # A bare integer: an optional sign followed only by digits, no spaces.
-BARE_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+BARE_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,12 +49,6 @@ def is_integer_text(s: Column | str, bits: int = 64) -> Column:
     )
 
 
-def parse_integer(s: Column | str, bits: int = 64) -> Column:
-    """Parse an integer field checked by :func:`is_integer_text`; null otherwise."""
-    target = "bigint" if bits == 64 else "int"
-    return F.when(is_integer_text(s, bits), F.trim(_col(s)).try_cast(target))
-
-
 def is_bare_int32(s: Column | str) -> Column:
     """True when ``s`` is a sign and digits only, with no spaces, within 32 bits."""
     s = _col(s)

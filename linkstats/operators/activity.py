@@ -106,26 +106,15 @@ def repeat_visitors(access_log: DataFrame, weight: str | None = None, unique_pai
     return visit_stats(access_log, weight, unique_pairs).where(F.col("n_accesses") != F.col("n_pages"))
 
 
-def approx_visit_stats(access_log: DataFrame, rsd: float | None = None) -> DataFrame:
+def approx_visit_stats(access_log: DataFrame, precision: int = 14) -> DataFrame:
     """Per visitor, exact access totals and a distinct-page estimate within 5% (at least 1).
 
-    By default the estimate comes from the two-phase distinct count: (visitor,
-    page) pairs are de-duplicated map-side and shuffled on the pair, then
-    counted per visitor. Its shuffle is at most one small row per distinct
-    pair, spreads a heavy visitor over many partitions, and its error is 0.
-
-    With ``rsd`` set, a HyperLogLog++ sketch per visitor is used instead.
-    Spark's sketch has no sparse form: at ``rsd=0.01`` (what the 5% bound
-    needs for every visitor) it is about 13 KB per visitor and map task, so
-    it only pays off when a log has few visitors with many distinct pages
-    each.
+    Each visitor's pages go into one small sketch per map task, which grows with
+    the pages it has seen up to ``2 ** precision`` registers; pages are never
+    shuffled. :func:`visit_stats` gives the exact count.
     """
-    pages = (
-        F.approx_count_distinct("what_page", rsd).alias("n_pages_approx")
-        if rsd is not None
-        else F.count_distinct("what_page").alias("n_pages_approx")
-    )
-    return access_log.groupBy("by_who").agg(F.count(F.lit(1)).alias("n_accesses"), pages)
+    pages = F.hll_sketch_estimate(F.hll_sketch_agg("what_page", F.lit(precision)))
+    return access_log.groupBy("by_who").agg(F.count(F.lit(1)).alias("n_accesses"), F.greatest(pages, F.lit(1)).cast("bigint").alias("n_pages_approx"))
 
 
 def last_access(access_log: DataFrame) -> DataFrame:

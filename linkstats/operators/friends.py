@@ -177,16 +177,6 @@ def friend_counts_text_order(friendships: DataFrame, profiles: DataFrame) -> Dat
     return friend_counts(friendships, profiles).orderBy(F.col("id").cast("string"))
 
 
-def visited_pairs(access_log: DataFrame, unique_pairs: bool = False) -> DataFrame:
-    """Distinct (person, page) pairs with at least one access, named like friendship pairs."""
-    pairs = access_log.select(F.col("by_who").alias("person_id"), F.col("what_page").alias("friend_id"))
-    return pairs if unique_pairs else pairs.distinct()
-
-
-def friend_pairs(friendships: DataFrame, unique_pairs: bool = False) -> DataFrame:
-    """Distinct directed (person, friend) pairs."""
-    pairs = friendships.select("person_id", "friend_id")
-    return pairs if unique_pairs else pairs.distinct()
 
 
 def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def ingest_feed_lines(spark: SparkSession, feed: DataFrame, out_root: str) -> Da
     the written tables.
     """
     load_id = uuid.uuid4().hex
-    judged = feed.where(F.col("source").isin(*LAYOUT_BY_SOURCE)).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = feed.where(F.col("source").isin(*LAYOUT_BY_SOURCE)).persist(StorageLevel.DISK_ONLY)
     try:
         for source, layout in LAYOUT_BY_SOURCE.items():
             typed = line_scans.parse_lines(lines_of(judged, source), layout, strict=False)

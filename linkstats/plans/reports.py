@@ -197,8 +197,15 @@ def ordered_report(df: DataFrame, key: str, as_text: bool = False) -> DataFrame:
 
 
 def report_text(lines: DataFrame) -> DataFrame:
-    """One ``value`` column holding ``key<TAB>value`` per row, null parts as empty text."""
-    return lines.select(F.concat(text_or_empty("key"), F.lit("\t"), text_or_empty("value")).alias("value"))
+    """One ``value`` column holding ``key<TAB>value`` per row, null parts as empty text.
+
+    A tab in a key or a line feed anywhere could not be read back as the same
+    row, so writing such a row fails with an error that shows it.
+    """
+    key, value = text_or_empty("key"), text_or_empty("value")
+    unsafe = key.contains("\t") | key.contains("\n") | value.contains("\n")
+    error = F.raise_error(F.concat(F.lit("a report line cannot hold this row: "), key, F.lit(" / "), value)).cast("string")
+    return lines.select(*(c for c in lines.columns if c == "task"), F.when(unsafe, error).otherwise(F.concat(key, F.lit("\t"), value)).alias("value"))
 
 
 def write_report(df: DataFrame, path: str, layout: str | None = None) -> None:
@@ -215,7 +222,7 @@ def write_report(df: DataFrame, path: str, layout: str | None = None) -> None:
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read report lines back as ``key, value``: the text before and after the first tab."""
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
+    return spark.read.text(path, lineSep="\n").select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
 
 
 def run_report(
@@ -224,14 +231,18 @@ def run_report(
     out: str,
     inputs: dict[str, Input],
     fmt: str = "parquet",
+    **options: str | int,
 ) -> DataFrame:
     """Run one report end to end and return its lines as written.
 
+    ``options`` are the report's own parameters: ``nationality``, ``k``, ``now``
+    or ``days``.
+
     ``inputs`` maps ``profiles``, ``friendships`` and ``access_log`` to a
     DataFrame or a location in ``fmt`` (``parquet``, ``csv`` or ``table``).
     """
     frames = [load_input(spark, kind, inputs[kind], fmt) for kind in REPORT_INPUTS[report]]
-    lines = REPORT_LINES[report](*frames)
+    lines = REPORT_LINES[report](*frames, **options)
     write_report(lines, out)
     return read_report(spark, out)
 
@@ -293,13 +304,12 @@ def all_task_reports(
     reduced = [df.persist(StorageLevel.DISK_ONLY) for df in reduce_inputs(profiles, friendships, access_log)]
     try:
         lines = task_report_lines(*reduced)
-        text = lines.select("task", F.concat(text_or_empty("key"), F.lit("\t"), text_or_empty("value")).alias("value"))
-        text.write.mode("errorifexists").partitionBy("task").text(out_root)
+        report_text(lines).write.mode("errorifexists").partitionBy("task").text(out_root)
     finally:
         for df in reduced:
             df.unpersist()
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(out_root).select(
+    return spark.read.text(out_root, lineSep="\n").select(
         F.col("task").cast("string").alias("task"), F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value")
     )
 

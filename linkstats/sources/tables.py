@@ -107,10 +107,6 @@ def scan_key_value(spark: SparkSession, paths: str | list[str], strict: bool = T
     return parse_lines(read_lines(spark, paths), KEY_VALUE_LINES, strict, "key-value")
 
 
-def layout_for(kind: str) -> LineLayout:
-    return _LAYOUTS[kind]
-
-
 def scan_mixed_records(
     spark: SparkSession, paths: str | list[str], rule: str = "delimiter", strict: bool = True
 ) -> DataFrame:

@@ -1,11 +1,9 @@
 """Unvisited friends kept current while the access log streams in.
 
-The access stream is reduced to each (visitor, page) pair the first time it
-appears, with Structured Streaming's stateful ``dropDuplicates`` (no
-watermark, so a late access still counts). Each micro-batch's new pairs are
-appended as partition ``batch_id=<n>`` of a visited-pairs table; a batch
-replayed after a crash can only append pairs already stored, which the
-anti-join ignores. A
+Each micro-batch's distinct (visitor, page) pairs are appended as partition
+``batch_id=<n>`` of a visited-pairs table. The stream keeps no state: pairs that
+come again, also in a batch replayed after a crash, are stored again, which the
+anti-join ignores and :func:`compact_visited_pairs` removes from later reads. A
 friendship leaves the result as soon as its first access has been stored:
 the current result is :func:`linkstats.operators.friends.unvisited_friends`
 over the friendships and the stored pairs.
@@ -20,20 +18,24 @@ from pyspark.sql.streaming import StreamingQuery
 from linkstats.operators.friends import unvisited_friends
 from linkstats.plans.folder import read_friendships
 from linkstats.session import new_folder
-from linkstats.sources.tables import read_written_table
-from linkstats.streaming.counts import BATCH, read_access_stream, table_stream_source
+from linkstats.streaming.counts import BATCH, FILES_PER_BATCH, PRESENT, compact_changes, current_rows, read_access_stream, table_stream_source
 
-PAIR = ["person_id", "friend_id"]
+# Key, value columns and DDL schema of the visited-pairs table.
+VISITED_PAIRS = (["person_id", "friend_id"], [], "person_id BIGINT, friend_id BIGINT")
+
+
+def compact_visited_pairs(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the distinct stored pairs, so that later reads skip the batches they cover."""
+    return compact_changes(spark, table, *VISITED_PAIRS)
 
 
 def start_visited_pairs(accesses: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Start storing each newly seen (visitor, page) pair of an access stream in ``table``."""
-    pairs = accesses.select(F.col("by_who").alias("person_id"), F.col("what_page").alias("friend_id")).dropDuplicates(
-        PAIR
-    )
+    """Start storing the (visitor, page) pairs of an access stream in ``table``."""
+    pairs = accesses.select(F.col("by_who").alias("person_id"), F.col("what_page").alias("friend_id"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(table)
+        stored = batch.distinct().withColumns({PRESENT: F.lit(True), BATCH: F.lit(batch_id).cast("bigint")})
+        stored.write.mode("append").partitionBy(BATCH).parquet(table)
 
     writer = pairs.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -45,7 +47,7 @@ def unvisited_friends_now(spark: SparkSession, friendships: DataFrame, table: st
 
     Before the first micro-batch has stored anything, every pair is unvisited.
     """
-    visited = read_written_table(spark, table, friendships.select(*PAIR).schema, apply_schema=False)
+    visited = current_rows(spark, table, *VISITED_PAIRS)
     accesses = visited.select(F.col("person_id").alias("by_who"), F.col("friend_id").alias("what_page"))
     return unvisited_friends(friendships, accesses)
 
@@ -54,6 +56,6 @@ def streaming_unvisited_friends_job(spark: SparkSession, data_dir: str) -> DataF
     """Stream the folder's access log into a new visited-pairs table; return the unvisited friends."""
     root = new_folder(spark, "visited_pairs")
     folder, file_glob = table_stream_source(data_dir, "access_log")
-    stream = read_access_stream(spark, folder, file_glob=file_glob)
+    stream = read_access_stream(spark, folder, file_glob=file_glob, max_files_per_trigger=FILES_PER_BATCH)
     start_visited_pairs(stream, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return unvisited_friends_now(spark, read_friendships(spark, data_dir), f"{root}/table")

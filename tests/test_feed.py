@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import normalize, spark_rows
+from comparisons import normalize, spark_rows
 from linkstats.operators import friends
 from linkstats.plans import feed as feed_jobs
 from linkstats.plans import folder

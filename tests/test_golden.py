@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from conftest import normalize, spark_rows
+from comparisons import normalize, spark_rows
 from fixtures import ACCESS_LINES, FRIENDSHIP_LINES, PROFILE_LINES, write_lines
 from linkstats.operators import activity, friends, profiles as profile_ops
 from linkstats.plans import reports

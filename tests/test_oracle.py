@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_rows, normalize, spark_rows
+from comparisons import duck_rows, normalize, spark_rows
 from linkstats.operators import activity, friends, profiles, summary
 from linkstats.plans import feed, folder, reports
 from linkstats.sources import lines

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalize, spark_rows
+from comparisons import normalize, spark_rows
 from linkstats.operators import activity, friends
 from linkstats.plans import folder
 
@@ -105,10 +105,9 @@ def test_same_result_with_any_partition_count(spark, sf001, name):
     assert results[0] == results[1]
 
 
-@pytest.mark.parametrize("rsd", [None, 0.01])
-def test_approx_distinct_within_five_percent(spark, sf001, rsd):
+def test_approx_distinct_within_five_percent(spark, sf001):
     exact = {r[0]: (r[1], r[2]) for r in spark_rows(folder.visit_stats(spark, sf001))}
-    approx = spark_rows(activity.approx_visit_stats(folder.read_access_log(spark, sf001), rsd))
+    approx = spark_rows(activity.approx_visit_stats(folder.read_access_log(spark, sf001)))
     assert len(approx) == len(exact)
     for who, n_accesses, estimate in approx:
         total, pages = exact[who]

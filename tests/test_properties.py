@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import normalize, spark_rows
+from comparisons import normalize, spark_rows
 from linkstats.operators import activity, friends
 from linkstats.sources.tables import ACCESS_LOG_SCHEMA, FRIENDSHIPS_SCHEMA, PROFILES_SCHEMA
 

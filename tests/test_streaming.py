@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import normalize, spark_rows
+from comparisons import normalize, spark_rows
 from linkstats.operators import activity, friends
 from linkstats.sources.tables import ACCESS_LOG_SCHEMA, FRIENDSHIPS_SCHEMA, read_written_table
 from linkstats.streaming import counts, upsert
@@ -99,8 +99,8 @@ def test_compaction_keeps_current_rows(spark, tmp_path):
     for name, (_, read, compact, batch_op) in jobs.items():
         table = f"{root}/{name}/table"
         before = normalize(spark_rows(read(spark, table)))
-        assert compact(spark, table) == 1
-        assert compact(spark, table) == 1
+        assert compact(spark, table) == 0
+        assert compact(spark, table) == 0
         assert spark.read.parquet(f"{table}/{counts.COMPACTED}/log").count() == 1
         assert normalize(spark_rows(read(spark, table))) == before, name
     write_batch(spark, source, THIRD)
@@ -112,7 +112,7 @@ def test_compaction_keeps_current_rows(spark, tmp_path):
         assert normalize(spark_rows(read(spark, table))) == expected, name
         plan = read(spark, table)._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id#" in plan, name
-        assert compact(spark, table) == 2
+        assert compact(spark, table) == 1
         assert normalize(spark_rows(read(spark, table))) == expected, name
     # Visitor 3 left the idle set in the batch after the first snapshot.
     assert 3 not in dict(spark_rows(counts.inactive_users_table(spark, f"{root}/idle/table")))
@@ -140,7 +140,7 @@ def test_command_line_compacts_a_change_table(spark, tmp_path, capsys):
     write(counts.last_access_changes(every_row(spark, FIRST + SECOND)), 1)
     before = normalize(spark_rows(counts.last_access_table(spark, table)))
     main(["compact", "last_access", "--table", table])
-    assert "compacted up to batch 1" in capsys.readouterr().out
+    assert "compacted up to batch 0" in capsys.readouterr().out
     assert normalize(spark_rows(counts.last_access_table(spark, table))) == before
     assert before == normalize(spark_rows(activity.last_access(every_row(spark, FIRST + SECOND))))
 
@@ -179,7 +179,34 @@ def test_upsert_from_stream_restart(spark, tmp_path):
     upsert.start_in_degree_upsert(stream, root, checkpoint).awaitTermination()
     want = normalize(spark_rows(friends.in_degree(every_row(spark, EDGES, FRIENDSHIPS_SCHEMA))))
     assert normalize(spark_rows(upsert.in_degree_table(spark, root))) == want
-    assert [b for _, b in upsert.applied_batches(spark, root)] == ["stream-0", "stream-1"]
+    assert upsert.applied_batches(spark, root) == [f"{checkpoint}#0", f"{checkpoint}#1"]
+
+
+def test_two_streams_add_to_one_in_degree_table(spark, tmp_path):
+    root = str(tmp_path / "table")
+    for name, rows in (("a", EDGES[:3]), ("b", EDGES[3:])):
+        write_batch(spark, str(tmp_path / name), rows, FRIENDSHIPS_SCHEMA)
+        stream = upsert.read_friendship_stream(spark, str(tmp_path / name))
+        upsert.start_in_degree_upsert(stream, root, str(tmp_path / f"checkpoint-{name}")).awaitTermination()
+    want = normalize(spark_rows(friends.in_degree(every_row(spark, EDGES, FRIENDSHIPS_SCHEMA))))
+    assert normalize(spark_rows(upsert.in_degree_table(spark, root))) == want
+    assert upsert.compact_in_degree(spark, root) == 2
+    assert upsert.compact_in_degree(spark, root) == 1
+    assert normalize(spark_rows(upsert.in_degree_table(spark, root))) == want
+    assert upsert.apply_batch(spark, every_row(spark, EDGES[:1], FRIENDSHIPS_SCHEMA), "later", root)
+    assert dict(spark_rows(upsert.in_degree_table(spark, root)))[2] == dict(want)[2] + 1
+
+
+def test_compaction_leaves_a_half_written_batch_to_later_reads(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write = counts._change_writer(table)
+    write(counts.page_count_changes(every_row(spark, FIRST)), 0)
+    whole = counts.page_count_changes(every_row(spark, FIRST + SECOND + THIRD))
+    write(whole.orderBy("page_id").limit(1), 1)
+    counts.compact_page_access_counts(spark, table)
+    write(whole, 1)
+    want = normalize(spark_rows(activity.page_access_counts(every_row(spark, FIRST + SECOND + THIRD))))
+    assert normalize(spark_rows(counts.page_access_counts_table(spark, table))) == want
 
 
 def test_folder_job_streams_a_table_folder(spark, tmp_path):
