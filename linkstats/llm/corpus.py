@@ -59,6 +59,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: int, most: int = PIECE_BYT
             stop = max(start + 1, stop)
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_pieces(texts: pa.Array) -> Iterator[pa.Array]:

@@ -23,7 +23,7 @@ from linkstats.llm.word_tokens import word_tokenizer
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-TEXT_BYTES = 24 << 20
+TEXT_BYTES = 12 << 20
 
 
 def tokenized(documents: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:

@@ -336,7 +336,8 @@ def cut_repeats(documents: DataFrame, many: int) -> Column:
             cuts.append(pa.StructArray.from_arrays([pa.array(np.diff(bounds)), pa.array(removed), pa.array(spans), kept], ["n_bytes", "n_removed", "n_spans", "kept"]))
         return pa.concat_arrays(cuts)
 
-    return cut(*order_and_text())
+    # Spark repeats calls that it takes for deterministic, once for a filter and once for what passes it.
+    return cut.asNondeterministic()(*order_and_text())
 
 
 def without_repeats(documents: DataFrame, many: int = MANY_STRETCHES) -> DataFrame:

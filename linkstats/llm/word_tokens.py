@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 WORDS_AT_ONCE = 20_000
 
 
