@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkstats.session import new_folder, shared_root
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

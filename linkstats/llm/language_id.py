@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 #: Symbols: 0 for ASCII that is no letter, 1 to 26 for letters in either case, then all bytes of non-ASCII characters.
 SYMBOL = np.array([(b | 32) - 96 if chr(b).isalpha() and b < 128 else b - 101 if b > 127 else 0 for b in range(256)], np.uint8)
 SYMBOLS = 155
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 LANGUAGES_AT_ONCE = 20
 
 
@@ -103,8 +103,9 @@ def learn(documents: DataFrame) -> ByteContexts:
             own = languages.indices.to_numpy()
             for code, owner in contexts(piece.column(0)):
                 for i, language in enumerate(languages.dictionary.to_pylist()):
-                    found = np.bincount(code[own[owner] == i], minlength=SYMBOLS**3)
-                    held[language] = held[language] + found if language in held else found
+                    counts = held.setdefault(language, np.zeros(SYMBOLS**3, np.uint32))
+                    codes, found = np.unique(code[own[owner] == i], return_counts=True)
+                    counts[codes] += found.astype(np.uint32)
             if len(held) > LANGUAGES_AT_ONCE:
                 yield from out()
         yield from out()

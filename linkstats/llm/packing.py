@@ -43,6 +43,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end_id: int = END_ID) -> Dat
             column = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(small)])
             yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), pa.array(before + ends - sizes - 1), pa.array(sizes + 1), column.cast(pa.binary())], ["doc_id", "part", "before", "doc_tokens", "ids"])
             before += int(ends[-1])
+        encoder.known.clear()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = documents.select("doc_id", F.spark_partition_id().alias("part"), F.coalesce("text", F.lit("")).alias("text"))

@@ -30,7 +30,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from linkstats.llm.corpus import free_name, pieces, read_table, text_bytes
 from linkstats.llm.hash_tables import HashTables, bucket_of, dealt, store, summed, unpacked
@@ -317,8 +316,8 @@ def repeated_bytes(tables: HashTables, many: int, doc: np.ndarray, bounds: np.nd
     return np.cumsum(change[:-1]) > 0
 
 
-def cut_repeats(documents: DataFrame, many: int) -> Column:
-    """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``."""
+def cut_repeats(documents: DataFrame, many: int, whole_characters: bool = False) -> Column:
+    """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``, on request only whole characters."""
     repeats = find_repeats(documents, many)
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
@@ -333,6 +332,8 @@ def cut_repeats(documents: DataFrame, many: int) -> Column:
             removed, spans = (np.diff(np.append(0, np.cumsum(x))[bounds]) for x in (gone, begins))
             ends = bounds - np.append(0, np.cumsum(removed))
             kept = pa.Array.from_buffers(pa.binary(), len(removed), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[~gone])])
+            if whole_characters and removed.any():
+                kept = pa.array([text.decode("utf-8", "ignore").encode() for text in kept.to_pylist()], pa.binary())
             cuts.append(pa.StructArray.from_arrays([pa.array(np.diff(bounds)), pa.array(removed), pa.array(spans), kept], ["n_bytes", "n_removed", "n_spans", "kept"]))
         return pa.concat_arrays(cuts)
 
@@ -358,17 +359,12 @@ def texts_without_repeats(documents: DataFrame, many: int = MANY_STRETCHES) -> D
     leaves incomplete is dropped.
     """
     name = free_name(documents, "cut")
-    cut = documents.withColumn(name, cut_repeats(documents, many))
-    text = F.when(F.col(name).n_removed == 0, F.col("text")).otherwise(whole_characters(F.col(name).kept))
+    cut = documents.withColumn(name, cut_repeats(documents, many, whole_characters=True))
+    text = F.when(F.col(name).n_removed == 0, F.col("text")).otherwise(F.col(name).kept.cast("string"))
     left = (F.col(name).n_removed == 0) | (F.col(name).n_removed < F.col(name).n_bytes)
     return cut.where(left).withColumn("text", text).select(*documents.columns)
 
 
-@F.arrow_udf(StringType())
-def whole_characters(texts: pa.Array) -> pa.Array:
-    return pa.array([None if text is None else text.decode("utf-8", "ignore") for text in texts.to_pylist()], pa.string())
-
-
 def repeats_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what remains."""
     cut = without_repeats(read_table(spark, folder, "documents"))
