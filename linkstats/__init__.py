@@ -9,6 +9,8 @@ Modules:
 * ``linkstats.plans`` -- end-to-end jobs: text reports, the all-tasks job, feed
   ingest, and every analysis over a folder of Parquet tables.
 * ``linkstats.streaming`` -- Structured Streaming tables and the in-degree upsert.
+
+Where it is installed, ``linkstats.llm`` prepares text corpora for language models.
 """
 
 __version__ = "0.1.0"
