@@ -41,7 +41,7 @@ TEMPLATES = (
 
 
 class Template:
-    """A word automaton. State ``i`` waits for ``steps[i]``: a set of words, one of which must come next, or ``None`` for any word.
+    """A word automaton. State ``i`` waits for the word ``steps[i]``, or for any word where that is ``None``.
 
     ``skips[i]`` is a state that may be entered instead of ``i`` without a word.
     """
@@ -70,16 +70,16 @@ class Template:
             state = self.skips[state]
             yield state
 
-    def length(self, words: list[bytes]) -> int:
-        """How many of the first words the template accepts at least, 0 if it doesn't accept them."""
+    def end(self, text: bytes, at: int) -> int:
+        """Where the shortest accepted passage ends that begins at a space of a text of spaced words, or -1."""
         states = set(self._reach(0))
-        for n, word in enumerate(words):
+        while states and (stop := text.find(b" ", at + 1)) >= 0:
+            word = text[at + 1 : stop]
             states = {x for i in states if self.steps[i] is None or self.steps[i] == word for x in self._reach(i + 1)}
             if len(self.steps) in states:
-                return n + 1
-            if not states:
-                break
-        return 0
+                return stop
+            at = stop
+        return -1
 
 
 def places(text: bytes, phrase: bytes) -> list[int]:
@@ -106,10 +106,9 @@ class Scanner:
         labels = set(base)
         for template, label in self.templates:
             for at in places(plain, template.opening):
-                words = plain[at : at + 20 * len(b" ".join(s or b"-" * 20 for s in template.steps))].split()[: len(template.steps)]
-                if length := template.length(words):
+                if (stop := template.end(plain, at)) >= 0:
                     labels.add(label)
-                    covered.append((at, at + sum(map(len, words[:length])) + length))
+                    covered.append((at, stop))
         inside, reached = 0, -1
         for start, stop in sorted(covered):
             if stop > reached:

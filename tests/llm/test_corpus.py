@@ -186,6 +186,7 @@ def test_benchmark_text_is_found_with_its_place(documents, benchmark):
         ("Licensed under CC BY-NC 4.0.", ["cc-by", "cc-by-nc-4.0"]),
         ("Copyright (c) 2001 Jane Doe. All rights reserved.", ["reserved"]),
         ("licensed under the 3-clause BSD license", ["bsd"]),
+        ("licensed under the " + "x" * 5000 + " BSD license", ["bsd"]),
         ("cc by cc by", ["cc-by"]),
         ("", []),
     ],
