@@ -12,6 +12,7 @@ from linkstats.operators.activity import (
     top_pages_with_profile,
     top_profiles_with_counts,
     visit_stats,
+    visitor_retention,
 )
 from linkstats.operators.friends import (
     above_average_named,
@@ -33,6 +34,7 @@ from linkstats.operators.profiles import (
     profiles_by_nationality_trimmed,
     profiles_per_country,
 )
+from linkstats.operators.suggestions import friend_suggestions
 from linkstats.operators.summary import person_activity_summary
 
 __all__ = [
@@ -42,6 +44,7 @@ __all__ = [
     "approx_visit_stats",
     "friend_counts",
     "friend_counts_text_order",
+    "friend_suggestions",
     "friend_visit_coverage",
     "in_degree",
     "inactive_users",
@@ -64,4 +67,5 @@ __all__ = [
     "union_interactions",
     "unvisited_friends",
     "visit_stats",
+    "visitor_retention",
 ]

@@ -18,6 +18,7 @@ from linkstats.functions.columns import (
     SECONDS_PER_DAY,
     floored_last_time,
     idle_days,
+    ratio,
     round_half_up_hundredths,
     row_count,
 )
@@ -267,3 +268,32 @@ def top_pages_per_country(access_log: DataFrame, profiles: DataFrame, k: int = 3
         .where(F.col("rank") <= k)
         .select("country_code", "page_id", "n_accesses", F.col("rank").cast("bigint").alias("rank"))
     )
+
+
+VISITOR_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT by_who, greatest(access_time, 0) // 86400 AS day FROM access_log WHERE access_time IS NOT NULL),
+firsts AS (SELECT by_who, min(day) AS first_day FROM days GROUP BY by_who),
+cohorts AS (SELECT first_day, count(*) AS n_cohort FROM firsts GROUP BY first_day)
+SELECT first_day, day - first_day AS days_after, count(*) AS n_visitors, n_cohort, CAST(count(*) AS DOUBLE) / n_cohort AS share
+FROM days JOIN firsts USING (by_who) JOIN cohorts USING (first_day)
+GROUP BY first_day, day, n_cohort
+"""
+
+
+def visitor_retention(access_log: DataFrame) -> DataFrame:
+    """How many visitors who first came on a day return each later day: ``first_day, days_after, n_visitors, n_cohort, share``.
+
+    Days are counted from time 0, to which earlier times belong; rows without
+    a time are left out. The log is first reduced to one row per visitor and
+    day, so no visitor has more rows than the log has days.
+    """
+    day = F.expr(f"greatest(access_time, 0) div {SECONDS_PER_DAY}")
+    days = access_log.where("access_time IS NOT NULL").select("by_who", day.alias("day")).distinct()
+    first_day = F.min("day").over(Window.partitionBy("by_who"))
+    counted = (
+        days.withColumn("first_day", first_day)
+        .groupBy("first_day", (F.col("day") - F.col("first_day")).alias("days_after"))
+        .agg(F.count(F.lit(1)).alias("n_visitors"))
+    )
+    cohort = F.max(F.when(F.col("days_after") == 0, F.col("n_visitors"))).over(Window.partitionBy("first_day"))
+    return counted.withColumn("n_cohort", cohort).withColumn("share", ratio("n_visitors", "n_cohort"))

@@ -64,9 +64,15 @@ def latest_load(spark: SparkSession, out_root: str) -> str | None:
     return _loads(spark, out_root).agg(F.max_by("load_id", "seq")).first()[0]
 
 
+def commit_load(spark: SparkSession, out_root: str, load_id: str) -> None:
+    """Make a load, whose tables are all written, the one that :func:`ingested_table` reads."""
+    last = _loads(spark, out_root).agg(F.max("seq")).first()[0]
+    commit = spark.createDataFrame([(0 if last is None else last + 1, load_id)], LOADS_SCHEMA)
+    commit.write.mode("append").parquet(f"{out_root}/{LOADS}")
+
+
 def ingested_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    """A table of the last committed load: ``profiles``, ``friendships``, ``access_log``,
-    ``key_value`` or ``quarantine``."""
+    """A table of the last committed load, such as ``profiles`` or ``quarantine``."""
     load_id = latest_load(spark, out_root)
     if load_id is None:
         raise ValueError(f"no committed load under {out_root}")
@@ -95,9 +101,7 @@ def ingest_feed_lines(spark: SparkSession, feed: DataFrame, out_root: str) -> Da
         write_quarantine(line_scans.line_rejections(judged), f"{out_root}/{QUARANTINE}/load={load_id}")
     finally:
         judged.unpersist()
-    last = _loads(spark, out_root).agg(F.max("seq")).first()[0]
-    commit = spark.createDataFrame([(0 if last is None else last + 1, load_id)], LOADS_SCHEMA)
-    commit.write.mode("append").parquet(f"{out_root}/{LOADS}")
+    commit_load(spark, out_root, load_id)
     loaded = [
         spark.read.parquet(f"{out_root}/{table}/load={load_id}").select(F.lit(source).alias("source"), F.lit(1).alias("ok"))
         for source, table in TABLE_OF_SOURCE.items()

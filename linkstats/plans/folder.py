@@ -13,10 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkstats.operators import activity, friends, summary
+from linkstats.operators import activity, friends, suggestions, summary
 from linkstats.operators import profiles as profile_ops
+from linkstats.plans import cleaning, influence, reports
 from linkstats.plans import feed as feed_jobs
-from linkstats.plans import reports
 from linkstats.session import new_folder
 from linkstats.sources import lines as line_scans
 from linkstats.sources.lines import ACCESS_SOURCE, FRIENDSHIP_SOURCE, KEY_VALUE_SOURCE, PROFILE_SOURCE, lines_of
@@ -225,6 +225,26 @@ def friend_counts_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_jobs.friend_counts_from_lines(spark, read_feed_lines(spark, data_dir), new_folder(spark, "chain"))
 
 
+# The whole network
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.visitor_retention(read_access_log(spark, data_dir))
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suggestions.friend_suggestions(read_friendships(spark, data_dir), read_profiles(spark, data_dir))
+
+
+def influence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return influence.influence_scores(read_friendships(spark, data_dir), read_profiles(spark, data_dir))
+
+
+def clean_network_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = (read(spark, data_dir) for read in (read_profiles, read_friendships, read_access_log))
+    return cleaning.clean_network_tables(*tables, new_folder(spark, "clean"))
+
+
 # Reports: each writes its key<TAB>value lines to a new folder and returns them as written.
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from comparisons import duck_rows, normalize, spark_rows
-from linkstats.operators import activity, friends, profiles, summary
-from linkstats.plans import feed, folder, reports
+from linkstats.operators import activity, friends, profiles, suggestions, summary
+from linkstats.plans import cleaning, feed, folder, reports
 from linkstats.sources import lines
 from linkstats.streaming import counts, unvisited, upsert
 
@@ -37,6 +37,8 @@ CASES = {
     "person_activity_summary": summary.PERSON_ACTIVITY_SUMMARY_SQL,
     "mutual_friendships": friends.MUTUAL_FRIENDSHIPS_SQL,
     "top_pages_per_country": activity.TOP_PAGES_PER_COUNTRY_SQL,
+    "visitor_retention": activity.VISITOR_RETENTION_SQL,
+    "friend_suggestions": suggestions.FRIEND_SUGGESTIONS_SQL,
     "scan_profile_lines": lines.SCAN_PROFILE_LINES_SQL,
     "scan_friendship_lines": lines.SCAN_FRIENDSHIP_LINES_SQL,
     "scan_access_lines": lines.SCAN_ACCESS_LINES_SQL,
@@ -51,6 +53,7 @@ CASES = {
 # Jobs that write files or run a stream; compared at one scale to keep the suite quick.
 WRITING_CASES = {
     "validate_feed_lines_quarantined": lines.VALIDATE_FEED_LINES_SQL,
+    "clean_network_tables": cleaning.CLEAN_NETWORK_TABLES_SQL,
     "ingest_feed_lines": feed.INGEST_FEED_LINES_SQL,
     "british_users_report": reports.BRITISH_USERS_REPORT_SQL,
     "top_pages_report": reports.TOP_PAGES_REPORT_SQL,
