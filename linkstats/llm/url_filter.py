@@ -5,7 +5,8 @@ Paths are generalised into templates, segment by segment: numbers become
 ``*``. Templates of one host whose labelled URLs are blocked about equally often
 are merged. A template is rejected if its smoothed share of blocked URLs among
 the labelled ones is high. Where no other labels are given, the URLs that a
-rule covers are the labelled ones.
+rule covers are the labelled ones. A template without labelled URLs is allowed:
+how often other places are blocked says nothing about it.
 
 Everything is a DataFrame expression, aggregate or equi-join. Counts are taken
 over path shapes, of which a busy host has few, and not over its URLs.
@@ -69,11 +70,12 @@ def path_templates(shapes: DataFrame, depth: int = 3, least_share: float = 0.05)
 
 
 def judged_templates(templates: DataFrame, prior_weight: float = 2.0, deviation: float = 1.96) -> DataFrame:
-    """``purity`` of each ``host`` and ``template``: the smoothed share of blocked URLs among its labelled ones.
+    """``purity`` of each ``host`` and ``template``, the smoothed share of blocked URLs among its labelled ones, and their number, ``evidence``.
 
     A template whose share differs from its host's by less than ``deviation``
     standard errors takes part in the host's common share. One without labelled
-    URLs has nothing to compare, stays alone and gets the share of all hosts.
+    URLs has nothing to compare and stays alone; its purity is the share of all
+    hosts, on no evidence.
     """
     each = templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     host = each.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
@@ -86,21 +88,23 @@ def judged_templates(templates: DataFrame, prior_weight: float = 2.0, deviation:
     pooled = grouped.groupBy("host", "branch").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
     common = F.coalesce(prior.scalar(), F.lit(0.0))
     purity = (F.col("all_blocked") + prior_weight * common) / (F.col("all_labelled") + prior_weight)
-    return grouped.join(pooled, ["host", "branch"]).select("host", "template", purity.alias("purity"))
+    return grouped.join(pooled, ["host", "branch"]).select("host", "template", purity.alias("purity"), F.col("all_labelled").alias("evidence"))
 
 
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, most_blocked: float = 0.9) -> DataFrame:
     """``host``, ``path``, fitting ``rule``, ``verdict``, ``template`` and ``purity`` of every page's URL.
 
     A rule decides where one fits. Else a URL is blocked if its template's purity
-    is above ``most_blocked``. URLs without a host share one empty template per
-    shape like any host's. Repeated pages are judged each on its own.
+    is above ``most_blocked``. A template without labelled URLs has no purity and
+    blocks nothing. URLs without a host are judged by templates like any host's.
+    Repeated pages are judged each on its own.
     """
     host, path = url_parts()
     parts = pages.select("page_id", host.alias("host"), path.alias("path")).withColumns({"found": longest_rule(rules), "shape": F.regexp_replace("path", "[0-9]+", "#")})
     counted = parts.groupBy("host", "shape").agg(F.count("*").alias("n"), F.count("found").alias("labelled"), F.count_if(F.col("found.verdict") == "block").alias("blocked"))
     templates = checkpointed(path_templates(counted))
-    judged = templates.select("host", "shape", "template").join(judged_templates(templates), ["host", "template"])
+    purity = F.when(F.col("evidence") > 0, F.col("purity")).alias("purity")
+    judged = templates.select("host", "shape", "template").join(judged_templates(templates), ["host", "template"]).select("host", "shape", "template", purity)
     learned = F.when(F.col("purity") > most_blocked, "block").otherwise("allow")
     return parts.join(judged, ["host", "shape"], "left").select("page_id", "host", "path", F.col("found.place").alias("rule"), F.coalesce("found.verdict", learned).alias("verdict"), "template", "purity")
 

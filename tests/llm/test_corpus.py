@@ -214,6 +214,14 @@ def test_a_mostly_blocked_template_is_rejected(spark):
     assert purity["/x/#/"] > 0.9 and purity["/y/#/"] < 0.1 and 0.1 < purity["/z/#/"] < 0.9
 
 
+def test_a_template_without_labelled_urls_is_allowed_however_much_is_blocked(spark):
+    blocked = [(i, f"http://a.net/fr/{i}") for i in range(60)]
+    rows = [*blocked, (100, "http://a.net/en/1"), (101, "http://clean.org/en/1")]
+    found = {row.page_id: row for row in url_filter.filter_urls(spark.createDataFrame(rows, "page_id BIGINT, url STRING")).collect()}
+    assert all(found[i].verdict == "block" and found[i].purity > 0.9 for i, _ in blocked)
+    assert all((found[i].verdict, found[i].purity) == ("allow", None) for i in (100, 101))
+
+
 def test_empty_tables(spark, documents, benchmark):
     none = documents.limit(0)
     found = [near_duplicates.near_duplicate_groups(none), language_model.language_model_scores(none), quality.judge_quality(none), repeats.without_repeats(none), language_id.predicted_languages(none), decontamination.find_benchmark_text(none, benchmark), licenses.find_licenses(none), url_filter.filter_urls(spark.createDataFrame([], "page_id BIGINT, url STRING"))]
