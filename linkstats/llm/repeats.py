@@ -181,8 +181,11 @@ def earlier_windows(key: np.ndarray, again: np.ndarray, windows: np.ndarray, anc
     """For each of some differing stretches, as bits, which of its windows occur earlier in one of them.
 
     Windows of different keys are never equal, so the suffix array is built over
-    blocks of whole keys.
+    blocks of whole keys. Stretches are cut to what they share around the part
+    with their key, unless one of that key holds the part again: others may then
+    equal it around either place.
     """
+    again = np.isin(key, key[again])
     left = common_lengths(key, [text[:a][::-1] for text, a in zip(texts, anchor.tolist())])
     right = common_lengths(key, [text[a:] for text, a in zip(texts, anchor.tolist())])
     low = np.where(again, 0, np.maximum(0, anchor - left))

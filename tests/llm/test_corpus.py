@@ -124,10 +124,10 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("many", [repeats.MANY_STRETCHES, 1])
-def test_repeated_text_equals_a_table_of_all_windows(documents, many):
+def without_seen_windows(texts: list[str | None]) -> dict[int, tuple[int, int, bytes]]:
+    """Size, removed bytes and what is left of every text, by a table of all windows."""
     seen, expected = set(), {}
-    for i, text in enumerate(made_up_texts()):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for p in range(len(data) - 99):
@@ -135,11 +135,27 @@ def test_repeated_text_equals_a_table_of_all_windows(documents, many):
                 gone[p : p + 100] = b"\1" * 100
             seen.add(data[p : p + 100])
         expected[i] = (len(data), sum(gone), bytes(b for b, g in zip(data, gone) if not g))
+    return expected
+
+
+@pytest.mark.parametrize("many", [repeats.MANY_STRETCHES, 1])
+def test_repeated_text_equals_a_table_of_all_windows(documents, many):
     found = by_id(repeats.without_repeats(documents, many))
-    assert {i: (row.n_bytes, row.n_removed, bytes(row.kept)) for i, row in found.items()} == expected
+    assert {i: (row.n_bytes, row.n_removed, bytes(row.kept)) for i, row in found.items()} == without_seen_windows(made_up_texts())
     assert repeats.texts_without_repeats(documents, many).columns == documents.columns
 
 
+def test_a_quote_from_the_second_of_two_equal_parts_is_cut(spark):
+    rng = random.Random(6)
+    letters = lambda least, most: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=rng.randint(least, most)))
+    texts = []
+    for _ in range(1500):
+        part, rest = letters(37, 45), letters(60, 120)
+        texts += [letters(0, 90) + part + letters(0, 25) + part + rest, letters(0, 90) + part + rest + letters(0, 30)]
+    found = by_id(repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")))
+    assert {i: bytes(row.kept) for i, row in found.items()} == {i: kept for i, (_, _, kept) in without_seen_windows(texts).items()}
+
+
 def test_languages_of_held_out_texts(spark):
     own = {"en": ["the", "with", "thing", "house"], "de": ["der", "und", "schön", "ich"], "fr": ["les", "été", "vous", "que"]}
     rng = random.Random(4)
