@@ -115,6 +115,16 @@ def learn(documents: DataFrame) -> ByteContexts:
     return ByteContexts({language: (rows["code"].to_numpy(), rows["n"].to_numpy()) for language, rows in found.groupby("lang")})
 
 
+def with_letters(texts: pa.Array) -> np.ndarray:
+    """Which texts hold a letter of any script."""
+    data, bounds = text_bytes(texts)
+    plain = np.flatnonzero((SYMBOL[data] > 0) & (SYMBOL[data] < 27))
+    letters = np.diff(np.searchsorted(plain, bounds)) > 0
+    for i in np.flatnonzero(~letters):
+        letters[i] = any(map(str.isalpha, texts[i].as_py()))
+    return letters
+
+
 def language(model: ByteContexts, spark: SparkSession) -> Column:
     """Per ``text``: ``lang_pred`` and its ``score``, the share of the winner when each language weighs 2 to the power of minus its bits.
 
@@ -130,12 +140,7 @@ def language(model: ByteContexts, spark: SparkSession) -> Column:
         for piece in text_pieces(texts):
             bits = model.lengths(piece) if model.languages else np.zeros((len(piece), 1))
             score = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
-            data, bounds = text_bytes(piece)
-            plain = np.flatnonzero((SYMBOL[data] > 0) & (SYMBOL[data] < 27))
-            letters = np.diff(np.searchsorted(plain, bounds)) > 0
-            for i in np.flatnonzero(~letters):
-                letters[i] = any(map(str.isalpha, piece[i].as_py()))
-            known = letters & bool(model.languages)
+            known = with_letters(piece) & bool(model.languages)
             names = [model.languages[k] if ok else UNDETERMINED for k, ok in zip(bits.argmin(1), known)]
             found.append(pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))], ["lang_pred", "score"]))
         return pa.concat_arrays(found)
@@ -160,8 +165,19 @@ def predicted_languages(documents: DataFrame, folds: int = 5, held_out: int = 0)
 
 
 def in_a_language(documents: DataFrame) -> DataFrame:
-    """The documents, all columns kept, whose text is in a language at all; those without a letter go."""
-    return documents.where(language(learn(training_documents(documents)), documents.sparkSession).lang_pred != UNDETERMINED)
+    """The documents, all columns kept, whose text is in a language at all; those without a letter go.
+
+    This needs no labels: where no language can be learned, letters alone decide.
+    """
+    model = learn(training_documents(documents))
+    if model.languages:
+        return documents.where(language(model, documents.sparkSession).lang_pred != UNDETERMINED)
+
+    @F.arrow_udf("boolean")
+    def lettered(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(with_letters(piece)) for piece in text_pieces(texts)])
+
+    return documents.where(lettered(F.coalesce("text", F.lit(""))))
 
 
 def languages_of_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,6 +156,14 @@ def test_a_quote_from_the_second_of_two_equal_parts_is_cut(spark):
     assert {i: bytes(row.kept) for i, row in found.items()} == {i: kept for i, (_, _, kept) in without_seen_windows(texts).items()}
 
 
+def test_texts_of_an_unlabelled_corpus_stay(spark):
+    texts = ["some words", "12 + 5", None, "", "été", "Ω 3", "..."]
+    unlabelled = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id BIGINT, text STRING, lang STRING")
+    kept = language_id.in_a_language(unlabelled)
+    assert kept.columns == unlabelled.columns and set(by_id(kept)) == {0, 4, 5}
+    assert language_id.in_a_language(unlabelled.limit(0)).count() == 0
+
+
 def test_languages_of_held_out_texts(spark):
     own = {"en": ["the", "with", "thing", "house"], "de": ["der", "und", "schön", "ich"], "fr": ["les", "été", "vous", "que"]}
     rng = random.Random(4)
