@@ -20,11 +20,37 @@ from linkstats.llm.corpus import each_text, pieces, plain_words, read_table
 #: Phrases that name a licence family wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of {12} and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice
+[(including the next paragraph)] shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS
+PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL {12} BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH
+THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+#: The BSD licences share their first two conditions and the disclaimer; what stands between tells them apart.
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: [1.] Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. [2.] Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+BSD_ADVERTISING = """[3.] All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by {16} """
+BSD_NAMES = """[3.] [4.] Neither the name of {12} nor the names of [its] contributors may be used to endorse or promote products
+derived from this software without specific prior written permission. """
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY {12} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {12} BE
+LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 #: Wording of common licence statements and notices.
 TEMPLATES = (
     ("mit", "released under the [terms of the] MIT license"),
     ("mit", "licensed under the [terms of the] MIT license"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of {12} and associated documentation files"),
+    ("mit", MIT),
     ("apache-2.0", "licensed under the Apache License, Version 2.0"),
     ("gpl-2.0", "licensed under the GNU General Public License, [version] 2"),
     ("gpl-3.0", "licensed under the GNU General Public License, [version] 3"),
@@ -34,7 +60,9 @@ TEMPLATES = (
     ("cc-by-nc-4.0", "licensed under [a] CC BY NC 4.0 [international]"),
     ("cc-by-nc-sa-4.0", "licensed under [a] CC BY NC SA 4.0 [international]"),
     ("cc-by-4.0", "licensed under a creative commons attribution 4.0 [international] license"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("bsd-2-clause", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("bsd-3-clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+    ("bsd-4-clause", BSD_CONDITIONS + BSD_ADVERTISING + BSD_NAMES + BSD_DISCLAIMER),
     ("bsd", "licensed under the {2} BSD license"),
     ("reserved", "copyright [c] {8} all rights reserved"),
 )

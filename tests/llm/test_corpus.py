@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -222,6 +223,21 @@ def test_license_templates(text, labels):
         assert found[:4] == (4, 2, 0, 2)
 
 
+def test_whole_licences_are_told_from_those_that_open_alike():
+    def written(markup: str) -> str:
+        return re.sub(r"\{\d+\}", "the holders", re.sub(r"\[[^]]*\] ?", "", markup))
+
+    labels = lambda text: licenses.Scanner(licenses.PHRASES, licenses.TEMPLATES).scan(text.encode())[5]
+    mit, conditions, names, advertising, disclaimer = map(written, (licenses.MIT, licenses.BSD_CONDITIONS, licenses.BSD_NAMES, licenses.BSD_ADVERTISING, licenses.BSD_DISCLAIMER))
+    assert labels(mit) == ["mit"]
+    assert labels(mit.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. THE SOFTWARE IS")) == []
+    assert labels(mit[: mit.index(", subject to")] + "." + mit[mit.index(" THE SOFTWARE IS") :]) == []
+    assert labels(conditions + disclaimer) == ["bsd-2-clause"]
+    assert labels(conditions + "3. " + names + disclaimer) == ["bsd-3-clause"]
+    assert labels(conditions + "3. " + advertising + "4. " + names + disclaimer) == ["bsd-4-clause"]
+    assert labels(conditions) == []
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, "HTTP://WWW.Example.com/en/1?x=/a"), (2, "http://a.example.com/en/1"), (3, "http://b.net/fr/1#t"), (4, "no host"), (5, None), (6, "http://b.org/q"), (7, "http://net/es/"), (8, "http://notcom/")]
     found = {row.page_id: (row.host, row.path, row.rule, row.verdict) for row in url_filter.filter_urls(spark.createDataFrame(rows, "page_id BIGINT, url STRING")).collect()}
