@@ -15,6 +15,7 @@ over path shapes, of which a busy host has few, and not over its URLs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,21 +53,26 @@ def longest_rule(rules: tuple[Rule, ...]) -> Column:
     return found
 
 
-def path_templates(shapes: DataFrame, depth: int = 3, least_share: float = 0.05) -> DataFrame:
+def path_templates(shapes: DataFrame, least_share: float = 0.05) -> DataFrame:
     """Add a ``template`` to rows of ``host``, ``shape`` (a path with ``#`` for numbers) and their URL count ``n``.
 
     Within the URLs of a host that begin alike, a segment that less than
-    ``least_share`` of them carry is variable. Segments beyond ``depth`` are not
-    told apart.
+    ``least_share`` of them carry is variable. An empty segment marks a path's
+    end. Each level is stored, since the next one reads it several times.
     """
     marked = shapes.withColumns({"segments": F.filter(F.split("shape", "/"), lambda x: x != ""), "template": F.lit("")})
-    for level in range(depth):
+    deepest = marked.agg(F.max(F.size("segments"))).first()[0] or 0
+    ended = []
+    for level in range(deepest + 1):
         marked = marked.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
         each = marked.groupBy("host", "template", "segment").agg(F.sum("n").alias("own"))
         whole = each.groupBy("host", "template").agg(F.sum("own").alias("all"))
-        named = each.join(whole, ["host", "template"]).select("host", "template", "segment", F.when(F.col("own") >= least_share * F.col("all"), F.col("segment")).otherwise("*").alias("name"))
-        marked = marked.join(named, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.lit("/"), "name")).drop("name", "segment")
-    return marked.drop("segments")
+        kept = (F.col("own") >= least_share * F.col("all")) | (F.col("segment") == "")
+        named = each.join(whole, ["host", "template"]).select("host", "template", "segment", F.when(kept, F.col("segment")).otherwise("*").alias("name"))
+        marked = checkpointed(marked.join(named, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.lit("/"), "name")).drop("name", "segment"))
+        ended.append(marked.where(F.size("segments") == level))
+        marked = marked.where(F.size("segments") > level)
+    return reduce(DataFrame.unionByName, ended).drop("segments")
 
 
 def judged_templates(templates: DataFrame, prior_weight: float = 2.0, deviation: float = 1.96) -> DataFrame:

@@ -254,6 +254,12 @@ def test_a_mostly_blocked_template_is_rejected(spark):
     assert purity["/x/#/"] > 0.9 and purity["/y/#/"] < 0.1 and 0.1 < purity["/z/#/"] < 0.9
 
 
+def test_branches_that_differ_far_down_have_templates_of_their_own(spark):
+    rows = [("h", "/a/b/c/d/x", 50, 40, 40), ("h", "/a/b/c/d/y", 50, 40, 0), ("h", "/a", 10, 0, 0), ("h", "", 5, 0, 0)]
+    found = url_filter.path_templates(spark.createDataFrame(rows, "host STRING, shape STRING, n BIGINT, labelled BIGINT, blocked BIGINT")).collect()
+    assert {row["shape"]: row.template for row in found} == {"/a/b/c/d/x": "/a/b/c/d/x/", "/a/b/c/d/y": "/a/b/c/d/y/", "/a": "/a/", "": "/"}
+
+
 def test_a_template_without_labelled_urls_is_allowed_however_much_is_blocked(spark):
     blocked = [(i, f"http://a.net/fr/{i}") for i in range(60)]
     rows = [*blocked, (100, "http://a.net/en/1"), (101, "http://clean.org/en/1")]
