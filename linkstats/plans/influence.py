@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkstats.session import new_folder
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from linkstats.session import new_folder, written
 
 
 def influence_scores(friendships: DataFrame, profiles: DataFrame, passed_on: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -35,9 +30,9 @@ def influence_scores(friendships: DataFrame, profiles: DataFrame, passed_on: flo
     pairs = friendships.select("person_id", "friend_id")
     links = pairs.where("person_id <> friend_id").distinct()
     listed = links.groupBy("person_id").agg((1 / F.count(F.lit(1))).alias("part"))
-    links = _written(links.join(listed, "person_id"), f"{folder}/links")
+    links = written(links.join(listed, "person_id"), f"{folder}/links")
     ids = profiles.select("id").unionAll(pairs.select("person_id")).unionAll(pairs.select("friend_id")).distinct()
-    people = _written(ids, f"{folder}/people")
+    people = written(ids, f"{folder}/people")
     n = people.count()
     scores = people.withColumn("score", F.lit(1 / max(n, 1)))
     change, turn = float(n > 0), 0
@@ -48,7 +43,7 @@ def influence_scores(friendships: DataFrame, profiles: DataFrame, passed_on: flo
         )
         kept = scores.select("id", F.col("score").alias("before"), F.lit(0.0).alias("received"))
         summed = kept.unionByName(received).groupBy("id").agg(F.sum("before").alias("before"), F.sum("received").alias("received"))
-        summed = _written(summed, f"{folder}/round-{turn}")
+        summed = written(summed, f"{folder}/round-{turn}")
         to_all = 1 - passed_on * summed.agg(F.sum("received")).first()[0]
         scores = summed.withColumn("score", F.lit(to_all / n) + passed_on * F.col("received"))
         change = scores.agg(F.max(F.abs(F.col("score") / F.col("before") - 1))).first()[0]

@@ -8,10 +8,11 @@ lands on a machine-local temporary path.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +35,20 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under :func:`shared_root` that no earlier run has used."""
     return f"{shared_root(spark)}/linkstats/{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back.
+
+    Analyses that work in rounds store each round this way: a lost executor
+    costs that round's tasks alone, and plans do not grow.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def report_measures(measures: DataFrame, path: str) -> DataFrame:
+    """Write a table of a few quality measures, one row, to the new folder ``path`` and log it."""
+    stored = written(measures.coalesce(1), path)
+    logging.getLogger(__name__).info("%s: %s", path, stored.first())
+    return stored
