@@ -35,8 +35,8 @@ SELECT 'profiles', count(*), 0, 0, count(*) FROM profiles
 def clean_network_tables(profiles: DataFrame, friendships: DataFrame, access_log: DataFrame, out_root: str) -> DataFrame:
     """Write the tables without rows delivered twice and without rows that name people lacking a profile.
 
-    Rows with the same row ID are copies, of which one stays. Rows naming
-    people without a profile go, with all their columns, to the tables
+    Rows with the same row ID are copies, of which one stays; rows without one are
+    no copies of each other. Rows naming people without a profile go, with all their columns, to the tables
     ``friendships_quarantine`` and ``access_log_quarantine``. Profiles are taken
     over whole.
 
@@ -58,11 +58,14 @@ def clean_network_tables(profiles: DataFrame, friendships: DataFrame, access_log
     account = [("profiles", profiles, clean.limit(0), clean)]
     for table, rows in (("friendships", friendships), ("access_log", access_log)):
         row_id, *people = ROWS_NAMING_PEOPLE[table]
-        judged = rows.groupBy(row_id).agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+        single = rows.where(F.col(row_id).isNotNull()).groupBy(row_id).agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
+        judged = single.unionByName(rows.where(F.col(row_id).isNull()))
+        # Usually few: Spark then sends them to the rows, which stay where they are.
+        named = rows.select(F.explode(F.array(*people)).alias("id")).distinct()
+        unknown = named.join(profiles.select("id"), "id", "left_anti")
         for column in people:
-            known = profiles.select(F.col("id").alias(column), F.lit(True).alias(f"{column}_known"))
-            judged = judged.join(known, column, "left")
-        judged = judged.withColumn("orphan", F.expr(" OR ".join(f"{column}_known IS NULL" for column in people)))
+            judged = judged.join(unknown.select(F.col("id").alias(column), F.lit(True).alias(f"{column}_unknown")), column, "left")
+        judged = judged.withColumn("orphan", F.expr(" OR ".join(f"{column} IS NULL OR {column}_unknown IS NOT NULL" for column in people)))
         judged = judged.select(*rows.columns, "orphan").persist(StorageLevel.DISK_ONLY)
         try:
             orphans = written(judged.where("orphan").drop("orphan"), f"{table}_quarantine")

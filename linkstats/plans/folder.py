@@ -13,9 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkstats.operators import activity, friends, suggestions, summary
+from linkstats.network import circles, communities, core, groups, reach
+from linkstats.operators import activity, earlier_visits, friends, sessions, similar_pages as page_pairs, suggestions, summary
 from linkstats.operators import profiles as profile_ops
-from linkstats.plans import cleaning, influence, reports
+from linkstats.plans import cleaning, forecast, influence, reports
 from linkstats.plans import feed as feed_jobs
 from linkstats.session import new_folder
 from linkstats.sources import lines as line_scans
@@ -105,6 +106,45 @@ def page_accesses_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.page_accesses_per_country(read_access_log(spark, data_dir), read_profiles(spark, data_dir))
 
 
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.visit_sessions(read_access_log(spark, data_dir))
+
+
+def similar_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_pairs.similar_pages(read_access_log(spark, data_dir))
+
+
+def earlier_friend_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earlier_visits.earlier_friend_visits(read_access_log(spark, data_dir), read_friendships(spark, data_dir))
+
+
+def lost_interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.lost_interest_forecast(read_access_log(spark, data_dir))
+
+
+# The whole network
+
+
+def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return circles.friend_circles(read_profiles(spark, data_dir), read_friendships(spark, data_dir))
+
+
+def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return communities.friend_communities(read_profiles(spark, data_dir), read_friendships(spark, data_dir))
+
+
+def mutual_reach_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return groups.mutual_reach_groups(read_profiles(spark, data_dir), read_friendships(spark, data_dir))
+
+
+def network_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    return core.network_core(read_profiles(spark, data_dir), read_friendships(spark, data_dir))
+
+
+def reach_within_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reach.reach_within_steps(read_profiles(spark, data_dir), read_friendships(spark, data_dir))
+
+
 # Friendships
 
 

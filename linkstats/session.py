@@ -16,19 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``.
+    """The session's ``spark.checkpoint.dir``, or else the checkpoint folder its context was given.
 
-    When it is unset, a local-mode session (one machine, so a local folder is
+    When there is neither, a local-mode session (one machine, so a local folder is
     shared by every task) gets a new temporary folder as its checkpoint
     folder; any other session raises an error instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="linkstats-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="linkstats-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

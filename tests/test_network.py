@@ -103,6 +103,14 @@ def test_clean_tables_need_no_cleaning(spark, network, tmp_path):
     assert feed.ingested_table(spark, root, "friendships").count() == 9
 
 
+def test_cleaning_keeps_repeated_profiles_and_rows_without_an_id(spark, network, tmp_path):
+    profiles, friendships, access_log = network
+    no_ids = friendships.where("rel_id IN ('1', '2')").selectExpr("CAST(NULL AS STRING) rel_id", "person_id", "friend_id", "detail")
+    found = cleaning.clean_network_tables(profiles.unionAll(profiles), friendships.unionAll(no_ids).unionAll(no_ids), access_log, str(tmp_path / "odd"))
+    n = 2
+    assert normalize(spark_rows(found)) == [("access_log", 11, 0, 4, 7), ("friendships", 12 + 2 * n, 0, 3, 9 + 2 * n), ("profiles", 12, 0, 0, 12)]
+
+
 def test_cleaning_empty_tables(network, tmp_path):
     found = cleaning.clean_network_tables(*(table.limit(0) for table in network), str(tmp_path / "empty"))
     assert normalize(spark_rows(found)) == [(name, 0, 0, 0, 0) for name in ("access_log", "friendships", "profiles")]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from comparisons import duck_rows, normalize, spark_rows
-from linkstats.operators import activity, friends, profiles, suggestions, summary
+from linkstats.network import circles
+from linkstats.operators import activity, earlier_visits, friends, profiles, sessions, similar_pages, suggestions, summary
 from linkstats.plans import cleaning, feed, folder, reports
 from linkstats.sources import lines
 from linkstats.streaming import counts, unvisited, upsert
+from linkstats.streaming import sessions as streaming_sessions
 
 CASES = {
     "profiles_by_nationality": profiles.PROFILES_BY_NATIONALITY_SQL,
@@ -39,6 +41,10 @@ CASES = {
     "top_pages_per_country": activity.TOP_PAGES_PER_COUNTRY_SQL,
     "visitor_retention": activity.VISITOR_RETENTION_SQL,
     "friend_suggestions": suggestions.FRIEND_SUGGESTIONS_SQL,
+    "friend_circles": circles.FRIEND_CIRCLES_SQL,
+    "earlier_friend_visits": earlier_visits.EARLIER_FRIEND_VISITS_SQL,
+    "similar_pages": similar_pages.SIMILAR_PAGES_SQL,
+    "visit_sessions": sessions.VISIT_SESSIONS_SQL,
     "scan_profile_lines": lines.SCAN_PROFILE_LINES_SQL,
     "scan_friendship_lines": lines.SCAN_FRIENDSHIP_LINES_SQL,
     "scan_access_lines": lines.SCAN_ACCESS_LINES_SQL,
@@ -70,6 +76,7 @@ WRITING_CASES = {
 }
 
 STREAM_CASES = {
+    "visit_sessions_job": (streaming_sessions, sessions.VISIT_SESSIONS_SQL),
     "streaming_page_access_counts_job": (counts, activity.PAGE_ACCESS_COUNTS_SQL),
     "streaming_last_access_job": (counts, activity.LAST_ACCESS_SQL),
     "streaming_inactive_users_job": (counts, activity.INACTIVE_USERS_SQL),
