@@ -143,7 +143,8 @@ def common_lengths(keys: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """How many first bytes each text shares with another text of the same key, at most."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     table = np.array(texts, f"S{max(1, lengths.max())}")
-    order = np.lexsort((table, keys))
+    # The table fills texts up with NULs, so texts that differ only by such at their end need their lengths compared.
+    order = np.lexsort((lengths, table, keys))
     letters = table[order].view(np.uint8).reshape(len(texts), -1)
     same = np.ones((len(texts) - 1, letters.shape[1] + 1), bool)
     same[:, :-1] = letters[1:] == letters[:-1]

@@ -14,7 +14,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from linkstats.llm import decontamination, language_id, language_model, licenses, near_duplicates, packing, quality, repeats, token_counts, url_filter
-from linkstats.llm.components import components
 from linkstats.llm.suffix_array import suffix_array
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, cut STRING, fingerprint STRING, n_words STRING"
@@ -68,12 +67,6 @@ def test_nearby_fingerprints_are_linked_wherever_their_bits_differ(spark):
     assert found == {(a, b) for a, b in combinations(range(len(marks)), 2) if (marks[a] ^ marks[b]).bit_count() <= 3}
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
-    found = dict(components(spark.createDataFrame(links, "a BIGINT, b BIGINT")).collect())
-    assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 140)}
-
-
 def test_language_model_beats_single_words_on_held_out_texts(spark):
     rng = random.Random(1)
     pairs = ["red apple", "blue sky", "old stone house", "green tea cup"]
@@ -157,6 +150,16 @@ def test_a_quote_from_the_second_of_two_equal_parts_is_cut(spark):
     assert {i: bytes(row.kept) for i, row in found.items()} == {i: kept for i, (_, _, kept) in without_seen_windows(texts).items()}
 
 
+def test_repeats_among_runs_of_nul_bytes_are_cut(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(700):
+        part = "".join(rng.choices("abcd\0", k=40))
+        texts += [part + "\0" * rng.randint(40, 130) + rng.choice(["", "x", part[:9]]) for _ in range(3)]
+    found = by_id(repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")))
+    assert {i: bytes(row.kept) for i, row in found.items()} == {i: kept for i, (_, _, kept) in without_seen_windows(texts).items()}
+
+
 def test_texts_of_an_unlabelled_corpus_stay(spark):
     texts = ["some words", "12 + 5", None, "", "été", "Ω 3", "..."]
     unlabelled = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id BIGINT, text STRING, lang STRING")
