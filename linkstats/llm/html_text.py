@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from linkstats.llm.corpus import pieces, read_table
+from linkstats.llm.corpus import pieces, read_table, stored
 from linkstats.llm.hash_tables import HashTables, bucket_of, store
 from linkstats.llm.url_filter import url_parts
 from linkstats.session import new_folder
@@ -173,7 +173,7 @@ def idle_texts(pages: DataFrame) -> str:
             yield pa.RecordBatch.from_arrays(columns, ["node", "value", "is_text", "n"])
 
     counted = pages.select("host", "html").mapInArrow(count, "node long, value long, is_text boolean, n long")
-    counted = counted.groupBy("node", "value", "is_text").agg(F.sum("n").alias("n"))
+    counted = stored(counted.groupBy("node", "value", "is_text").agg(F.sum("n").alias("n")), "site-trees")
     nodes = counted.where("NOT is_text").groupBy("node").agg(F.sum("n").alias("m"), F.sum(F.expr("n * ln(n)")).alias("alike"))
     looks = F.when(F.col("m") > 1, 1 - F.col("alike") / F.col("m") / F.log("m")).otherwise(1.0)
     says = F.log((F.col("m") + DOUBT) / F.col("n")) / F.log(F.col("m") + DOUBT)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkstats.llm.corpus import in_remainder, pieces, read_table, text_bytes, text_pieces
+from linkstats.llm.corpus import free_name, in_remainder, pieces, read_table, text_bytes, text_pieces
 
 UNDETERMINED = "und"
 #: Symbols: 0 for ASCII that is no letter, 1 to 26 for letters in either case, then all bytes of non-ASCII characters.
@@ -126,7 +126,8 @@ def with_letters(texts: pa.Array) -> np.ndarray:
 
 
 def language(model: ByteContexts, spark: SparkSession) -> Column:
-    """Per ``text``: ``lang_pred`` and its ``score``, the share of the winner when each language weighs 2 to the power of minus its bits.
+    """Per ``text``: ``lang_pred``, its ``score``, the share of the winner when each language weighs 2 to the power of minus its bits,
+    and ``gained``, the bits a byte that its code saves over one that knows no language.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when no language was learned. Of languages with equal codes the first
@@ -134,7 +135,7 @@ def language(model: ByteContexts, spark: SparkSession) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,gained:double>")
     def identify(texts: pa.Array) -> pa.Array:
         model, found = shared.value, []
         for piece in text_pieces(texts):
@@ -142,10 +143,12 @@ def language(model: ByteContexts, spark: SparkSession) -> Column:
             score = 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1)
             known = with_letters(piece) & bool(model.languages)
             names = [model.languages[k] if ok else UNDETERMINED for k, ok in zip(bits.argmin(1), known)]
-            found.append(pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))], ["lang_pred", "score"]))
+            gained = np.log2(SYMBOLS) - bits.min(1) / np.maximum(np.diff(text_bytes(piece)[1]), 1)
+            found.append(pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(gained)], ["lang_pred", "score", "gained"]))
         return pa.concat_arrays(found)
 
-    return identify(F.coalesce("text", F.lit("")))
+    # Spark repeats calls that it takes for deterministic, once for every field that is read.
+    return identify.asNondeterministic()(F.coalesce("text", F.lit("")))
 
 
 def training_documents(documents: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
@@ -161,17 +164,21 @@ def predicted_languages(documents: DataFrame, folds: int = 5, held_out: int = 0)
     """
     model = learn(training_documents(documents, folds, held_out))
     found = language(model, documents.sparkSession).alias("found")
-    return documents.select("doc_id", in_remainder("doc_id", folds, held_out).alias("held_out"), found).select("doc_id", "held_out", "found.*")
+    return documents.select("doc_id", in_remainder("doc_id", folds, held_out).alias("held_out"), found).select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
 def in_a_language(documents: DataFrame) -> DataFrame:
-    """The documents, all columns kept, whose text is in a language at all; those without a letter go.
+    """The documents, all columns kept, whose text is in a language.
 
-    This needs no labels: where no language can be learned, letters alone decide.
+    Texts without a letter go, and so do those that no learned language describes in fewer
+    bits than bytes at random would take. Where no language can be
+    learned, for want of labels, letters alone decide.
     """
     model = learn(training_documents(documents))
     if model.languages:
-        return documents.where(language(model, documents.sparkSession).lang_pred != UNDETERMINED)
+        name = free_name(documents, "language")
+        found = documents.withColumn(name, language(model, documents.sparkSession))
+        return found.where((F.col(name).lang_pred != UNDETERMINED) & (F.col(name).gained > 0)).select(*documents.columns)
 
     @F.arrow_udf("boolean")
     def lettered(texts: pa.Array) -> pa.Array:

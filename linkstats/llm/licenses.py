@@ -46,6 +46,9 @@ PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR B
 ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
 WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+#: The notice of the GNU licences, which differ in one word.
+NOTICE = "you can redistribute it and or modify it under the terms of the GNU {}general public license as published by the free software foundation"
+
 #: Wording of common licence statements and notices.
 TEMPLATES = (
     ("mit", "released under the [terms of the] MIT license"),
@@ -54,7 +57,14 @@ TEMPLATES = (
     ("apache-2.0", "licensed under the Apache License, Version 2.0"),
     ("gpl-2.0", "licensed under the GNU General Public License, [version] 2"),
     ("gpl-3.0", "licensed under the GNU General Public License, [version] 3"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the GNU [lesser] [affero] general public license as published by the free software foundation"),
+    ("gpl", NOTICE.format("")),
+    ("lgpl", NOTICE.format("lesser ")),
+    ("lgpl", NOTICE.format("library ")),
+    ("agpl", NOTICE.format("affero ")),
+    ("lgpl", "licensed under the GNU lesser general public license"),
+    ("agpl", "licensed under the GNU affero general public license"),
+    ("mpl-2.0", "this source code form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-2.0", "licensed under the Mozilla Public License, [version] [v.] 2.0"),
     ("cc-by-4.0", "licensed under [a] CC BY 4.0 [international]"),
     ("cc-by-sa-4.0", "licensed under [a] CC BY SA 4.0 [international]"),
     ("cc-by-nc-4.0", "licensed under [a] CC BY NC 4.0 [international]"),

@@ -16,8 +16,34 @@ from linkstats.llm.corpus import read_table
 SPACES = "\t\n\x0b\f\r "
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = ("the", "of", "and", "to", "in", "is", "that", "with", "der", "die", "und", "das", "von", "mit", "den", "ist", "le", "la", "les", "des", "et", "que", "dans", "pour", "el", "los", "las", "de", "del", "en", "por", "con")
+#: Frequent function words, by language.
+STOP_WORDS = {
+    "Czech": "a že na se je to ale jako pro jsou byl který",
+    "Danish": "og det er til som på med for ikke den der har",
+    "Dutch": "de het een en van is dat niet met voor zijn op",
+    "English": "the of and to in is that with",
+    "Finnish": "ja on ei se että oli ovat mutta kun niin hän myös",
+    "French": "le la les des et que dans pour",
+    "German": "der die und das von mit den ist",
+    "Greek": "και το να του η της με που την για είναι από",
+    "Hungarian": "a az és hogy nem egy is volt meg csak ez mint",
+    "Indonesian": "yang dan di dengan untuk dari ini itu tidak pada adalah dalam",
+    "Italian": "il che di per non una con sono del della anche più",
+    "Norwegian": "og det er til som på med for ikke den har ble",
+    "Polish": "i w nie na się to że z do jest jak od",
+    "Portuguese": "o que de não uma para com os por mais dos como",
+    "Romanian": "și de la în nu este cu care pe din pentru mai",
+    "Russian": "и в не на что с он как это по но из",
+    "Spanish": "el los las de del en por con",
+    "Swedish": "och det är att som på med för inte den har av",
+    "Turkish": "ve bir bu için da de ile çok olarak daha gibi ne",
+    "Ukrainian": "і в не на що з він як це та до але",
+    "Vietnamese": "và của là có không được cho trong một các người với",
+}
+ALL_STOP_WORDS = sorted({word for words in STOP_WORDS.values() for word in words.split()})
+
+#: Letters of the scripts in which these languages are written.
+LISTED_LETTERS = r"[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]"
 
 
 @dataclass(frozen=True)
@@ -61,12 +87,17 @@ def _repeated(hashes: str, size: int) -> str:
 
 
 def text_counts(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``doc_id`` and the counts that thresholds may use; a null text has no words, lines or symbols."""
+    """``doc_id`` and the counts that thresholds may use; a null text has no words, lines or symbols.
+
+    ``n_stop_words`` is null for texts in scripts of which no function words are listed.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.filter(F.split(body, f"[{SPACES}]+"), lambda word: word != "")
     lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
     split = documents.select("doc_id", body.alias("body"), words.alias("words"), lines.alias("lines"))
     size = lambda column: F.size(column).cast("long")
+    # Function words tell nothing about a text in a script of which none are listed.
+    listed = F.exists("words", lambda word: word.rlike(LISTED_LETTERS)) | ~F.col("body").rlike(r"\p{L}")
     return split.select(
         "doc_id",
         size("words").alias("n_words"),
@@ -75,7 +106,7 @@ def text_counts(documents: DataFrame, text: str = "text") -> DataFrame:
         size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_window_words("words").alias("n_repeat_words"),
-        size(F.array_intersect(F.transform("words", F.lower), F.array(*map(F.lit, STOP_WORDS)))).alias("n_stop_words"),
+        F.when(listed, size(F.array_intersect(F.transform("words", F.lower), F.array(*map(F.lit, ALL_STOP_WORDS))))).alias("n_stop_words"),
     )
 
 

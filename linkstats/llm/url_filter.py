@@ -5,7 +5,8 @@ Paths are generalised into templates, segment by segment: numbers become
 ``*``. Templates of one host whose labelled URLs are blocked about equally often
 are merged. A template is rejected if its smoothed share of blocked URLs among
 the labelled ones is high. Where no other labels are given, the URLs that a
-rule covers are the labelled ones. A template without labelled URLs is allowed:
+rule covers are the labelled ones. A template without labelled URLs goes by those
+that read the same on other hosts, and is allowed if none of them has any:
 how often other places are blocked says nothing about it.
 
 Everything is a DataFrame expression, aggregate or equi-join. Counts are taken
@@ -58,21 +59,24 @@ def path_templates(shapes: DataFrame, least_share: float = 0.05) -> DataFrame:
 
     Within the URLs of a host that begin alike, a segment that less than
     ``least_share`` of them carry is variable. An empty segment marks a path's
-    end. Each level is stored, since the next one reads it several times.
+    end. A branch with a single shape ends at once, however deep that is. Each level
+    is stored, since the next one reads it several times.
     """
     marked = shapes.withColumns({"segments": F.filter(F.split("shape", "/"), lambda x: x != ""), "template": F.lit("")})
-    deepest = marked.agg(F.max(F.size("segments"))).first()[0] or 0
-    ended = []
-    for level in range(deepest + 1):
+    ended, level = [], 0
+    while not level or not marked.isEmpty():
         marked = marked.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
         each = marked.groupBy("host", "template", "segment").agg(F.sum("n").alias("own"))
-        whole = each.groupBy("host", "template").agg(F.sum("own").alias("all"))
+        whole = marked.groupBy("host", "template").agg(F.sum("n").alias("all"), (F.min("shape") == F.max("shape")).alias("single"))
         kept = (F.col("own") >= least_share * F.col("all")) | (F.col("segment") == "")
-        named = each.join(whole, ["host", "template"]).select("host", "template", "segment", F.when(kept, F.col("segment")).otherwise("*").alias("name"))
-        marked = checkpointed(marked.join(named, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.lit("/"), "name")).drop("name", "segment"))
-        ended.append(marked.where(F.size("segments") == level))
-        marked = marked.where(F.size("segments") > level)
-    return reduce(DataFrame.unionByName, ended).drop("segments")
+        named = each.join(whole, ["host", "template"]).select("host", "template", "segment", "single", F.when(kept, F.col("segment")).otherwise("*").alias("name"))
+        rest = F.array_join(F.concat(F.slice("segments", level + 1, F.greatest(F.size("segments") - level, F.lit(0))), F.array(F.lit(""))), "/")
+        longer = F.concat("template", F.lit("/"), F.when(F.col("single"), rest).otherwise(F.col("name")))
+        marked = marked.join(named, ["host", "template", "segment"]).withColumns({"template": longer, "done": F.col("single") | (F.size("segments") == level)})
+        marked = checkpointed(marked.drop("name", "segment", "single"))
+        ended.append(marked.where("done"))
+        marked, level = marked.where("NOT done").drop("done"), level + 1
+    return reduce(DataFrame.unionByName, ended).drop("segments", "done")
 
 
 def judged_templates(templates: DataFrame, prior_weight: float = 2.0, deviation: float = 1.96) -> DataFrame:
@@ -80,8 +84,8 @@ def judged_templates(templates: DataFrame, prior_weight: float = 2.0, deviation:
 
     A template whose share differs from its host's by less than ``deviation``
     standard errors takes part in the host's common share. One without labelled
-    URLs has nothing to compare and stays alone; its purity is the share of all
-    hosts, on no evidence.
+    URLs takes the evidence of the templates that read the same on other hosts.
+    Where those have none either, its purity is the share of all hosts, on no evidence.
     """
     each = templates.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     host = each.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
@@ -92,17 +96,19 @@ def judged_templates(templates: DataFrame, prior_weight: float = 2.0, deviation:
     group = F.when(alike, F.lit("")).otherwise(F.col("template"))
     grouped = each.join(host, "host").withColumn("branch", group)
     pooled = grouped.groupBy("host", "branch").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
+    elsewhere = each.groupBy("template").agg(F.sum("labelled").alias("same_labelled"), F.sum("blocked").alias("same_blocked"))
+    labelled, blocked = (F.when(F.col("all_labelled") > 0, F.col(f"all_{kind}")).otherwise(F.col(f"same_{kind}")) for kind in ("labelled", "blocked"))
     common = F.coalesce(prior.scalar(), F.lit(0.0))
-    purity = (F.col("all_blocked") + prior_weight * common) / (F.col("all_labelled") + prior_weight)
-    return grouped.join(pooled, ["host", "branch"]).select("host", "template", purity.alias("purity"), F.col("all_labelled").alias("evidence"))
+    purity = (blocked + prior_weight * common) / (labelled + prior_weight)
+    return grouped.join(pooled, ["host", "branch"]).join(elsewhere, "template").select("host", "template", purity.alias("purity"), labelled.alias("evidence"))
 
 
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, most_blocked: float = 0.9) -> DataFrame:
     """``host``, ``path``, fitting ``rule``, ``verdict``, ``template`` and ``purity`` of every page's URL.
 
     A rule decides where one fits. Else a URL is blocked if its template's purity
-    is above ``most_blocked``. A template without labelled URLs has no purity and
-    blocks nothing. URLs without a host are judged by templates like any host's.
+    is above ``most_blocked``. A template without labelled URLs, here or on other
+    hosts, has no purity and blocks nothing. URLs without a host are judged by templates like any host's.
     Repeated pages are judged each on its own.
     """
     host, path = url_parts()
