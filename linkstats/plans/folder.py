@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkstats.network import circles, communities, core, groups, reach
 from linkstats.operators import activity, earlier_visits, friends, sessions, similar_pages as page_pairs, suggestions, summary
 from linkstats.operators import profiles as profile_ops
-from linkstats.plans import cleaning, forecast, influence, reports
+from linkstats.plans import cleaning, forecast, influence, profile_feed, reports
 from linkstats.plans import feed as feed_jobs
 from linkstats.session import new_folder
 from linkstats.sources import lines as line_scans
@@ -288,6 +288,10 @@ def clean_network_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports: each writes its key<TAB>value lines to a new folder and returns them as written.
 
 
+def apply_profile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile_feed.apply_profile_feed(read_profiles(spark, data_dir), read_feed_lines(spark, data_dir), new_folder(spark, "profile-feed"))
+
+
 def table_inputs(data_dir: str) -> dict[str, str]:
     return {kind: table_path(data_dir, kind) for kind in ("profiles", "friendships", "access_log")}
 

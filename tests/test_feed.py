@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from comparisons import normalize, spark_rows
 from linkstats.operators import friends
 from linkstats.plans import feed as feed_jobs
-from linkstats.plans import folder
+from linkstats.plans import folder, profile_feed
 from linkstats.sources import lines as scans
+from linkstats.sources.tables import PROFILES_SCHEMA
 
 
 def test_ingest_counts_and_rerun(spark, sf001, tmp_path):
@@ -62,3 +63,19 @@ def test_ingest_with_missing_sources(spark, tmp_path):
     assert spark_rows(feed_jobs.ingest_feed_lines(spark, raw, out)) == [("myPage.csv", 2, 1, 1)]
     assert feed_jobs.ingested_table(spark, out, "friendships").count() == 0
     assert spark_rows(feed_jobs.ingested_table(spark, out, "quarantine").select("line_id", "reason")) == [(2, "bad_integer")]
+
+
+def test_profiles_are_updated_from_lines(spark, tmp_path):
+    # Made-up profiles and lines: one changed twice, one unchanged, a new one, an invalid line and one of another file.
+    stored = spark.createDataFrame([(1, "Ada", "British", 44, "Chess"), (2, "Ben", None, 33, ""), (3, "Cy", "French", 33, "Golf")], PROFILES_SCHEMA)
+    lines = ["1,Ada,British,44,Golf", "1,Ada,British,44,Rowing", "3,Cy,French,33,Golf", "7,Dee,German,49,", "x,Eve,German,49,Chess"]
+    feed_lines = spark.createDataFrame([*((i, "myPage.csv", line) for i, line in enumerate(lines)), (9, "friends.csv", "1,2,3,x")], "line_id BIGINT, source STRING, line STRING")
+    root = str(tmp_path / "out")
+    found = {row.id: (row.hobby, row.change) for row in profile_feed.apply_profile_feed(stored, feed_lines, root).collect()}
+    assert found == {1: ("Rowing", "changed"), 2: ("", "kept"), 3: ("Golf", "same"), 7: ("", "new")}
+    assert [tuple(row) for row in feed_jobs.ingested_table(spark, root, "profile_history").collect()] == [(1, "Ada", "British", 44, "Chess")]
+    assert [row.line for row in feed_jobs.ingested_table(spark, root, "quarantine").collect()] == [lines[4]]
+    updated = feed_jobs.ingested_table(spark, root, "profiles").drop("change")
+    again = {row.id: (row.hobby, row.change) for row in profile_feed.apply_profile_feed(updated, feed_lines, root).collect()}
+    assert again == {id: (hobby, "kept" if id == 2 else "same") for id, (hobby, _) in found.items()}
+    assert feed_jobs.ingested_table(spark, root, "profile_history").count() == 0

@@ -7,7 +7,7 @@ import pytest
 from comparisons import duck_rows, normalize, spark_rows
 from linkstats.network import circles
 from linkstats.operators import activity, earlier_visits, friends, profiles, sessions, similar_pages, suggestions, summary
-from linkstats.plans import cleaning, feed, folder, reports
+from linkstats.plans import cleaning, feed, folder, profile_feed, reports
 from linkstats.sources import lines
 from linkstats.streaming import counts, unvisited, upsert
 from linkstats.streaming import sessions as streaming_sessions
@@ -60,6 +60,7 @@ CASES = {
 WRITING_CASES = {
     "validate_feed_lines_quarantined": lines.VALIDATE_FEED_LINES_SQL,
     "clean_network_tables": cleaning.CLEAN_NETWORK_TABLES_SQL,
+    "apply_profile_feed": profile_feed.APPLY_PROFILE_FEED_SQL,
     "ingest_feed_lines": feed.INGEST_FEED_LINES_SQL,
     "british_users_report": reports.BRITISH_USERS_REPORT_SQL,
     "top_pages_report": reports.TOP_PAGES_REPORT_SQL,
