@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkstats.network import circles, communities, core, groups, reach
 from linkstats.operators import activity, earlier_visits, friends, sessions, similar_pages as page_pairs, suggestions, summary
 from linkstats.operators import profiles as profile_ops
-from linkstats.plans import cleaning, forecast, influence, profile_feed, reports
+from linkstats.plans import cleaning, forecast, influence, profile_feed, recommendations, reports
 from linkstats.plans import feed as feed_jobs
 from linkstats.session import new_folder
 from linkstats.sources import lines as line_scans
@@ -122,6 +122,10 @@ def lost_interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.lost_interest_forecast(read_access_log(spark, data_dir))
 
 
+def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.page_recommendations(read_access_log(spark, data_dir), read_friendships(spark, data_dir))
+
+
 # The whole network
 
 
