@@ -94,16 +94,17 @@ def test_token_counts_of_a_table(documents):
         assert row.n_tokens == n
 
 
-def test_benchmark_windows(spark, documents):
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 90])
+def test_benchmark_windows(spark, documents, block_bytes):
     texts = made_up()
-    items = {"b": " ".join(PLAIN.findall(texts[7] or "")[:30]), "a": "Stone? ÜBER", "none": "...", "c": texts[20], "d": "nowhere at all", "é": "General, public"}
+    items = {"b": " ".join(PLAIN.findall(texts[7] or "")[:30]), "a": "Stone? ÜBER", "none": "...", "c": texts[20], "d": "nowhere at all", "é": "General, public", "whole": texts[20], "five": " ".join(PLAIN.findall(texts[7])[5:10])}
     benchmark = spark.createDataFrame(list(items.items()), "item_id STRING, text STRING")
     windows = {}
     for item, text in items.items():
         words = PLAIN.findall(lowered(text))
         for k in range(max(1, len(words) - 9) if words else 0):
             windows.setdefault(tuple(words[k : k + 10]), set()).add(item)
-    for i, row in rows_of(decontamination.find_benchmark_text(documents, benchmark)).items():
+    for i, row in rows_of(decontamination.find_benchmark_text(documents, benchmark, block_bytes=block_bytes)).items():
         words, hit, own = PLAIN.findall(lowered(texts[i])), set(), set()
         for window, named in windows.items():
             for k in range(len(words) - len(window) + 1):
@@ -111,6 +112,34 @@ def test_benchmark_windows(spark, documents):
                     hit.update(range(k, k + len(window)))
                     own |= named
         assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(own))
+        assert len(row.spans) == sum(k - 1 not in hit for k in hit)
+    kept = decontamination.without_benchmark_text(documents, benchmark, block_bytes=block_bytes)
+    assert kept.columns == documents.columns and kept.count() < documents.count()
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 10])
+def test_windows_are_found_whole_or_in_stretches(size):
+    """Few different words, so that windows overlap, repeat and share their seeds."""
+    rng = random.Random(size)
+    for _ in range(300):
+        items = {str(i): rng.choices("abc", k=rng.randrange(1, 30)) for i in range(4)}
+        text = rng.choices("abcd", [9, 9, 9, 1], k=rng.randrange(60))
+        if rng.random() < 0.7:
+            text += items["2"][: rng.randrange(30)] + ["d"] + items["3"][rng.randrange(9) :]
+        hit, own = set(), set()
+        for item, words in items.items():
+            for k in range(max(1, len(words) - size + 1)):
+                window = words[k : k + size]
+                for at in range(len(text) - len(window) + 1):
+                    if text[at : at + len(window)] == window:
+                        hit.update(range(at, at + len(window)))
+                        own.add(item)
+        plain = {item: f" {' '.join(words)} ".encode() for item, words in items.items()}
+        for most in (10**6, 25):
+            found = decontamination.Windows([(item, part) for item, text_ in plain.items() for part in decontamination.stretches(text_, size, most)], size)
+            n_words, named, runs = found.find(" ".join(text).encode())
+            assert (n_words, named) == (len(text), sorted(own))
+            assert {k for first, end, *_ in runs for k in range(first, end)} == hit
 
 
 def test_licence_phrases(documents):
