@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from linkstats.llm.corpus import PLAIN, each_text, free_name, plain_words, read_table, stored, text_pieces
 
-#: Benchmark text for one automaton, which takes some thirty times as much memory in each worker.
+#: Benchmark text for one automaton, which takes some forty times as much memory in each worker.
 BLOCK_BYTES = 8 << 20
 
 RUN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "first", "end")])
