@@ -42,6 +42,16 @@ def test_a_late_access_joins_two_stored_sessions(spark, tmp_path):
     assert run() == joined == normalize(spark_rows(sessions.visit_sessions(accesses(spark, EARLY + LATE))))
 
 
+def test_the_stream_of_sessions_keeps_no_state_and_counts_a_replayed_batch_once(spark, tmp_path):
+    accesses(spark, EARLY).coalesce(1).write.parquet(str(tmp_path / "source"))
+    for checkpoint in ("first", "replayed"):
+        stream = counts.read_access_stream(spark, str(tmp_path / "source"))
+        streaming_sessions.start_visit_sessions(stream, str(tmp_path / "table"), str(tmp_path / checkpoint)).awaitTermination()
+        assert not (tmp_path / checkpoint / "state").exists()
+    found = normalize(spark_rows(streaming_sessions.visit_sessions_table(spark, str(tmp_path / "table"))))
+    assert found == [(1, 0, 1800, 3, 2), (1, 5000, 5000, 1, 1), (3, 0, 0, 1, 1), (3, 1801, 1801, 1, 1)]
+
+
 @pytest.mark.parametrize("pause", [0, 1, 30])
 def test_sessions_equal_a_walk_through_each_visitors_accesses(spark, pause):
     rng = random.Random(pause)
