@@ -144,3 +144,10 @@ def test_a_network_without_listings(network):
     assert set(spark_rows(communities.friend_communities(profiles, none))) == {(x, x, 1) for x in (0, 1, 2, 500, 501)}
     assert set(spark_rows(circles.friend_circles(profiles, none))) == {(x, 0, 0, None) for x in (0, 1, 2, 500, 501)}
     assert both_ways(ties(none)).isEmpty()
+
+
+def test_reach_stores_counts_and_no_sets(spark, network, tmp_path, monkeypatch):
+    monkeypatch.setattr(reach, "new_folder", lambda spark, label: str(tmp_path))
+    found = spark_rows(reach.reach_within_steps(*network, max_steps=3))
+    assert len(found) == 3 * len(everyone())
+    assert [spark.read.parquet(str(folder)).columns for folder in sorted(tmp_path.iterdir())] == [["id", "steps", "n_people"]] * 3
