@@ -64,6 +64,11 @@ def test_network_core(network):
     assert dict(spark_rows(core.network_core(*network))) == expected
 
 
+def test_core_rounds_hold_only_people_whose_core_falls(spark):
+    asked = spark.createDataFrame([(1, 3, 1), (1, 3, 2), (1, 3, 9), (2, 2, 2), (2, 2, 5), (3, 1, 1)], "a BIGINT, a_core BIGINT, core BIGINT")
+    assert spark_rows(core._lowered(asked)) == [(1, 3, 2)]
+
+
 def test_reach_within_steps(network):
     links = set(made_up_listings())
     found = {(row.id, row.steps): row.n_people for row in reach.reach_within_steps(*network).collect()}
