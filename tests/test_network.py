@@ -85,6 +85,12 @@ def test_influence_scores_solve_the_equations(spark, request, network, source):
     assert abs(sum(found.values()) - 1) < 1e-6
 
 
+def test_influence_is_passed_on_by_those_who_received_enough(spark):
+    links = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5), (2, 3, 1.0), (3, 1, 1.0)], "person_id BIGINT, friend_id BIGINT, part DOUBLE")
+    received = spark.createDataFrame([(1, 0.5), (2, 0.25), (3, 0.001)], "id BIGINT, received DOUBLE")
+    assert spark_rows(influence.passed_along(links, received, 0.01).orderBy("id")) == [(2, 0.25), (3, 0.5)]
+
+
 def test_influence_scores_of_nobody(network):
     profiles, friendships, _ = network
     assert influence.influence_scores(friendships.limit(0), profiles.limit(0)).count() == 0
