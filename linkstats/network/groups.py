@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkstats.network.ties import listings, people
-from linkstats.session import new_folder, written
+from linkstats.session import new_folder, placed, written
+
+
+def better_leaders(links: DataFrame, changed: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``id, leader`` of everyone to whom someone among ``changed`` who lists them offers a higher leader than they have."""
+    offered = links.join(changed.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id")).agg(F.max("leader").alias("offer"))
+    return offered.join(leaders, "id").where("offer > leader").select("id", F.col("offer").alias("leader"))
 
 
 class _Search:
@@ -22,11 +28,16 @@ class _Search:
 
     def trim(self) -> None:
         """Drop people whom nobody lists or who list nobody, until all that are left have both: they are alone."""
-        before = None
-        while before != (size := self.links.count()):
-            before = size
-            listed, listing = self.links.select(F.col("b").alias("a")).distinct(), self.links.select(F.col("a").alias("b")).distinct()
-            self.links = self.keep(self.links.join(listed, "a", "left_semi").join(listing, "b", "left_semi"))
+        while not (alone := self.keep(self.one_sided())).isEmpty():
+            links = self.links
+            for end in "ab":
+                links = links.join(alone.select(F.col("id").alias(end)), end, "left_anti")
+            self.links = self.keep(links)
+
+    def one_sided(self) -> DataFrame:
+        """``id`` of everyone who only lists or is only listed: soon few, whom Spark sends to the listings."""
+        ends = self.links.select(F.col("a").alias("id"), F.lit(1).alias("lists")).unionAll(self.links.select("b", F.lit(0)))
+        return ends.groupBy("id").agg(F.min("lists").alias("least"), F.max("lists").alias("most")).where("least = most").select("id")
 
     def leaders(self) -> DataFrame:
         """``id`` and ``leader``: the best connected of all people who reach them.
@@ -36,11 +47,13 @@ class _Search:
         ends = self.links.select(F.col("a").alias("id"), F.lit(1).alias("lists")).unionAll(self.links.select("b", F.lit(0)))
         rank = F.least(F.sum("lists"), F.count("*") - F.sum("lists"))
         own = ends.groupBy("id").agg(rank.alias("rank")).select("id", F.struct("rank", "id").alias("leader"))
-        leaders = self.keep(own.withColumn("before", F.lit(None).cast(own.schema["leader"].dataType)))
-        while not (changed := leaders.where("before IS NULL OR leader > before")).isEmpty():
-            offered = self.links.join(changed.select(F.col("id").alias("a"), "leader"), "a").select(F.col("b").alias("id"), "leader", F.lit(None).alias("before"))
-            both = leaders.select("id", "leader", F.col("leader").alias("before")).unionByName(offered)
-            leaders = self.keep(both.groupBy("id").agg(F.max("leader").alias("leader"), F.max("before").alias("before")))
+        leaders = changed = self.keep(own)
+        links = placed(self.links, "a")
+        while not changed.isEmpty():
+            changed = self.keep(better_leaders(links, changed, leaders))
+            known = leaders.join(changed.withColumnRenamed("leader", "better"), "id", "left")
+            leaders = self.keep(known.select("id", F.coalesce("better", "leader").alias("leader")))
+        links.unpersist()
         return leaders.select("id", F.col("leader.id").alias("leader"))
 
     def groups(self) -> DataFrame:
@@ -48,11 +61,16 @@ class _Search:
         leaders = self.leaders()
         a, b = leaders.toDF("a", "leader"), leaders.toDF("b", "b_leader")
         inside = self.keep(self.links.join(a, "a").join(b, "b").where("leader = b_leader").select("a", "b", "leader"))
-        found, turn = self.keep(leaders.where("id = leader").withColumn("turn", F.lit(0))), 0
-        while not (new := found.where(F.col("turn") == turn)).isEmpty():
-            turn += 1
-            back = inside.join(new.select(F.col("id").alias("b")), "b").select(F.col("a").alias("id"), "leader", F.lit(turn).alias("turn"))
-            found = self.keep(found.unionByName(back).groupBy("id", "leader").agg(F.min("turn").alias("turn")))
+        back = placed(inside, "b")
+        found = new = self.keep(leaders.where("id = leader"))
+        while not new.isEmpty():
+            reaching = back.join(new.select(F.col("id").alias("b")), "b").select(F.col("a").alias("id"), "leader").distinct()
+            new = self.keep(reaching.join(found, "id", "left_anti"))
+            found = found.unionAll(new)
+            if self.number % 16 == 0:  # so that the plan stays short on long chains
+                found = self.keep(found)
+        back.unpersist()
+        found = self.keep(found)
         for end in "ab":
             inside = inside.join(found.select(F.col("id").alias(end)), end, "left_anti")
         self.links = self.keep(inside.select("a", "b"))

@@ -54,6 +54,14 @@ def test_mutual_reach_groups(network):
     assert set(spark_rows(groups.mutual_reach_groups(profiles, turned))) == expected
 
 
+def test_leaders_change_only_for_people_offered_a_higher_one(spark):
+    leader = "id BIGINT, leader STRUCT<rank: BIGINT, id: BIGINT>"
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4)], "a BIGINT, b BIGINT")
+    leaders = spark.createDataFrame([(1, (5, 1)), (2, (4, 2)), (3, (9, 3)), (4, (1, 4))], leader)
+    found = groups.better_leaders(links, leaders.where("id < 3"), leaders)
+    assert [(row.id, tuple(row.leader)) for row in found.collect()] == [(2, (5, 1))]
+
+
 def test_network_core(network):
     links = {frozenset(pair) for pair in made_up_listings() if pair[0] != pair[1]}
     expected, k, left = {}, 0, everyone()
