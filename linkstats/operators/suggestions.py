@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Candidates are counted in tasks of about this many.
+CANDIDATES_PER_TASK = 1 << 20
+
 FRIEND_SUGGESTIONS_SQL = """
 WITH links AS (SELECT DISTINCT person_id, friend_id FROM friendships),
 found AS (SELECT a.person_id, b.friend_id AS suggested_id, count(*) AS n_via
@@ -19,6 +22,14 @@ QUALIFY position <= 8
 """
 
 
+def _tasks_for_candidates(friendships: DataFrame) -> int:
+    """How many tasks to count the candidates in: through each person come as many as list them times as many as they list."""
+    listers = friendships.groupBy(F.col("friend_id").alias("via")).agg(F.count("*").cast("double").alias("listers"))
+    listed = friendships.groupBy(F.col("person_id").alias("via")).agg(F.count("*").alias("listed"))
+    candidates = listers.join(listed, "via").agg(F.sum(F.col("listers") * F.col("listed"))).first()[0] or 0
+    return max(int(friendships.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(candidates // CANDIDATES_PER_TASK))
+
+
 def friend_suggestions(friendships: DataFrame, profiles: DataFrame, k: int = 8) -> DataFrame:
     """The ``k`` people with a profile whom most of a person's listed friends list, but the person does not.
 
@@ -29,6 +40,8 @@ def friend_suggestions(friendships: DataFrame, profiles: DataFrame, k: int = 8)
     execution splits a popular one. The person's own listings go through the
     same aggregate as the candidates and strike those out, which saves an
     anti-join over all candidates. Names are joined to the chosen rows only.
+    Candidates far outnumber listings, so they are spread over tasks by their own
+    number before they are counted.
     """
     links = friendships.select("person_id", "friend_id").distinct()
     with_profile = links.join(profiles.select(F.col("id").alias("friend_id")), "friend_id", "left_semi")
@@ -42,6 +55,7 @@ def friend_suggestions(friendships: DataFrame, profiles: DataFrame, k: int = 8)
     listed = links.select("person_id", F.col("friend_id").alias("suggested_id"), F.lit(0).alias("n"), F.lit(True).alias("listed"))
     counted = (
         candidates.unionByName(listed)
+        .repartition(_tasks_for_candidates(friendships), "person_id", "suggested_id")
         .groupBy("person_id", "suggested_id")
         .agg(F.sum("n").alias("n_via"), F.bool_or("listed").alias("listed"))
         .where("NOT listed")

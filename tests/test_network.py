@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -53,6 +55,16 @@ def test_friend_suggestions(network):
     assert normalize(spark_rows(first)) == [row for row in expected if row[4] == 1]
 
 
+def test_suggestions_are_counted_in_tasks_of_limited_size(spark, monkeypatch, capsys):
+    """100 people list person 0, who lists 100 others: 10,000 candidates from 200 listings."""
+    monkeypatch.setattr(suggestions, "CANDIDATES_PER_TASK", 500)
+    friendships = spark.range(1, 101).selectExpr("id AS person_id", "0L AS friend_id").unionAll(spark.range(101, 201).selectExpr("0L", "id"))
+    found = suggestions.friend_suggestions(friendships, spark.range(201).selectExpr("id", "string(id) AS name"))
+    found.explain()
+    assert re.search(r"hashpartitioning\(person_id#\d+L, suggested_id#\d+L, 20\)", capsys.readouterr().out)
+    assert normalize(spark_rows(found)) == [(person, 100 + n, str(100 + n), 1, n) for person in range(1, 101) for n in range(1, 9)]
+
+
 def test_visitor_retention(network):
     found = activity.visitor_retention(network[2])
     assert normalize(spark_rows(found)) == [(0, 0, 4, 4, 1.0), (0, 6, 2, 4, 0.5), (0, 10, 1, 4, 0.25), (6, 0, 1, 1, 1.0)]
