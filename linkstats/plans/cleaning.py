@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkstats.plans.feed import commit_load
@@ -16,6 +16,9 @@ ROWS_NAMING_PEOPLE = {
     "access_log": ("access_id", "by_who", "what_page"),
 }
 
+#: People are marked by one of so many bits. They are sent to every task as 64 bits a row, which is a million short rows at most.
+MARKS = 1 << 26
+
 CLEAN_NETWORK_TABLES_SQL = """
 WITH kept AS (
     SELECT 'friendships' AS table_name, rel_id AS row_id, any_value(person_id) AS a, any_value(friend_id) AS b, count(*) AS n
@@ -32,6 +35,27 @@ SELECT 'profiles', count(*), 0, 0, count(*) FROM profiles
 """
 
 
+def _mark(person: str) -> Column:
+    return F.pmod(F.xxhash64(person), F.lit(MARKS))
+
+
+def possibly_naming(rows: DataFrame, people: list[str], ids: DataFrame) -> DataFrame:
+    """``rows`` with ``suspect``: true wherever a column of ``people`` is null or names one of ``ids``, and by chance in a few other rows.
+
+    The rows stay where they are, so that only suspects have to be looked up.
+    """
+    bit = F.expr("shiftleft(1L, int(mark & 63))")
+    marks = ids.select(_mark("id").alias("mark")).groupBy(F.shiftright("mark", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked, suspect = rows, F.lit(False)
+    for person in people:
+        theirs = marks.toDF(f"{person}_word", f"{person}_bits")
+        marked = marked.withColumn(f"{person}_mark", _mark(person))
+        marked = marked.join(F.broadcast(theirs), F.shiftright(f"{person}_mark", 6) == F.col(f"{person}_word"), "left")
+        hit = F.expr(f"shiftright({person}_bits, int({person}_mark & 63)) & 1L") == 1
+        suspect = suspect | F.col(person).isNull() | F.coalesce(hit, F.lit(False))
+    return marked.select(*rows.columns, suspect.alias("suspect"))
+
+
 def clean_network_tables(profiles: DataFrame, friendships: DataFrame, access_log: DataFrame, out_root: str) -> DataFrame:
     """Write the tables without rows delivered twice and without rows that name people lacking a profile.
 
@@ -59,19 +83,23 @@ def clean_network_tables(profiles: DataFrame, friendships: DataFrame, access_log
     for table, rows in (("friendships", friendships), ("access_log", access_log)):
         row_id, *people = ROWS_NAMING_PEOPLE[table]
         single = rows.where(F.col(row_id).isNotNull()).groupBy(row_id).agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
-        judged = single.unionByName(rows.where(F.col(row_id).isNull()))
-        # Usually few: Spark then sends them to the rows, which stay where they are.
+        single = single.unionByName(rows.where(F.col(row_id).isNull()))
         named = rows.select(F.explode(F.array(*people)).alias("id")).distinct()
-        unknown = named.join(profiles.select("id"), "id", "left_anti")
+        unknown = named.join(profiles.select("id"), "id", "left_anti").persist(StorageLevel.DISK_ONLY)
+        # Most rows name known people only and stay where they are; the others are looked up.
+        single = possibly_naming(single, people, unknown).persist(StorageLevel.DISK_ONLY)
+        judged = single.where("suspect")
         for column in people:
             judged = judged.join(unknown.select(F.col("id").alias(column), F.lit(True).alias(f"{column}_unknown")), column, "left")
         judged = judged.withColumn("orphan", F.expr(" OR ".join(f"{column} IS NULL OR {column}_unknown IS NOT NULL" for column in people)))
         judged = judged.select(*rows.columns, "orphan").persist(StorageLevel.DISK_ONLY)
         try:
             orphans = written(judged.where("orphan").drop("orphan"), f"{table}_quarantine")
-            account.append((table, rows, orphans, written(judged.where("NOT orphan").drop("orphan"), table)))
+            clean = single.where("NOT suspect").drop("suspect").unionByName(judged.where("NOT orphan").drop("orphan"))
+            account.append((table, rows, orphans, written(clean, table)))
         finally:
-            judged.unpersist()
+            for kept in (judged, single, unknown):
+                kept.unpersist()
     commit_load(spark, out_root, load_id)
 
     def total(df: DataFrame):

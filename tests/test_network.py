@@ -140,3 +140,13 @@ def test_inactive_users_from_lines(spark):
     rows = [(i, "accessLog.csv", line) for i, line in enumerate(log)] + [(9, "friends.csv", "6,5,2,1,7")]
     lines = spark.createDataFrame(rows, "line_id BIGINT, source STRING, line STRING")
     assert normalize(spark_rows(feed.inactive_users_from_lines(lines))) == [(7, 5.0), (9, 11.57)]
+
+
+def test_only_suspect_rows_are_looked_up(spark):
+    rows = spark.range(20_000).selectExpr("id", "id % 5000 AS a", "if(id = 7, NULL, id % 4999) AS b")
+    unknown = spark.range(0, 5000, 100)
+    found = cleaning.possibly_naming(rows, ["a", "b"], unknown)
+    assert found.count() == 20_000
+    naming = "a % 100 = 0 OR b % 100 = 0 OR b IS NULL"
+    assert found.where(f"({naming}) AND NOT suspect").isEmpty()
+    assert found.where(f"suspect AND NOT ({naming})").count() < 100
