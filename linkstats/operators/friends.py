@@ -128,14 +128,15 @@ def union_interactions(friendships: DataFrame, access_log: DataFrame) -> DataFra
     return edges.unionByName(visits)
 
 
-def pair_flags(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+def pair_flags(friendships: DataFrame, access_log: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each (person, other) pair seen in either table: is it a listed friendship, was it accessed.
 
     Friendship rows and access rows are tagged and unioned, then reduced by
     one partial + final aggregate on the pair: repeats collapse map-side,
     the only shuffle is on the pair (a hot person or page spreads over all
     their pairs), and no join is needed. Columns ``person_id, other_id,
-    listed, visited``.
+    listed, visited``. With ``tasks`` the rows are first spread over so many tasks,
+    each of which then holds only its share of the pairs.
     """
     edges = friendships.select(
         "person_id", F.col("friend_id").alias("other_id"), F.lit(True).alias("_listed"), F.lit(False).alias("_visited")
@@ -146,9 +147,11 @@ def pair_flags(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
         F.lit(False).alias("_listed"),
         F.lit(True).alias("_visited"),
     )
+    both = edges.unionByName(visits)
+    if tasks:
+        both = both.repartition(tasks, "person_id", "other_id")
     return (
-        edges.unionByName(visits)
-        .groupBy("person_id", "other_id")
+        both.groupBy("person_id", "other_id")
         .agg(F.bool_or("_listed").alias("listed"), F.bool_or("_visited").alias("visited"))
     )
 
@@ -179,13 +182,14 @@ def friend_counts_text_order(friendships: DataFrame, profiles: DataFrame) -> Dat
 
 
 
-def unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
+def unvisited_friends(friendships: DataFrame, access_log: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct directed friendships whose friend's page the person never opened.
 
     The listed pairs of :func:`pair_flags` without any access: one aggregate
-    on the pair instead of two de-duplications and an anti-join.
+    on the pair instead of two de-duplications and an anti-join. ``tasks`` is that
+    of :func:`pair_flags`.
     """
-    flags = pair_flags(friendships, access_log)
+    flags = pair_flags(friendships, access_log, tasks)
     return flags.where(F.col("listed") & ~F.col("visited")).select("person_id", F.col("other_id").alias("friend_id"))
 
 

@@ -18,7 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from linkstats.operators.friends import unvisited_friends
 from linkstats.plans.folder import read_friendships
 from linkstats.session import new_folder
-from linkstats.streaming.counts import BATCH, FILES_PER_BATCH, PRESENT, compact_changes, current_rows, read_access_stream, table_stream_source
+from linkstats.streaming.counts import BATCH, FILES_PER_BATCH, PRESENT, compact_changes, read_access_stream, stored_changes, table_stream_source
+
+#: Listed and stored pairs are compared in tasks of about this many.
+PAIRS_PER_TASK = 1 << 20
 
 # Key, value columns and DDL schema of the visited-pairs table.
 VISITED_PAIRS = (["person_id", "friend_id"], [], "person_id BIGINT, friend_id BIGINT")
@@ -46,10 +49,12 @@ def unvisited_friends_now(spark: SparkSession, friendships: DataFrame, table: st
     """Distinct friendship pairs with no stored access: ``person_id, friend_id``.
 
     Before the first micro-batch has stored anything, every pair is unvisited.
+    Pairs are stored once or more and never removed, so they are compared as they are.
     """
-    visited = current_rows(spark, table, *VISITED_PAIRS)
+    visited = stored_changes(spark, table, *VISITED_PAIRS)
     accesses = visited.select(F.col("person_id").alias("by_who"), F.col("friend_id").alias("what_page"))
-    return unvisited_friends(friendships, accesses)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (friendships.count() + visited.count()) // PAIRS_PER_TASK)
+    return unvisited_friends(friendships, accesses, tasks)
 
 
 def streaming_unvisited_friends_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -256,3 +256,19 @@ def test_unreadable_table_is_an_error(spark, tmp_path):
     written = tmp_path / "written"
     spark.createDataFrame([(1, 2)], "page_id BIGINT, n_accesses BIGINT").write.parquet(str(written))
     assert spark_rows(read_written_table(spark, str(written), "page_id BIGINT, n_accesses BIGINT")) == [(1, 2)]
+
+
+def test_stored_pairs_are_compared_in_tasks_of_limited_size(spark, tmp_path, monkeypatch, capsys):
+    from linkstats.streaming import unvisited
+
+    monkeypatch.setattr(unvisited, "PAIRS_PER_TASK", 10)
+    table = str(tmp_path / "table")
+    # Every pair is stored by two batches.
+    stored = spark.range(200).selectExpr("id % 100 AS person_id", "id % 100 + 1 AS friend_id", "true AS present", "id div 100 AS batch_id")
+    stored.write.partitionBy("batch_id").parquet(table)
+    friendships = spark.range(100).selectExpr("id AS person_id", "id + 1 + id % 2 AS friend_id")
+    found = unvisited.unvisited_friends_now(spark, friendships, table)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and ", 30), REPARTITION_BY_NUM" in plan
+    assert normalize(spark_rows(found)) == [(n, n + 2) for n in range(1, 100, 2)]
