@@ -16,6 +16,9 @@ from linkstats.session import new_folder, report_measures, written
 #: Places in the ranking are looked at in blocks, so that someone who has opened nearly every page fills no single task.
 BLOCK = 4096
 
+#: Someone who knows more pages than this gets a limit of their own to the places that matter to them; all others share one.
+MANY = 1000
+
 RANKINGS = {"by_visitors": "n_visitors", "by_accesses": "n_accesses"}
 
 
@@ -34,7 +37,7 @@ def ranked_pages(pages: DataFrame, measure: str, folder: str) -> DataFrame:
 def first_free_places(wanted: DataFrame, taken: DataFrame, block: int = BLOCK) -> DataFrame:
     """For each ``by_who`` the first ``n_wanted`` places, from 0 up, that are not among those ``taken`` by them.
 
-    Returns ``by_who``, ``nth`` (from 0) and ``place``. The nth free place is n plus
+    Returns what else is in ``wanted``, ``nth`` (from 0) and ``place``. The nth free place is n plus
     the number of taken places that have at most n free ones before them, so no
     list of free places is ever made.
     """
@@ -47,23 +50,33 @@ def first_free_places(wanted: DataFrame, taken: DataFrame, block: int = BLOCK) -
     skipped = taken.join(near, ["by_who", "block"]).select("by_who", "n_wanted", free_before.alias("free")).where("free < n_wanted")
     # At most n_wanted rows for each visitor from here on.
     skipped = skipped.groupBy("by_who", "free").agg(F.count("*").alias("n")).groupBy("by_who").agg(F.collect_list(F.struct("free", "n")).alias("skipped"))
-    each = wanted.where("n_wanted > 0").join(skipped, "by_who", "left").select("by_who", "skipped", F.explode(F.expr("sequence(0L, n_wanted - 1L)")).alias("nth"))
+    each = wanted.where("n_wanted > 0").join(skipped, "by_who", "left").withColumn("nth", F.explode(F.expr("sequence(0L, n_wanted - 1L)")))
     jumped = F.expr("aggregate(coalesce(skipped, array()), 0L, (sum, s) -> sum + if(s.free <= nth, s.n, 0L))")
-    return each.select("by_who", "nth", (F.col("nth") + jumped).alias("place"))
+    return each.withColumn("place", F.col("nth") + jumped).drop("n_wanted", "skipped")
+
+
+def _placed(known: DataFrame, wanted: DataFrame, ranked: dict[str, DataFrame], k: int) -> DataFrame:
+    """``known`` pages with their place in each ranking, as far as they can matter.
+
+    Those are the ones that may be recommended, and those among the first places: whoever
+    knows n pages finds k others among the first n + k. ``reach`` is the place where that ends.
+    """
+    places = None
+    for name, pages in ranked.items():
+        pages = pages.withColumnRenamed("place", name)
+        places = pages if places is None else places.join(pages, "page_id")
+    many = wanted.where(F.col("n_known") > MANY).select("by_who", "n_known")
+    found = known.join(places, "page_id").join(many, "by_who", "left").withColumn("reach", F.coalesce("n_known", F.lit(MANY)) + k)
+    return found.where(~F.col("barred") | (F.least(*ranked) < F.col("reach"))).drop("n_known")
 
 
-def _recommended(visitors: DataFrame, known: DataFrame, ranked: DataFrame, k: int, folder: str) -> DataFrame:
-    """The first ``k`` pages for each visitor: ``known`` ones that are not ``barred``, then all others by their place."""
-    placed = written(known.join(ranked, "page_id"), f"{folder}/placed")
-    best_first = Window.partitionBy("by_who").orderBy("place")
-    listed = placed.where("NOT barred").withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
-    listed = written(listed.select("by_who", "position", "page_id"), f"{folder}/listed")
-    n_listed = listed.groupBy("by_who").agg(F.count("*").alias("n_listed"))
-    wanted = visitors.join(n_listed, "by_who", "left").select("by_who", F.coalesce("n_listed", F.lit(0)).alias("n_listed"))
-    wanted = written(wanted.withColumn("n_wanted", k - F.col("n_listed")).where("n_wanted > 0"), f"{folder}/wanted")
-    free = first_free_places(wanted.select("by_who", "n_wanted"), placed.select("by_who", "place"))
-    others = free.join(ranked, "place").join(wanted, "by_who")
-    return listed.unionByName(others.select("by_who", (F.col("n_listed") + F.col("nth") + 1).cast("int").alias("position"), "page_id"))
+def _others(placed: DataFrame, wanted: DataFrame, ranked: DataFrame, name: str, folder: str) -> DataFrame:
+    """The first pages by the ranking ``name`` that each visitor doesn't know, after the ``n_listed`` ones that they list."""
+    taken = placed.where(F.col(name) < F.col("reach")).select("by_who", F.col(name).alias("place"))
+    free = written(first_free_places(wanted.select("by_who", "n_listed", "n_wanted"), taken), f"{folder}/free")
+    # Most visitors get the same few pages, so these are looked up first.
+    pages = written(ranked.join(free.select("place").distinct(), "place"), f"{folder}/pages")
+    return free.join(pages, "place").select("by_who", (F.col("n_listed") + F.col("nth") + 1).cast("int").alias("position"), "page_id")
 
 
 def page_recommendations(access_log: DataFrame, friendships: DataFrame, k: int = 8, cut: int = CUT, folder: str | None = None) -> DataFrame:
@@ -79,26 +92,33 @@ def page_recommendations(access_log: DataFrame, friendships: DataFrame, k: int =
     """
     folder = folder or new_folder(access_log.sparkSession, "recommendations")
     later = F.col("access_time") > cut
-    visits = access_log.where("access_time IS NOT NULL").groupBy("by_who", F.col("what_page").alias("page_id"))
-    visits = written(visits.agg(F.count_if(~later).alias("n"), F.bool_or(later).alias("opened")), f"{folder}/visits")
-    before = visits.where("n > 0")
-    visitors = written(before.select("by_who").distinct(), f"{folder}/visitors")
-    listings = friendships.select(F.col("person_id").alias("by_who"), F.col("friend_id").alias("page_id"))
-
-    counted = before.groupBy("page_id").agg(F.count("*").alias("n_visitors"), F.sum("n").alias("n_accesses"))
-    unvisited = listings.select("page_id").distinct().join(counted, "page_id", "left_anti")
-    pages = written(counted.unionByName(unvisited, allowMissingColumns=True).fillna(0), f"{folder}/pages")
-
-    barred = before.select("by_who", "page_id").unionAll(visitors.select("by_who", F.col("by_who").alias("page_id")))
-    known = barred.withColumn("barred", F.lit(True)).unionAll(listings.join(visitors, "by_who", "left_semi").withColumn("barred", F.lit(False)))
-    known = written(known.groupBy("by_who", "page_id").agg(F.bool_or("barred").alias("barred")), f"{folder}/known")
-
-    opened = visits.where("n = 0").select("by_who", "page_id", "opened")
-    results = {}
-    for name, measure in RANKINGS.items():
-        ranked = ranked_pages(pages, measure, f"{folder}/{name}/ranked")
-        found = _recommended(visitors, known, ranked, k, f"{folder}/{name}").join(opened, ["by_who", "page_id"], "left")
-        results[name] = written(found.select("by_who", "position", "page_id", F.coalesce("opened", F.lit(False)).alias("opened")), f"{folder}/{name}/result")
-    n_opened = [results[name].select(F.count_if("opened").alias(name)) for name in RANKINGS]
-    report_measures(n_opened[0].join(n_opened[1]), f"{folder}/quality")
-    return results["by_visitors"]
+    visits = access_log.where("access_time IS NOT NULL").select("by_who", F.col("what_page").alias("page_id"), later.alias("later"), F.lit(False).alias("listed"))
+    listings = friendships.select("person_id", "friend_id", F.lit(None).cast("boolean"), F.lit(True))
+    pairs = visits.unionAll(listings).groupBy("by_who", "page_id")
+    pairs = written(pairs.agg(F.count_if(~F.col("later")).alias("n"), F.coalesce(F.bool_or("later"), F.lit(False)).alias("opened"), F.bool_or("listed").alias("listed")), f"{folder}/pairs")
+
+    counted = pairs.where("n > 0 OR listed").groupBy("page_id")
+    pages = written(counted.agg(F.count_if(F.col("n") > 0).alias("n_visitors"), F.sum("n").alias("n_accesses")), f"{folder}/pages")
+    ranked = {name: ranked_pages(pages, measure, f"{folder}/{name}/ranked") for name, measure in RANKINGS.items()}
+
+    known = pairs.where("(n > 0 OR listed) AND by_who <> page_id").select("by_who", "page_id", (F.col("n") > 0).alias("barred"))
+    visitors = pairs.where("n > 0 OR listed").groupBy("by_who").agg(F.count("*").alias("n_pages"), F.count_if(F.expr("n = 0 AND by_who <> page_id")).alias("n_new"), F.sum("n").alias("n"))
+    visitors = visitors.where("n > 0 AND by_who IS NOT NULL").select("by_who", (F.col("n_pages") + 1).alias("n_known"), F.least("n_new", F.lit(k)).alias("n_listed"))
+    wanted = written(visitors.withColumn("n_wanted", k - F.col("n_listed")), f"{folder}/wanted")
+    own = wanted.select("by_who", F.col("by_who").alias("page_id"), F.lit(True).alias("barred"))
+    placed = written(_placed(known.unionAll(own), wanted, ranked, k), f"{folder}/placed")
+
+    positions = {name: F.row_number().over(Window.partitionBy("by_who").orderBy(name)) for name in ranked}
+    listed = placed.where("NOT barred").join(wanted.select("by_who"), "by_who").select("by_who", "page_id", *(place.alias(name) for name, place in positions.items()))
+    listed = written(listed.where(F.least(*ranked) <= k), f"{folder}/listed")
+
+    found = None
+    for name in ranked:
+        first = listed.where(F.col(name) <= k).select("by_who", F.col(name).alias("position"), "page_id")
+        both = first.unionAll(_others(placed, wanted, ranked[name], name, f"{folder}/{name}")).withColumn("ranking", F.lit(name))
+        found = both if found is None else found.unionAll(both)
+    opened = pairs.where("n = 0 AND opened").select("by_who", "page_id", "opened")
+    result = found.join(opened, ["by_who", "page_id"], "left").select("ranking", "by_who", "position", "page_id", F.coalesce("opened", F.lit(False)).alias("opened"))
+    result = written(result, f"{folder}/result")
+    report_measures(result.agg(*(F.count_if(F.col("opened") & (F.col("ranking") == name)).alias(name) for name in ranked)), f"{folder}/quality")
+    return result.where(F.col("ranking") == "by_visitors").drop("ranking")
