@@ -142,6 +142,12 @@ def test_friend_communities(spark, network, tmp_path):
     assert abs(spark.read.parquet(f"{path}/modularity").first().modularity - best) < 1e-9
 
 
+def test_communities_share_one_weighted_link(spark):
+    links = spark.createDataFrame([(1, 2, 1), (1, 3, 1), (2, 4, 2), (3, 4, 5), (5, 9, 1)], "a BIGINT, b BIGINT, weight BIGINT")
+    labels = spark.createDataFrame([(1, 7, 10), (2, 7, 10), (3, 6, 20), (4, 6, 20), (5, 5, 1), (9, 6, 20)], "id BIGINT, community BIGINT, ends BIGINT")
+    assert sorted(spark_rows(communities._between(links, labels))) == [(5, 6, 1, 20, 1), (6, 7, 20, 10, 1), (6, 7, 20, 10, 2)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a BIGINT, b BIGINT")).collect())
